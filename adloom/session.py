@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -67,3 +68,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value in Python tasks.
+
+    Executors then need no installed copy of this package for the few
+    operators that run Python on the workers (model training and text
+    completion); everything else is plain Spark SQL.
+    """
+    from pyspark import cloudpickle
+    module = sys.modules[module_name]
+    if module_name not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(module)
