@@ -85,6 +85,14 @@ def replace_keywords(c, pairs) -> Column:
         .otherwise(F.replace(acc, p["old"], F.coalesce(p["new"], F.lit("")))))
 
 
+def answer_field(x: Column) -> Column:
+    """One side of an answer line, cleaned: list bullets, surrounding white
+    space and quotes, and a trailing comma removed."""
+    x = F.regexp_replace(x, r"(?U)^[\s\-\*•]+", "")
+    x = F.regexp_replace(x, r"(?U)[\s,]+$", "")
+    return F.trim(F.regexp_replace(x, r"^[\"'\s]+|[\"'\s]+$", ""))
+
+
 def parse_key_value_lines(c) -> Column:
     """Parse ``old: new`` answer lines into ordered ``array<struct<key,value>>``.
 
@@ -95,14 +103,9 @@ def parse_key_value_lines(c) -> Column:
     lines = F.split(F.coalesce(_col(c), F.lit("")), r"\r?\n")
     with_colon = F.filter(lines, lambda ln: ln.contains(":"))
 
-    def clean(x: Column) -> Column:
-        x = F.regexp_replace(x, r"(?U)^[\s\-\*•]+", "")
-        x = F.regexp_replace(x, r"(?U)[\s,]+$", "")
-        return F.trim(F.regexp_replace(x, r"^[\"'\s]+|[\"'\s]+$", ""))
-
     entries = F.transform(with_colon, lambda ln: F.struct(
-        clean(F.substring_index(ln, ":", 1)).alias("key"),
-        clean(F.regexp_extract(ln, r"^[^:]*:(.*)$", 1)).alias("value")))
+        answer_field(F.substring_index(ln, ":", 1)).alias("key"),
+        answer_field(F.regexp_extract(ln, r"^[^:]*:(.*)$", 1)).alias("value")))
     entries = F.filter(entries, lambda e: e["key"] != "")
     # Position of first occurrence, value of last occurrence.
     keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
