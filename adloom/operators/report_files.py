@@ -226,7 +226,7 @@ def coerce_report_metrics(lines: DataFrame, report_type: str = rp.USER_ACTIVITY,
         .where(~F.col("is_header") & (F.size("fields") == F.size("header_fields")))
     out = []
     for name in columns:
-        raw = rp.field(name)
+        raw = rp.positioned_field(name) if name in rp.wide_columns() else rp.field(name)
         if name == "date":
             out.append(compact_date(raw).alias(name))
         elif name in COERCED_METRICS:
@@ -263,11 +263,11 @@ def report_freshness(lines: DataFrame, channel: str | None = None,
     spark = lines.sparkSession
     parsed = rp.parse_lines(lines).where(F.col("status") == "good")
     if channel is not None:
-        parsed = parsed.where(rp.field("channel_id") == channel)
+        parsed = parsed.where(rp.positioned_field("channel_id") == channel)
     stats = parsed.groupBy("report_type").agg(F.max("date").alias("max_date"),
                                               F.count(F.lit(1)).alias("rows"))
     types = [t for t, _ in rp.CATALOGUE] if report_types is None else list(report_types)
-    all_types = spark.createDataFrame([(t,) for t in types], "report_type string")
+    all_types = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in types])).alias("report_type"))
     return all_types.join(stats, "report_type", "left").select(
         "report_type", "max_date", F.coalesce("rows", F.lit(0)).alias("rows"))
 

@@ -102,9 +102,11 @@ def wide_columns() -> list[str]:
 
 
 def catalogue_frame(spark: SparkSession) -> DataFrame:
-    """The 18-row catalogue (type id, prefix, lower-case match key)."""
-    return spark.createDataFrame(CATALOGUE, "report_type string, catalogue_prefix string") \
-        .withColumn("_prefix_key", F.lower("catalogue_prefix"))
+    """The 18-row catalogue (type id, prefix, lower-case match key), built
+    from literals on the JVM side."""
+    rows = F.array(*[F.struct(F.lit(t).alias("report_type"), F.lit(p).alias("catalogue_prefix"))
+                     for t, p in CATALOGUE])
+    return spark.range(1).select(F.inline(rows)).withColumn("_prefix_key", F.lower("catalogue_prefix"))
 
 
 def file_prefix(col) -> Column:
@@ -151,6 +153,29 @@ def field(name: str) -> Column:
     return F.get(F.col("fields"), (pos - 1).cast("int"))
 
 
+def header_info(lines: DataFrame) -> DataFrame:
+    """Per file (one row each, so it is the broadcast side of the parse):
+    the header, its trimmed fields and field count, which fields are
+    measures, and the position of every declared column (0 if absent).
+
+    Computing these once per file keeps the per-line work to splitting the
+    line and checking number syntax.
+    """
+    hf = F.transform(split_fields("header"), lambda h: F.trim(h))
+    info = file_headers(lines).withColumn("header_fields", hf)
+    return info.select(
+        "file_name", "header", "header_fields",
+        F.size("header_fields").alias("header_size"),
+        F.transform("header_fields", lambda h: h.rlike(DOUBLE_MEASURE) | h.rlike(COUNT_MEASURE))
+        .alias("measure_mask"),
+        *[F.array_position("header_fields", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in wide_columns()])
+
+
+def positioned_field(name: str) -> Column:
+    """Value of declared column ``name`` in a line parsed by ``parse_lines``."""
+    return F.get(F.col("fields"), F.col(f"_pos_{name}") - 1)
+
+
 def parse_lines(lines: DataFrame, report_types: Sequence[str] | None = None,
                 typed_only: bool = True) -> DataFrame:
     """Parse data lines (``line_no > 1``, non-NULL) against their file's header.
@@ -167,15 +192,11 @@ def parse_lines(lines: DataFrame, report_types: Sequence[str] | None = None,
     elif typed_only:
         typed = typed.where(F.col("report_type").isNotNull())
     data = typed.where((F.col("line_no") > 1) & F.col("line").isNotNull())
-    parsed = data.join(file_headers(lines), "file_name", "left") \
-        .withColumn("fields", split_fields("line")) \
-        .withColumn("header_fields", F.transform(split_fields("header"), lambda h: F.trim(h)))
-    count_ok = F.size("fields") == F.size("header_fields")
-    measures_ok = F.forall(
-        F.zip_with("header_fields", "fields", lambda h, v: F.struct(h.alias("h"), v.alias("v"))),
-        lambda p: ~(p["h"].rlike(DOUBLE_MEASURE) | p["h"].rlike(COUNT_MEASURE))
-        | F.coalesce(p["v"].rlike(NUMBER), F.lit(False)))
-    parsed = parsed.withColumn("date", compact_date(field("date")))
+    parsed = data.join(header_info(lines), "file_name", "left").withColumn("fields", split_fields("line"))
+    count_ok = F.size("fields") == F.col("header_size")
+    measures_ok = F.forall(F.zip_with("measure_mask", "fields", lambda m, v: F.struct(m.alias("m"), v.alias("v"))),
+                           lambda p: ~p["m"] | F.coalesce(p["v"].rlike(NUMBER), F.lit(False)))
+    parsed = parsed.withColumn("date", compact_date(positioned_field("date")))
     is_header = F.coalesce(F.trim("line") == F.trim("header"), F.lit(False))
     reason = (F.when(is_header, F.lit(None))
               .when(F.col("header").isNull(), "no header")
@@ -192,7 +213,7 @@ def parse_lines(lines: DataFrame, report_types: Sequence[str] | None = None,
 def typed_value(name: str, zero_for_bad: bool = False) -> Column:
     """Column ``name`` of a parsed line cast to its declared type."""
     t = column_type(name)
-    raw = field(name)
+    raw = positioned_field(name)
     if t == "date":
         return compact_date(raw).alias(name)
     if t in ("double", "bigint"):
