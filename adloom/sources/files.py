@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
+# Marker for NULL in written CSV, so that NULL and empty text stay distinct.
+NULL_MARK = "\\N"
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +51,8 @@ def csv_export(df: DataFrame, path: str) -> None:
 
 def write_list_csv(df: DataFrame, path: str) -> None:
     """Write a frame with list or map columns to CSV: those columns become
-    JSON text, and multi-line text is quoted so it reads back whole."""
+    JSON text, multi-line text is quoted so it reads back whole, and NULL
+    is written as ``\\N`` so it stays distinct from empty text."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (ArrayType, MapType, StructType)):
@@ -57,14 +60,14 @@ def write_list_csv(df: DataFrame, path: str) -> None:
         else:
             cols.append(F.col(f.name))
     df.select(*cols).write.mode("errorifexists").option("header", True).option("escape", '"') \
-        .option("quoteAll", True).csv(path)
+        .option("quoteAll", True).option("nullValue", NULL_MARK).csv(path)
 
 
 def read_list_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV written by ``write_list_csv`` back into ``schema``."""
     text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = spark.read.schema(text_schema).option("header", True).option("multiLine", True) \
-        .option("escape", '"').csv(path)
+        .option("escape", '"').option("nullValue", NULL_MARK).csv(path)
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, (ArrayType, MapType, StructType)):
