@@ -8,6 +8,7 @@ return their audit as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adloom.operators import report_files as rf
 from adloom.session import scratch_path
@@ -301,3 +302,22 @@ FROM g WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
 GROUP BY 1 ORDER BY views DESC, video_id LIMIT 200
 """
 
+
+
+def report_bad_line_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected report lines per report type, file and reason (field count,
+    date, number or a missing header), with the first rejected line number:
+    where deliveries go wrong and how often."""
+    parsed = rp.parse_lines(_lines(spark, root)).where(F.col("status") == "bad")
+    return parsed.groupBy("report_type", "file_name", F.col("bad_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_line_no"))
+
+
+REPORT_BAD_LINE_SUMMARY_SQL = _parsed_sql("") + """,
+b AS (SELECT report_type, file_name, line_no,
+             CASE WHEN header IS NULL THEN 'no header' WHEN NOT count_ok THEN 'field count'
+                  WHEN d IS NULL THEN 'date' WHEN NOT measures_ok THEN 'number' END AS reason
+      FROM p WHERE NOT is_header)
+SELECT report_type, file_name, reason, COUNT(*) AS bad_lines, MIN(line_no) AS first_line_no
+FROM b WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adloom.functions.numeric import safe_ratio
 from adloom.operators import ads, budgets, devices
 from adloom.sources.tables import table_scan
 
@@ -175,3 +176,15 @@ SELECT campaign_id, customer_id, segments_date,
   {_v("metrics_bounce_rate < 0.4")} AS bounce_rate
 FROM device_stats WHERE ingest_ts >= TIMESTAMPTZ '2025-01-03 00:00:00+00'
 """
+
+
+def campaign_budget_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Four-week spend as a share of the daily budget counted over the same
+    joined rows, per campaign; NULL when the campaign has no budget amount."""
+    totals = budgets.budget_vs_spend_campaign(*_stats_and_budgets(spark, root))
+    return totals.withColumn("utilisation", safe_ratio("total_spend", "total_budget"))
+
+
+CAMPAIGN_BUDGET_UTILISATION_SQL = """
+SELECT *, total_spend / NULLIF(total_budget, 0) AS utilisation FROM (""" + BUDGET_VS_SPEND_CAMPAIGN_SQL + """)
+"""
