@@ -92,3 +92,13 @@ def test_tiers(spark):
         ["Good", "Moderate", "Poor", "Poor"]
     assert [r[0] for r in df.select(performance_tier("v", 0.5, 1.0, lower_is_better=True)).collect()] == \
         ["Poor", "Moderate", "Good", "Poor"]
+
+
+def test_week_number_equals_sunday_week_convention(spark):
+    """Brute force over five years of days against Python's ``%U``."""
+    start = dt.date(2022, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(5 * 366)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = {r.d: r.w for r in df.select("d", week_label("d").alias("w")).collect()}
+    for d in days:
+        assert got[d] == f"{d.year}-{int(d.strftime('%U'))}"
