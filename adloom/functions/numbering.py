@@ -3,7 +3,8 @@
 Spark runs an unpartitioned window (``row_number().over(Window.orderBy(..))``)
 in a single task. These helpers number rows in a global order and keep the
 first rows per group without ever routing a whole table or a whole hot group
-through one task.
+through one task; the only single-task windows run over one row per
+partition.
 """
 
 from __future__ import annotations
@@ -14,43 +15,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def long_key_buckets(df: DataFrame, key: str, buckets: int = 1024) -> Column:
-    """A bucket expression monotone in a long ``key``, with at most
-    ``buckets`` distinct values (from the key's min and max)."""
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
-    if lo is None:
-        return F.lit(0)
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    return F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long")
-
-
-def hash_prefix_bucket(hash_hex: Column, digits: int = 3) -> Column:
-    """Bucket of a hex digest ordered by the digest: its first ``digits``
-    hex characters as a number (``16 ** digits`` buckets at most)."""
-    return F.conv(F.substring(hash_hex, 1, digits), 16, 10).cast("long")
-
-
-def with_global_position(df: DataFrame, bucket: Column, order_cols: Sequence,
-                         name: str = "position") -> DataFrame:
+def with_global_position(df: DataFrame, order_cols: Sequence, name: str = "position",
+                         total: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add a 0-based position in the order given by ``order_cols``.
 
-    ``bucket`` must be non-decreasing along that order. Rows are numbered
-    within each bucket (one window partition per bucket) and each bucket's
-    offset comes from a small table of bucket counts, whose size is bounded
-    by the number of buckets, so it is broadcast.
+    ``order_cols`` must give a total order (end with a unique key). Rows are
+    range-partitioned on that order (Spark samples the boundaries, so the
+    partitions are balanced whatever the key distribution) and sorted within
+    each partition; a row's place in its partition comes from
+    ``monotonically_increasing_id``, and each partition's offset from a table
+    of per-partition counts, one row per partition, which is broadcast. The
+    counts reuse the same range exchange, so the data is shuffled once.
+    ``total`` names an optional column holding the row count of ``df``.
     """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (b.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.row_number().over(w) - 1 + F.col("_offset")).cast("long"))
-            .drop("_bucket", "_offset"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pid = F.spark_partition_id()
+    ranged = df.repartitionByRange(n, *order_cols)
+    tagged = ranged.sortWithinPartitions(*order_cols).select(
+        "*", pid.alias("_pid"), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_local"))
+    counts = ranged.select(pid.alias("_pid")).groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    out = (tagged.join(F.broadcast(offsets), "_pid")
+           .withColumn(name, F.col("_local") + F.col("_offset")))
+    out = out.withColumnRenamed("_total", total) if total else out.drop("_total")
+    return out.drop("_pid", "_local", "_offset")
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,

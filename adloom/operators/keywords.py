@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import trailing_window, week_number
-from adloom.functions.numbering import hash_prefix_bucket, with_global_position
+from adloom.functions.numbering import with_global_position
 from adloom.functions.numeric import nan_to_null, safe_ratio
 from adloom.functions.text import contains_any
 
@@ -96,17 +96,14 @@ def experiment_split(keywords: DataFrame, seed: int = 42, column: str = "Keyword
     """Shuffle the distinct keywords with ``seed``; the first ``floor(n / 2)``
     are ``control``, the rest ``test``.
 
-    The shuffle order is ``md5(seed || keyword)``; positions come from a
-    bucketed global numbering (no single-task window), and ``n`` from a
-    one-row count joined by broadcast.
+    The shuffle order is ``md5(seed || keyword)``; positions and ``n`` come
+    from a range-partitioned global numbering (no single-task window).
     """
     distinct = keywords.select(F.col(column).alias("keyword")).distinct()
     hashed = distinct.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("keyword"))))
-    numbered = with_global_position(hashed, hash_prefix_bucket(F.col("_h")), ["_h", "keyword"], "_pos")
-    n = distinct.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
-    return (numbered.withColumn("_k", F.lit(0)).join(F.broadcast(n), "_k")
-            .select("keyword", F.when(F.col("_pos") < F.floor(F.col("_n") / 2), "control")
-                    .otherwise("test").alias("group")))
+    numbered = with_global_position(hashed, ["_h", "keyword"], "_pos", total="_n")
+    return numbered.select("keyword", F.when(F.col("_pos") < F.floor(F.col("_n") / 2), "control")
+                           .otherwise("test").alias("group"))
 
 
 # Metric names tracked by a keyword experiment.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import trailing_window
-from adloom.functions.numbering import long_key_buckets, with_global_position
+from adloom.functions.numbering import with_global_position
 
 DEFAULT_AS_OF = "2025-01-31"
 MAP_COLUMNS = ["campaign_id", "campaign_name", "new_campaign_id"]
@@ -55,11 +55,10 @@ def largest_map_number(mapping: DataFrame) -> DataFrame:
 def extend_campaign_mapping(new_ids: DataFrame, mapping: DataFrame) -> DataFrame:
     """Number new campaign ids ``m+1, m+2, ...`` by id ascending, with no gaps.
 
-    Positions come from a bucketed global numbering (no single-task window);
-    ``m`` is a one-row aggregate joined by broadcast.
+    Positions come from a range-partitioned global numbering (no single-task
+    window); ``m`` is a one-row aggregate joined by broadcast.
     """
-    numbered = with_global_position(new_ids, long_key_buckets(new_ids, "campaign_id"),
-                                    ["campaign_id"], "_pos")
+    numbered = with_global_position(new_ids, ["campaign_id"], "_pos")
     m = largest_map_number(mapping).withColumn("_k", F.lit(0))
     n = F.col("_m") + F.col("_pos") + 1
     return (numbered.withColumn("_k", F.lit(0)).join(F.broadcast(m), "_k")

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.numbering import hash_prefix_bucket, long_key_buckets, with_global_position
+from adloom.functions.numbering import with_global_position
 from adloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -52,21 +52,16 @@ def holdout_split(df: DataFrame, key: str = "sample_id", seed: int = 42, test: f
     the order of ``md5(seed:key)``, a deterministic function of key and seed.
     """
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    hashed = df.withColumn("_h", h)
-    numbered = with_global_position(hashed, hash_prefix_bucket(F.col("_h")), ["_h", key], "_pos")
-    n = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
-    return (numbered.withColumn("_k", F.lit(0)).join(F.broadcast(n), "_k")
-            .withColumn(flag, F.col("_pos") < F.floor(F.col("_n") * F.lit(test)))
-            .drop("_h", "_pos", "_n", "_k"))
+    numbered = with_global_position(df.withColumn("_h", h), ["_h", key], "_pos", total="_n")
+    return (numbered.withColumn(flag, F.col("_pos") < F.floor(F.col("_n") * F.lit(test)))
+            .drop("_h", "_pos", "_n"))
 
 
 def contiguous_folds(df: DataFrame, key: str = "sample_id", k: int = 10, name: str = "fold") -> DataFrame:
     """Assign ``k`` contiguous, unshuffled folds in ``key`` order (sizes differ by at most 1)."""
-    numbered = with_global_position(df, long_key_buckets(df, key), [key], "_pos")
-    n = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
-    return (numbered.withColumn("_k", F.lit(0)).join(F.broadcast(n), "_k")
-            .withColumn(name, F.floor(F.col("_pos") * F.lit(k) / F.col("_n")).cast("int"))
-            .drop("_pos", "_n", "_k"))
+    numbered = with_global_position(df, [key], "_pos", total="_n")
+    return (numbered.withColumn(name, F.floor(F.col("_pos") * F.lit(k) / F.col("_n")).cast("int"))
+            .drop("_pos", "_n"))
 
 
 # ---------------------------------------------------------------- network

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import days_before
 from adloom.operators import masking
+from adloom.session import checkpointed
 
 LEVELS = {
     # level: (look-back days, masking function)
@@ -42,8 +43,8 @@ def refresh_masked_stats(stats: DataFrame, map_path: str, target_path: str, leve
     days = look_back if days is None else days
 
     mapping = spark.read.parquet(map_path)
-    extension = masking.extend_campaign_mapping(
-        masking.unmapped_campaigns(stats, mapping, as_of, days), mapping).checkpoint()
+    extension = checkpointed(masking.extend_campaign_mapping(
+        masking.unmapped_campaigns(stats, mapping, as_of, days), mapping))
     map_rows_added = extension.count()
     if map_rows_added:
         extension.write.mode("append").parquet(map_path)
@@ -54,7 +55,7 @@ def refresh_masked_stats(stats: DataFrame, map_path: str, target_path: str, leve
         existing = spark.createDataFrame([], masked.schema)
     else:
         existing = target.where(F.col("segments_date") >= days_before(as_of, days))
-    new = masking.new_rows_only(masked, existing.select(*masked.columns)).checkpoint()
+    new = checkpointed(masking.new_rows_only(masked, existing.select(*masked.columns)))
     rows_added = new.count()
     if rows_added or target is None:
         new.write.mode("append").parquet(target_path)

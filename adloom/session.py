@@ -7,7 +7,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,13 +42,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh private folder
-    is made and registered, so that ``DataFrame.checkpoint`` works too.
+    Checkpoints and written intermediate tables go there, so that a lost
+    executor's work can be recomputed from a shared copy. A cluster session
+    must name it; only a ``local`` master without one (a single-machine run
+    or a test) gets a fresh private folder, registered so that
+    ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) \
         or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         base = tempfile.mkdtemp(prefix="adloom-")
         sc.setCheckpointDir(base)
     elif not sc.getCheckpointDir():
@@ -56,6 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the shared folder with its lineage cut.
+
+    Used before a job writes a table it also reads, and before counting a
+    frame that is then written, so the two never see different data.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder, unique per call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

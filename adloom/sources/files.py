@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from adloom.session import checkpointed
+
 CORRUPT = "_corrupt_record"
 # Marker for NULL in written CSV, so that NULL and empty text stay distinct.
 NULL_MARK = "\\N"
@@ -35,9 +37,9 @@ def csv_load_tolerant(spark: SparkSession, path: str, schema: StructType, max_ba
     that only touch the corrupt-record column of an unmaterialised scan.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    df = spark.read.schema(with_corrupt).option("header", True).option("mode", "PERMISSIVE") \
-        .option("columnNameOfCorruptRecord", CORRUPT).csv(path) \
-        .withColumn("_file", F.col("_metadata.file_path")).checkpoint()
+    df = checkpointed(spark.read.schema(with_corrupt).option("header", True).option("mode", "PERMISSIVE")
+                      .option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+                      .withColumn("_file", F.col("_metadata.file_path")))
     rejected = df.where(F.col(CORRUPT).isNotNull()).select("_file", CORRUPT)
     bad = rejected.count()
     good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_file")

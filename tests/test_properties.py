@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from adloom.functions.numbering import long_key_buckets, top_k_per_group, with_global_position
+from adloom.functions.numbering import top_k_per_group, with_global_position
 from adloom.operators import campaigns, keywords, masking, models
 from adloom.plans import masked_refresh, report_ingest
 from adloom.sources.tables import table_scan
@@ -37,11 +37,24 @@ def test_global_position_matches_sort(spark):
     rng = random.Random(3)
     values = [rng.randrange(0, 500) for _ in range(2000)] + [10 ** 12, -5]
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "k long, i long")
-    got = with_global_position(df, long_key_buckets(df, "k", 16), ["k", "i"], "pos") \
-        .orderBy("pos").select("k", "i", "pos").collect()
+    got = with_global_position(df, ["k", "i"], "pos", total="n", partitions=16) \
+        .orderBy("pos").select("k", "i", "pos", "n").collect()
     expected = sorted((v, i) for i, v in enumerate(values))
     assert [(r.k, r.i) for r in got] == expected
     assert [r.pos for r in got] == list(range(len(values)))
+    assert {r.n for r in got} == {len(values)}
+
+
+def test_global_position_with_one_outlying_key(spark):
+    # Keys packed in a narrow range plus one far outlier: equal-width ranges
+    # would put nearly every row in one partition; sampled ranges do not.
+    values = list(range(5000)) + [10 ** 15]
+    df = spark.createDataFrame([(v,) for v in values], "k long")
+    numbered = with_global_position(df, ["k"], "pos", partitions=8)
+    sizes = [r["c"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("c"))
+             .collect()]
+    assert max(sizes) < len(values) / 2
+    assert [r.pos for r in numbered.orderBy("k").collect()] == list(range(len(values)))
 
 
 def test_top_k_per_group_with_hot_group(spark):
