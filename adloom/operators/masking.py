@@ -95,7 +95,7 @@ def mask_ad_stats(stats: DataFrame, mapping: DataFrame, as_of=DEFAULT_AS_OF, day
 
 
 def new_rows_only(incoming: DataFrame, existing: DataFrame, columns: Sequence[str] | None = None,
-                  keep_one_copy: bool = False) -> DataFrame:
+                  keep_one_copy: bool = False, narrow_by: Sequence[str] = ()) -> DataFrame:
     """Rows of ``incoming`` absent from ``existing`` that occur exactly once
     in ``incoming`` (NULLs equal, NaN equal to NaN).
 
@@ -103,8 +103,21 @@ def new_rows_only(incoming: DataFrame, existing: DataFrame, columns: Sequence[st
     columns; a group is kept when it has one incoming row (or any, with
     ``keep_one_copy``) and no existing row. Grouping treats NULLs and NaNs as
     equal, which a join on ``=`` would not.
+
+    ``narrow_by`` names compared columns with few distinct incoming values
+    (a delivery's dates): existing rows whose values there never occur in
+    ``incoming`` cannot match, so a semi join to those distinct values drops
+    them before the shuffle. The result is the same; the shuffle then carries
+    the delivery's days of history instead of all of it.
     """
     cols = list(columns or incoming.columns)
+    if narrow_by:
+        seen = incoming.select(*[F.col(c).alias(f"_seen_{c}") for c in narrow_by]).distinct()
+        cond = None
+        for c in narrow_by:
+            e = F.col(c).eqNullSafe(F.col(f"_seen_{c}"))
+            cond = e if cond is None else cond & e
+        existing = existing.join(seen, cond, "left_semi")
     tagged = incoming.select(*cols, F.lit(1).alias("_in"), F.lit(0).alias("_old")) \
         .unionByName(existing.select(*cols, F.lit(0).alias("_in"), F.lit(1).alias("_old")))
     g = tagged.groupBy(*cols).agg(F.sum("_in").alias("_n_in"), F.sum("_old").alias("_n_old"))

@@ -82,13 +82,15 @@ def new_rows_only(spark: SparkSession, root: str) -> DataFrame:
 
     The stored part is every row ingested before the cut-off; the delivery
     is every row ingested at or after it. Rows are compared on all columns
-    but the ingestion time.
+    but the ingestion time; stored rows of days the delivery does not touch
+    are dropped before the comparison, since they cannot match.
     """
     stats = table_scan(spark, root, "ad_stats")
     cutoff = F.lit(NEW_ROWS_CUTOFF).cast("timestamp")
     compare = [c for c in stats.columns if c != "ingest_ts"]
     new = masking.new_rows_only(stats.where(F.col("ingest_ts") >= cutoff).select(*compare),
-                                stats.where(F.col("ingest_ts") < cutoff).select(*compare))
+                                stats.where(F.col("ingest_ts") < cutoff).select(*compare),
+                                narrow_by=["segments_date"])
     return new.select(*NEW_ROWS_OUTPUT)
 
 

@@ -33,6 +33,23 @@ def test_new_rows_only_nan_equals_nan(spark):
     assert [r.v for r in masking.new_rows_only(incoming, existing).collect()] == [1.0]
 
 
+def test_new_rows_only_narrowing_keeps_the_result(spark):
+    rng = random.Random(8)
+    days = [None, "2025-01-01", "2025-01-02", "2025-01-03", "2025-01-04"]
+    vals = [None, 1.0, float("nan"), 2.0]
+
+    def rows(n):
+        return [(rng.choice(days), rng.choice(vals), rng.randrange(2)) for _ in range(n)]
+
+    schema = "d string, x double, k long"
+    incoming = spark.createDataFrame(rows(80), schema).withColumn("d", F.to_date("d"))
+    existing = spark.createDataFrame(rows(120), schema).withColumn("d", F.to_date("d"))
+    plain = masking.new_rows_only(incoming, existing).collect()
+    narrowed = masking.new_rows_only(incoming, existing, narrow_by=["d"]).collect()
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(plain, key=key) == sorted(narrowed, key=key)
+
+
 def test_global_position_matches_sort(spark):
     rng = random.Random(3)
     values = [rng.randrange(0, 500) for _ in range(2000)] + [10 ** 12, -5]
