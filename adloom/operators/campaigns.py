@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import days_before, trailing_window, week_number
 from adloom.functions.numeric import nan_to_null, round_half_away, safe_ratio
+from adloom.operators.coercion import coerce_numeric_fill
 
 DEFAULT_AS_OF = "2025-01-31"
 
@@ -135,9 +136,11 @@ def budget_reallocation(stats: DataFrame, as_of=DEFAULT_AS_OF, days: int = 21) -
 def campaign_roi(stats: DataFrame) -> DataFrame:
     """ROI per campaign over all dates, with NULL and NaN metrics as 0 first:
     ``conversion_value / cost`` (cost is not subtracted)."""
-    t = stats.groupBy("campaign_id").agg(
-        F.sum(F.coalesce(nan_to_null("metrics_conversions_value"), F.lit(0.0))).alias("conversion_value"),
-        (F.sum(F.coalesce(F.col("metrics_cost_micros"), F.lit(0))).cast("double") / F.lit(1e6)).alias("cost"))
+    filled = coerce_numeric_fill(stats.select("campaign_id", "metrics_conversions_value", "metrics_cost_micros"),
+                                 ["metrics_conversions_value", "metrics_cost_micros"])
+    t = filled.groupBy("campaign_id").agg(
+        F.sum("metrics_conversions_value").alias("conversion_value"),
+        (F.sum("metrics_cost_micros").cast("double") / F.lit(1e6)).alias("cost"))
     return t.withColumn("ROI", safe_ratio("conversion_value", "cost"))
 
 

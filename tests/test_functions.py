@@ -102,3 +102,22 @@ def test_week_number_equals_sunday_week_convention(spark):
     got = {r.d: r.w for r in df.select("d", week_label("d").alias("w")).collect()}
     for d in days:
         assert got[d] == f"{d.year}-{int(d.strftime('%U'))}"
+
+
+def test_coerce_numeric_fill_and_cast_by_prefix(spark):
+    from adloom.operators.coercion import cast_by_prefix, coerce_numeric_fill
+    rows = [("1.5", None, float("nan"), None, "2025-01-02"),
+            (" 7 ", 3, 2.0, "x", "not a date"),
+            ("abc", None, None, None, None),
+            ("", 4, None, "", " 2025-02-03 ")]
+    df = spark.createDataFrame(rows, "metrics_a string, metrics_b long, metrics_c double, dim string, segments_date string")
+    filled = coerce_numeric_fill(df, ["metrics_a"]).collect()
+    assert [r.metrics_a for r in filled] == [1.5, 7.0, 0.0, 0.0]
+    assert [r.metrics_b for r in filled] == [0, 3, 0, 4]
+    assert [r.metrics_c for r in filled] == [0.0, 2.0, 0.0, 0.0]
+    assert [r.dim for r in filled] == ["0", "x", "0", ""]
+    typed = cast_by_prefix(df)
+    assert [f.dataType.typeName() for f in typed.schema.fields] == ["double", "double", "double", "string", "date"]
+    got = typed.collect()
+    assert [r.metrics_a for r in got] == [1.5, 7.0, None, None]
+    assert [str(r.segments_date) for r in got] == ["2025-01-02", "None", "None", "2025-02-03"]
