@@ -6,6 +6,8 @@
   table; a table with no stored rows yields nothing.
 * ``partition_count_diff``: per (date, channel), ``skip`` when the stored
   and incoming row counts are equal, else ``replace``.
+* ``latest_delivery``: of the files delivering a (date, channel), only the
+  newest counts.
 
 The stored side is always reduced to one row per key (a maximum or a count)
 before it meets the incoming rows, so the join moves small aggregates, not
@@ -66,3 +68,22 @@ def partition_count_diff(incoming: DataFrame, stored: DataFrame | None,
     return out.select(*keys, "stored_rows", "incoming_rows",
                       F.when(F.col("stored_rows") == F.col("incoming_rows"), "skip").otherwise("replace")
                       .alias("action"))
+
+
+def latest_delivery(rows: DataFrame, keys: Sequence[str] = ("date", "channel_id")) -> DataFrame:
+    """Keep, per ``keys`` (a channel-day), only the rows of the newest file
+    (latest ``landed_at``, ties: greater ``file_name``).
+
+    The choice is made on one row per (key, file) and then one row per key,
+    so the rows themselves cross one join to a table of winners; a channel
+    with very many rows is split by the adaptive skew join.
+    """
+    keys = list(keys)
+    per_file = rows.groupBy(*keys, "file_name").agg(F.max("landed_at").alias("_landed"))
+    newest = per_file.groupBy(*keys).agg(
+        F.max_by("file_name", F.struct("_landed", "file_name")).alias("_newest"))
+    cond = F.col("file_name") == F.col("_newest")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_w_{k}"))
+    winners = newest.select(*[F.col(k).alias(f"_w_{k}") for k in keys], "_newest")
+    return rows.join(winners, cond, "left_semi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.operators import channel_reports as cr
 from adloom.operators import report_files as rf
 from adloom.session import scratch_path
 from adloom.sources import reports as rp
@@ -263,7 +264,12 @@ FROM """ + _CATALOGUE_SQL + """ LEFT JOIN g USING (report_type)
 
 
 def _good_activity_sql() -> str:
-    cols = rp.columns_of(rp.USER_ACTIVITY)
+    return _good_rows_sql(rp.USER_ACTIVITY)
+
+
+def _good_rows_sql(report_type: str, keep: str = "") -> str:
+    """DuckDB CTE ``g``: typed good rows of one report type."""
+    cols = rp.columns_of(report_type)
 
     def typed(name: str) -> str:
         v = f"f[list_position(hf, '{name}')]"
@@ -275,8 +281,8 @@ def _good_activity_sql() -> str:
                     f"TRY_CAST(TRY_CAST(trim({v}) AS DOUBLE) AS BIGINT) END AS {name}")
         return f"{v} AS {name}"
 
-    return _parsed_sql("AND lt.report_type = 'channel_basic_a2'") + """,
-g AS (SELECT d AS date, """ + ", ".join(typed(c) for c in cols if c != "date") + """
+    return _parsed_sql(f"AND lt.report_type = '{report_type}'") + """,
+g AS (SELECT """ + keep + """d AS date, """ + ", ".join(typed(c) for c in cols if c != "date") + """
       FROM p WHERE NOT is_header AND header IS NOT NULL AND count_ok AND d IS NOT NULL AND measures_ok)"""
 
 
@@ -321,3 +327,48 @@ b AS (SELECT report_type, file_name, line_no,
 SELECT report_type, file_name, reason, COUNT(*) AS bad_lines, MIN(line_no) AS first_line_no
 FROM b WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def _newest_delivery_sql(report_type: str) -> str:
+    """DuckDB CTE ``x``: good rows of the newest file of each channel-day."""
+    return _good_rows_sql(report_type, keep="file_name, landed_at, ") + """,
+pf AS (SELECT date, channel_id, file_name, max(landed_at) AS landed FROM g GROUP BY 1, 2, 3),
+nw AS (SELECT date, channel_id, file_name FROM (
+         SELECT *, row_number() OVER (PARTITION BY date, channel_id ORDER BY landed DESC, file_name DESC) AS rn
+         FROM pf) WHERE rn = 1),
+x AS (SELECT g.* FROM g JOIN nw ON g.date = nw.date AND g.channel_id IS NOT DISTINCT FROM nw.channel_id
+                               AND g.file_name = nw.file_name)"""
+
+
+def channel_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Daily activity per channel over all reported days, each channel-day
+    counted once from its newest delivery: what each channel's audience did,
+    day by day, without re-deliveries doubling it."""
+    return cr.channel_daily_activity(_lines(spark, root))
+
+
+CHANNEL_DAILY_ACTIVITY_SQL = _newest_delivery_sql(rp.USER_ACTIVITY) + """
+SELECT channel_id, date, SUM(views)::BIGINT AS views, SUM(watch_time_minutes) AS watch_time_minutes,
+       SUM(likes)::BIGINT AS likes, SUM(comments)::BIGINT AS comments, SUM(shares)::BIGINT AS shares,
+       SUM(subscribers_gained)::BIGINT AS subscribers_gained, SUM(subscribers_lost)::BIGINT AS subscribers_lost,
+       (SUM(subscribers_gained) - SUM(subscribers_lost))::BIGINT AS net_subscribers,
+       COUNT(DISTINCT video_id) AS videos
+FROM x GROUP BY 1, 2
+"""
+
+
+def device_view_share(spark: SparkSession, root: str) -> DataFrame:
+    """Views and watch time per channel and device type over all reported
+    days, with each device's share of the channel's views (newest
+    deliveries)."""
+    return cr.device_view_share(_lines(spark, root))
+
+
+DEVICE_VIEW_SHARE_SQL = _newest_delivery_sql(rp.DEVICE_OS) + """,
+pd AS (SELECT channel_id, device_type, SUM(views) AS views, SUM(watch_time_minutes) AS watch_time_minutes
+       FROM x GROUP BY 1, 2),
+pc AS (SELECT channel_id, SUM(views) AS total FROM pd GROUP BY 1)
+SELECT pd.channel_id, pd.device_type, pd.views::BIGINT AS views, pd.watch_time_minutes,
+       CASE WHEN pc.total > 0 THEN pd.views / pc.total END AS view_share
+FROM pd JOIN pc ON pd.channel_id IS NOT DISTINCT FROM pc.channel_id
+"""
