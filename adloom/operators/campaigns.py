@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import days_before, trailing_window, week_number
@@ -264,3 +264,29 @@ def weekly_conversion_extremes(stats: DataFrame, as_of=DEFAULT_AS_OF,
         F.col("lo.id").alias("lowest_conversion_campaign"),
         F.col("lo.rate").alias("lowest_conversion_rate"),
         "_y", "_w").orderBy("period", "_y", "_w").drop("_y", "_w")
+
+
+def weekly_roas_trend(stats: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 12) -> DataFrame:
+    """Per campaign and Sunday-start week since ``as_of - 7 * weeks`` days:
+    revenue, cost, ROAS (NULL when cost is 0), the campaign's previous
+    active week and the ROAS change since it (NULL for the first week or
+    when either ROAS is NULL).
+
+    Rows are first reduced to one per (campaign, week) with a map-side
+    partial aggregate; the ``lag`` window then runs per campaign over those
+    few weekly rows, so a campaign holding a large share of all rows never
+    puts its raw rows through one window task.
+    """
+    window = trailing_window(stats, "segments_date", as_of, 7 * weeks)
+    weekly = window.groupBy("campaign_id", F.year("segments_date").alias("year"),
+                            week_number("segments_date").alias("week")).agg(
+        F.coalesce(F.sum(nan_to_null("metrics_conversions_value")), F.lit(0.0)).alias("revenue"),
+        (F.sum("metrics_cost_micros").cast("double") / F.lit(1e6)).alias("cost"))
+    weekly = weekly.withColumn("ROAS", safe_ratio("revenue", "cost")) \
+        .withColumn("week_year", F.concat_ws("-", F.col("year").cast("string"), F.col("week").cast("string")))
+    order = Window.partitionBy("campaign_id").orderBy("year", "week")
+    return weekly.select(
+        "campaign_id", "week_year", "revenue", "cost", "ROAS",
+        F.lag("week_year").over(order).alias("previous_week_year"),
+        (F.col("ROAS") - F.lag("ROAS").over(order)).alias("roas_change"),
+        "year", "week").orderBy("campaign_id", "year", "week").drop("year", "week")

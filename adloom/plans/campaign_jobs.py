@@ -263,3 +263,26 @@ SELECT period, y || '-' || wk AS week_year,
        max(CASE WHEN lo = 1 THEN rate END) AS lowest_conversion_rate
 FROM r GROUP BY period, y, wk ORDER BY period, y, wk
 """
+
+
+def weekly_roas_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve weeks of weekly ROAS per campaign with the change since the
+    campaign's previous active week: which campaigns are improving or
+    slipping, week by week."""
+    return ops.weekly_roas_trend(table_scan(spark, root, "ad_stats"))
+
+
+WEEKLY_ROAS_TREND_SQL = """
+WITH w AS (
+  SELECT campaign_id, year(segments_date) AS y, """ + WEEK_SQL.format(d="segments_date") + """ AS wk,
+         COALESCE(SUM(CASE WHEN isnan(metrics_conversions_value) THEN NULL
+                           ELSE metrics_conversions_value END), 0)::DOUBLE AS revenue,
+         SUM(metrics_cost_micros)::DOUBLE / 1e6 AS cost
+  FROM ad_stats WHERE segments_date >= DATE '2024-11-08'
+  GROUP BY 1, 2, 3),
+r AS (SELECT *, y || '-' || wk AS week_year, revenue / NULLIF(cost, 0) AS roas FROM w)
+SELECT campaign_id, week_year, revenue, cost, roas AS "ROAS",
+       lag(week_year) OVER (PARTITION BY campaign_id ORDER BY y, wk) AS previous_week_year,
+       roas - lag(roas) OVER (PARTITION BY campaign_id ORDER BY y, wk) AS roas_change
+FROM r ORDER BY campaign_id, y, wk
+"""

@@ -179,3 +179,16 @@ def test_masked_refresh_rerun_adds_nothing(spark, small_root):
 
 def test_data_root_layout():
     assert os.path.isdir(data_root("sf0.001"))
+
+
+def test_weekly_roas_trend_edges(spark):
+    # Campaign 1: weeks 2025-1 and 2025-3 (2025-2 skipped); campaign 2: zero cost, NaN value.
+    rows = [(1, "2025-01-06", 2_000_000, 4.0), (1, "2025-01-07", 2_000_000, 4.0),
+            (1, "2025-01-20", 1_000_000, 3.0), (2, "2025-01-20", 0, float("nan"))]
+    stats = spark.createDataFrame(rows, "campaign_id long, d string, metrics_cost_micros long, "
+                                        "metrics_conversions_value double") \
+        .withColumn("segments_date", F.to_date("d")).drop("d")
+    got = [tuple(r) for r in campaigns.weekly_roas_trend(stats, as_of="2025-01-31", weeks=12).collect()]
+    assert got == [(1, "2025-1", 8.0, 4.0, 2.0, None, None),
+                   (1, "2025-3", 3.0, 1.0, 3.0, "2025-1", 1.0),
+                   (2, "2025-3", 0.0, 0.0, None, None, None)]
