@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from adloom.functions.numbering import with_global_position
 from adloom.session import ship_with_tasks
@@ -154,21 +155,69 @@ class MlpModel:
         return MlpModel(**d)
 
     def prediction_columns(self, suffix: str = "_pred") -> list[Column]:
-        """The network as Column expressions, one per target."""
-        shapes = _shapes(len(self.features), self.hidden, len(self.targets))
-        layers = _unpack(np.asarray(self.weights), shapes)
-        h = [(F.col(f).cast("double") - F.lit(m)) / F.lit(s)
-             for f, m, s in zip(self.features, self.x_mean, self.x_std)]
-        for j, (W, b) in enumerate(layers):
-            z = []
-            for out in range(W.shape[1]):
-                acc = F.lit(float(b[out]))
-                for inp in range(W.shape[0]):
-                    acc = acc + h[inp] * F.lit(float(W[inp, out]))
-                z.append(acc if j == len(layers) - 1 else F.tanh(acc))
-            h = z
-        return [(h[i] * F.lit(s) + F.lit(m)).alias(t + suffix)
-                for i, (t, m, s) in enumerate(zip(self.targets, self.y_mean, self.y_std))]
+        """The network as Column expressions, one per target, named
+        ``<target><suffix>``."""
+        return [e.alias(t + suffix) for t, e in self.prediction_exprs().items()]
+
+    def prediction_exprs(self) -> dict[str, Column]:
+        """The network as unnamed Column expressions, by target, with the
+        weights as literals."""
+        def lit(values):
+            return lambda i: F.lit(float(values[i]))
+        outs = network_exprs(self.features, self.hidden, len(self.targets), lit(self.weights),
+                             lit(self.x_mean), lit(self.x_std), lit(self.y_mean), lit(self.y_std))
+        return dict(zip(self.targets, outs))
+
+    def params_row(self) -> tuple:
+        """Weights and standardisation as one value of ``PARAMS_TYPE``."""
+        return ([float(v) for v in self.weights], [float(v) for v in self.x_mean], [float(v) for v in self.x_std],
+                [float(v) for v in self.y_mean], [float(v) for v in self.y_std])
+
+
+# One model's parameters as a struct, for scoring rows by models held in a table.
+PARAMS_TYPE = StructType([StructField(name, ArrayType(DoubleType()))
+                          for name in ("w", "x_mean", "x_std", "y_mean", "y_std")])
+
+
+def network_exprs(features: Sequence[str], hidden: Sequence[int], n_out: int, w, x_mean, x_std, y_mean,
+                  y_std) -> list[Column]:
+    """A tanh network with a linear output layer as Column expressions.
+
+    ``w`` and the standardisation arguments map an index to a Column: a
+    literal for one fixed model, or an element of an array column when the
+    model varies by row (joined from a table of models). The weight layout
+    is that of training: per layer, the input-by-output matrix row by row,
+    then the biases.
+    """
+    shapes = _shapes(len(features), hidden, n_out)
+    h = [(F.col(f).cast("double") - x_mean(i)) / x_std(i) for i, f in enumerate(features)]
+    offset = 0
+    for j, (a, b) in enumerate(shapes):
+        z = []
+        for out in range(b):
+            acc = w(offset + a * b + out)
+            for inp in range(a):
+                acc = acc + h[inp] * w(offset + inp * b + out)
+            z.append(acc if j == len(shapes) - 1 else F.tanh(acc))
+        h = z
+        offset += a * b + b
+    return [h[i] * y_std(i) + y_mean(i) for i in range(n_out)]
+
+
+def predict_by_row_model(df: DataFrame, params: str, features: Sequence[str] = FEATURES,
+                         targets: Sequence[str] = TARGETS, hidden: Sequence[int] = MlpConfig.hidden,
+                         suffix: str = "_pred") -> DataFrame:
+    """Add ``<target><suffix>`` predicted by the model in struct column
+    ``params`` (``PARAMS_TYPE``), which may differ from row to row. The
+    expression has the size of one network whatever the number of models,
+    so it stays inside generated code."""
+    p = F.col(params)
+
+    def element(field):
+        return lambda i: F.get(p[field], i)
+    outs = network_exprs(features, hidden, len(targets), element("w"), element("x_mean"), element("x_std"),
+                         element("y_mean"), element("y_std"))
+    return df.select("*", *[e.alias(t + suffix) for t, e in zip(targets, outs)])
 
 
 def fit_mlp_models(df: DataFrame, masks: dict[str, Column], features: Sequence[str] = FEATURES,
@@ -260,20 +309,19 @@ def usable_samples(df: DataFrame, features: Sequence[str] = FEATURES, targets: S
 
 def holdout_metrics(scored: DataFrame, targets: Sequence[str] = TARGETS, flag: str = "holdout") -> DataFrame:
     """Per target: training and holdout counts, holdout MSE and
-    ``r2 = 1 - mse / var_pop`` of the target on the holdout rows."""
-    parts = []
-    for t in targets:
+    ``r2 = 1 - mse / var_pop`` of the target on the holdout rows.
+
+    One aggregation pass computes every target's figures; the one result
+    row is then turned into one row per target."""
+    test = F.col(flag)
+    aggs = [F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test")]
+    for i, t in enumerate(targets):
         err = F.col(f"{t}_pred") - F.col(t)
-        parts.append(scored.agg(
-            F.lit(t).alias("target"),
-            F.count_if(~F.col(flag)).alias("n_train"),
-            F.count_if(F.col(flag)).alias("n_test"),
-            F.avg(F.when(F.col(flag), err * err)).alias("mse"),
-            F.var_pop(F.when(F.col(flag), F.col(t))).alias("_var")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("target", "n_train", "n_test", "mse", (1 - F.col("mse") / F.col("_var")).alias("r2"))
+        aggs += [F.avg(F.when(test, err * err)).alias(f"_mse{i}"), F.var_pop(F.when(test, F.col(t))).alias(f"_var{i}")]
+    per_target = F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"_mse{i}").alias("mse"),
+                                    F.col(f"_var{i}").alias("_var")) for i, t in enumerate(targets)])
+    return scored.agg(*aggs).select("n_train", "n_test", F.inline(per_target)).select(
+        "target", "n_train", "n_test", "mse", (1 - F.col("mse") / F.col("_var")).alias("r2"))
 
 
 def top_class(df: DataFrame, scores: str = "embedding", class_names: Sequence[str] = ("a", "b", "c", "d", "e"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from adloom.operators import models as md
 from adloom.session import scratch_path
@@ -50,26 +51,29 @@ def kfold_press(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     model on the fold's rows (``press_vs_holdout``), and between the fold
     model and the observed values (``press``, the conventional figure).
 
-    All eleven networks train in the same Spark passes.
+    All eleven networks train in the same Spark passes, and the scoring is
+    one pass: the fold models' parameters are a table of ``k`` rows, joined
+    to the samples on the fold by broadcast (its size is fixed by ``k``),
+    so each row is scored by its own fold's model with one network
+    expression; then rows are grouped by fold.
     """
     samples = md.contiguous_folds(md.usable_samples(_samples(spark, root)), k=k)
     masks = {"holdout": ~F.col("holdout")}
     masks.update({f"fold_{f}": F.col("fold") != f for f in range(k)})
     models = md.fit_mlp_models(samples, masks)
-    hold = samples.select("sample_id", "fold", *md.FEATURES, *md.TARGETS,
-                          *models["holdout"].prediction_columns("_hold"))
-    parts = []
-    for f in range(k):
-        scored = hold.where(F.col("fold") == f).select("*", *models[f"fold_{f}"].prediction_columns("_fold"))
-        for t in md.TARGETS:
-            parts.append(scored.agg(
-                F.lit(t).alias("target"), F.lit(f).alias("fold"), F.count(F.lit(1)).alias("rows"),
-                F.sum(F.pow(F.col(f"{t}_fold") - F.col(f"{t}_hold"), 2)).alias("press_vs_holdout"),
-                F.sum(F.pow(F.col(f"{t}_fold") - F.col(t), 2)).alias("press")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    schema = StructType([StructField("fold", IntegerType()), StructField("_params", md.PARAMS_TYPE)])
+    fold_params = spark.createDataFrame([(f, models[f"fold_{f}"].params_row()) for f in range(k)], schema)
+    scored = md.predict_by_row_model(
+        samples.select("fold", *md.FEATURES, *md.TARGETS, *models["holdout"].prediction_columns("_hold"))
+        .join(F.broadcast(fold_params), "fold"), "_params", suffix="_fold")
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for t in md.TARGETS:
+        aggs += [F.sum(F.pow(F.col(f"{t}_fold") - F.col(f"{t}_hold"), 2)).alias(f"{t}_vs_hold"),
+                 F.sum(F.pow(F.col(f"{t}_fold") - F.col(t), 2)).alias(f"{t}_press")]
+    per_target = F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"{t}_vs_hold").alias("press_vs_holdout"),
+                                    F.col(f"{t}_press").alias("press")) for t in md.TARGETS])
+    return scored.groupBy("fold").agg(*aggs).select("fold", "rows", F.inline(per_target)).select(
+        "target", "fold", "rows", "press_vs_holdout", "press")
 
 
 def top_class(spark: SparkSession, root: str) -> DataFrame:
