@@ -192,3 +192,30 @@ def test_weekly_roas_trend_edges(spark):
     assert got == [(1, "2025-1", 8.0, 4.0, 2.0, None, None),
                    (1, "2025-3", 3.0, 1.0, 3.0, "2025-1", 1.0),
                    (2, "2025-3", 0.0, 0.0, None, None, None)]
+
+
+def test_row_model_scoring_equals_literal_scoring(spark):
+    import numpy as np
+    from pyspark.sql.types import IntegerType, StructField, StructType
+    rng = np.random.default_rng(4)
+    n_w = len(models._init(models._shapes(5, (5, 5), 2), rng))
+
+    def model():
+        return models.MlpModel(models.FEATURES, models.TARGETS, (5, 5), rng.normal(size=n_w).tolist(),
+                               rng.normal(size=5).tolist(), rng.uniform(0.5, 2, size=5).tolist(),
+                               rng.normal(size=2).tolist(), rng.uniform(0.5, 2, size=2).tolist(), 0, 0.0)
+
+    ms = [model(), model(), model()]
+    rows = [(int(rng.integers(0, 3)), *rng.normal(size=5).tolist()) for _ in range(50)]
+    df = spark.createDataFrame(rows, "m int, v1 double, v2 double, v3 double, v4 double, v5 double")
+    schema = StructType([StructField("m", IntegerType()), StructField("_p", models.PARAMS_TYPE)])
+    params = spark.createDataFrame([(i, m.params_row()) for i, m in enumerate(ms)], schema)
+    by_row = models.predict_by_row_model(df.join(params, "m"), "_p").select("m", "v1", "v6_pred", "v7_pred")
+    literal = None
+    for i, m in enumerate(ms):
+        part = df.where(F.col("m") == i).select("m", "v1", *m.prediction_columns())
+        literal = part if literal is None else literal.unionByName(part)
+    key = ["m", "v1"]
+    a = by_row.orderBy(*key).collect()
+    b = literal.orderBy(*key).collect()
+    assert len(a) == 50 and [tuple(r) for r in a] == [tuple(r) for r in b]
