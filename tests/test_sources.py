@@ -88,3 +88,42 @@ def test_csv_export_reads_back(spark):
     files.csv_export(df, path)
     back = spark.read.option("header", True).option("escape", '"').schema(df.schema).csv(path)
     assert back.collect() == df.collect()
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self, master, conf):
+        self.master, self._conf, self.checkpoint = master, conf, None
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def getConf(self):
+        return _Conf(self._conf)
+
+    def setCheckpointDir(self, path):
+        self.checkpoint = path
+
+
+class _Session:
+    # A stand-in for a cluster session: only the calls shared_dir makes.
+    def __init__(self, master, conf):
+        self.sparkContext = _Context(master, conf)
+        self.conf = _Conf(conf)
+
+
+def test_shared_dir_requires_a_shared_folder_on_a_cluster():
+    import pytest
+    from adloom.session import shared_dir
+    with pytest.raises(ValueError):
+        shared_dir(_Session("yarn", {}))
+    named = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt/"})
+    assert shared_dir(named) == "hdfs:///shared/ckpt"
+    assert named.sparkContext.getCheckpointDir() == "hdfs:///shared/ckpt/"
