@@ -264,10 +264,10 @@ FROM """ + _CATALOGUE_SQL + """ LEFT JOIN g USING (report_type)
 
 
 def _good_activity_sql() -> str:
-    return _good_rows_sql(rp.USER_ACTIVITY)
+    return good_rows_sql(rp.USER_ACTIVITY)
 
 
-def _good_rows_sql(report_type: str, keep: str = "") -> str:
+def good_rows_sql(report_type: str, keep: str = "") -> str:
     """DuckDB CTE ``g``: typed good rows of one report type."""
     cols = rp.columns_of(report_type)
 
@@ -331,7 +331,7 @@ FROM b WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 
 def _newest_delivery_sql(report_type: str) -> str:
     """DuckDB CTE ``x``: good rows of the newest file of each channel-day."""
-    return _good_rows_sql(report_type, keep="file_name, landed_at, ") + """,
+    return good_rows_sql(report_type, keep="file_name, landed_at, ") + """,
 pf AS (SELECT date, channel_id, file_name, max(landed_at) AS landed FROM g GROUP BY 1, 2, 3),
 nw AS (SELECT date, channel_id, file_name FROM (
          SELECT *, row_number() OVER (PARTITION BY date, channel_id ORDER BY landed DESC, file_name DESC) AS rn

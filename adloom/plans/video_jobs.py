@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.operators import pages as pg
 from adloom.operators import report_files as rf
 from adloom.operators import videos as vd
+from adloom.plans.report_jobs import good_rows_sql
 from adloom.session import scratch_path
 from adloom.sources import payloads as pl
+from adloom.sources import reports as rp
 from adloom.sources.files import write_list_csv
 from adloom.sources.tables import table_create, table_scan
 
@@ -179,6 +181,14 @@ def video_dimension_build(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(vd.VIDEO_DIMENSION_SCHEMA).parquet(path)
 
 
+VIDEO_DIMENSION_BUILD_SQL = good_rows_sql(rp.USER_ACTIVITY) + """,
+""" + _VIDEOS_CTE + """,
+a AS (SELECT DISTINCT video_id FROM g WHERE date >= DATE '2025-01-28' ORDER BY video_id LIMIT 50)
+SELECT a.video_id, videos.title, videos.duration, videos.published_text AS publish_date
+FROM a JOIN videos USING (video_id)
+"""
+
+
 def page_titles(spark: SparkSession, root: str) -> DataFrame:
     """Title of each page from its URL."""
     return pg.page_titles(table_scan(spark, root, "pages", ["page_id", "url"]))
