@@ -6,6 +6,7 @@ import pytest
 
 from adloom.plans import campaign_jobs, keyword_jobs, masking_jobs, model_jobs, report_jobs, spend_jobs, \
     text_jobs, video_jobs
+from tests.conftest import data_root
 from tests.oracle import assert_same
 
 MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, model_jobs, text_jobs]
@@ -26,3 +27,16 @@ def _cases():
 @pytest.mark.parametrize("job,sql,ordered", list(_cases()))
 def test_job_matches_sql(spark, root, job, sql, ordered):
     assert_same(job(spark, root), sql, root, ordered=ordered)
+
+
+# Jobs whose windows end at dates the sf0.01 tables do not reach: compared
+# again on sf0.1, where they return rows.
+LATE_WINDOWS = {"recently_active_videos", "top_videos_by_views", "channel_video_digest", "video_dimension_build"}
+
+
+@pytest.mark.parametrize("job,sql,ordered", [c for c in _cases() if c.id in LATE_WINDOWS])
+def test_late_window_jobs_match_sql_with_rows(spark, job, sql, ordered):
+    root = data_root("sf0.1")
+    df = job(spark, root)
+    assert df.count() > 0
+    assert_same(df, sql, root, ordered=ordered)
