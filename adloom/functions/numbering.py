@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adloom.session import checkpointed
+
 
 def with_global_position(df: DataFrame, order_cols: Sequence, name: str = "position",
                          total: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -24,13 +26,19 @@ def with_global_position(df: DataFrame, order_cols: Sequence, name: str = "posit
     partitions are balanced whatever the key distribution) and sorted within
     each partition; a row's place in its partition comes from
     ``monotonically_increasing_id``, and each partition's offset from a table
-    of per-partition counts, one row per partition, which is broadcast. The
-    counts reuse the same range exchange, so the data is shuffled once.
+    of per-partition counts, one row per partition, which is broadcast.
     ``total`` names an optional column holding the row count of ``df``.
+
+    The range-partitioned rows are checkpointed to the shared folder before
+    they are counted and numbered: sampled boundaries depend on the order in
+    which shuffled rows arrive, so two evaluations could partition
+    differently and the offsets would not match the rows. From one stored
+    copy the counts and the numbering always agree, also when an executor
+    is lost and work is recomputed.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
-    ranged = df.repartitionByRange(n, *order_cols)
+    ranged = checkpointed(df.repartitionByRange(n, *order_cols))
     tagged = ranged.sortWithinPartitions(*order_cols).select(
         "*", pid.alias("_pid"), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_local"))
     counts = ranged.select(pid.alias("_pid")).groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

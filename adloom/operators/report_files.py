@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import as_date, compact_date, days_before
+from adloom.functions.numbering import with_global_position
 from adloom.sources import reports as rp
 
 DEFAULT_AS_OF = "2025-01-31"
@@ -92,21 +93,29 @@ def combine_summary(lines: DataFrame) -> DataFrame:
         F.coalesce("distinct_dates", F.lit(0)).alias("distinct_dates"))
 
 
-def write_combined_csv(lines: DataFrame, path: str) -> None:
-    """Write one combined CSV folder per report type (``report_type=<id>``),
-    each part file starting with the type's header line.
+def write_combined_csv(lines: DataFrame, path: str, lines_per_part: int = 5_000_000) -> None:
+    """Write each report type's combined lines as CSV text below
+    ``report_type=<id>/``, every file starting with the type's header line.
 
-    Lines are CSV text already; they are written as text, sorted by file and
-    line number within each type, with the header emitted once per part.
+    Lines keep their order (file name, then line number). A type is cut
+    into parts of at most ``lines_per_part`` lines (``part=<n>`` folders),
+    each written by its own task with the header once at its top, so a type
+    holding most of the lines is written in parallel; a type that fits in
+    one part is one file with one header. The parts are numbered with a
+    distributed global position, and the part header rows come from a small
+    aggregate (one row per type and part).
     """
     combined = combine_report_files(lines)
-    header_rows = combined.select("report_type", "header").distinct() \
-        .select("report_type", F.lit("").alias("file_name"), F.lit(0).alias("line_no"),
-                F.col("header").alias("line"))
-    body = combined.select("report_type", "file_name", "line_no", "line")
-    header_rows.unionByName(body).repartition("report_type") \
-        .sortWithinPartitions("report_type", "file_name", "line_no") \
-        .select("report_type", "line").write.mode("errorifexists").partitionBy("report_type").text(path)
+    numbered = with_global_position(combined, ["report_type", "file_name", "line_no"], "_pos")
+    starts = numbered.groupBy("report_type").agg(F.min("_pos").alias("_start"))
+    body = numbered.join(F.broadcast(starts), "report_type") \
+        .select("report_type", F.floor((F.col("_pos") - F.col("_start")) / F.lit(lines_per_part)).alias("part"),
+                F.col("_pos").alias("_order"), "line", "header")
+    header_rows = body.groupBy("report_type", "part").agg(F.max("header").alias("line")) \
+        .select("report_type", "part", F.lit(-1).cast("long").alias("_order"), "line")
+    header_rows.unionByName(body.drop("header")).repartition("report_type", "part") \
+        .sortWithinPartitions("report_type", "part", "_order") \
+        .select("report_type", "part", "line").write.mode("errorifexists").partitionBy("report_type", "part").text(path)
 
 
 def tolerant_load(lines: DataFrame, report_type: str = rp.DEVICE_OS, max_bad: int = 100):

@@ -62,6 +62,21 @@ def test_global_position_matches_sort(spark):
     assert {r.n for r in got} == {len(values)}
 
 
+def test_global_position_over_shuffled_wide_input(spark):
+    # Input straight out of an aggregation, with columns the counts do not
+    # need: numbering must still be exact, and agree when used twice.
+    base = spark.range(20000).select(((F.col("id") * 7919) % 6000).alias("k"), F.col("id"))
+    wide = base.groupBy("k").agg(F.max("id").alias("v"), F.count("*").alias("c")) \
+        .withColumn("pad", F.repeat(F.lit("x"), 40))
+    numbered = with_global_position(wide, ["k"], "pos", total="n", partitions=8)
+    got = numbered.select("k", "pos", "n").collect()
+    assert sorted((r.pos, r.k) for r in got) == list(enumerate(range(6000)))
+    assert {r.n for r in got} == {6000}
+    lo = numbered.agg(F.min("pos")).first()[0]
+    both = numbered.select("k", "pos").join(numbered.select("k", F.col("pos").alias("pos2")), "k")
+    assert lo == 0 and both.where(F.col("pos") != F.col("pos2")).count() == 0
+
+
 def test_global_position_with_one_outlying_key(spark):
     # Keys packed in a narrow range plus one far outlier: equal-width ranges
     # would put nearly every row in one partition; sampled ranges do not.

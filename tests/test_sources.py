@@ -127,3 +127,34 @@ def test_shared_dir_requires_a_shared_folder_on_a_cluster():
     named = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt/"})
     assert shared_dir(named) == "hdfs:///shared/ckpt"
     assert named.sparkContext.getCheckpointDir() == "hdfs:///shared/ckpt/"
+
+
+def test_combined_csv_parts_each_start_with_the_header(spark, root):
+    import glob
+    import os
+    import tempfile
+    from adloom.operators import report_files as rf
+    from adloom.sources.tables import table_scan
+    lines = table_scan(spark, root, "report_lines")
+    out = os.path.join(tempfile.mkdtemp(prefix="combined-"), "out")
+    rf.write_combined_csv(lines, out, lines_per_part=40)
+    combined = rf.combine_report_files(lines).select("report_type", "file_name", "line_no", "line", "header") \
+        .orderBy("report_type", "file_name", "line_no").collect()
+    expected = {}
+    for r in combined:
+        expected.setdefault(r.report_type, (r.header, []))[1].append(r.line)
+    assert expected
+    for report_type, (header, body) in expected.items():
+        parts = sorted(glob.glob(os.path.join(out, f"report_type={report_type}", "part=*")),
+                       key=lambda d: int(d.rsplit("=", 1)[1]))
+        assert len(parts) == -(-len(body) // 40)
+        written = []
+        for d in parts:
+            files = [f for f in glob.glob(os.path.join(d, "part-*")) if not f.endswith(".crc")]
+            assert len(files) == 1
+            with open(files[0], newline="") as fh:
+                text = fh.read().split("\n")[:-1]
+            assert text[0] == header and header not in text[1:]
+            assert len(text) - 1 <= 40
+            written += text[1:]
+        assert written == body
