@@ -156,7 +156,8 @@ def keyword_substitutes(keywords: DataFrame, column: str, model: Model, batch_si
     Distinct keywords are hashed into ``ceil(n / batch_size)`` buckets; each
     bucket becomes one bullet-list prompt, and the answer lines are parsed
     into pairs. Only pairs whose old side is one of the asked keywords are
-    kept.
+    kept; should an answer offer two substitutes, the smaller is taken, so
+    reruns give the same pairs.
     """
     distinct = keywords.select(F.col(column).alias("keyword")).where(F.col("keyword").isNotNull()).distinct()
     n = distinct.count()
@@ -170,13 +171,13 @@ def keyword_substitutes(keywords: DataFrame, column: str, model: Model, batch_si
         .select("bucket", F.col("pair.key").alias("_key"), F.col("pair.value").alias("new"))
     asked = grouped.select("bucket", F.explode("asked").alias("old")) \
         .withColumn("_key", answer_field(F.col("old")))
-    return asked.join(pairs, ["bucket", "_key"]).select("old", "new").dropDuplicates(["old"])
+    return asked.join(pairs, ["bucket", "_key"]).groupBy("old").agg(F.min("new").alias("new"))
 
 
 def apply_substitutes(df: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
     """Replace whole values of ``column`` by their substitute (values with
     no pair stay), joining on the distinct old values."""
-    mapping = pairs.groupBy("old").agg(F.first("new").alias("_new"))
+    mapping = pairs.groupBy("old").agg(F.min("new").alias("_new"))
     joined = df.join(mapping, df[column] == mapping["old"], "left")
     return joined.select(*[F.coalesce(F.col("_new"), df[c]).alias(c) if c == column else df[c]
                            for c in df.columns])

@@ -31,7 +31,7 @@ def validate_report_files(lines: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col("line") == F.col("header"), F.lit(False))
     per_file = with_header.groupBy("file_name").agg(
         F.count("line").alias("_lines"),
-        F.first("header", ignorenulls=True).alias("header"),
+        F.max("header").alias("header"),
         F.count_if(differs).alias("data_rows"))
     hf = F.transform(rp.split_fields(F.coalesce("header", F.lit(""))), lambda h: F.trim(h))
     has_cols = F.array_contains(hf, "date") & F.array_contains(hf, "channel_id")
