@@ -116,18 +116,18 @@ def budget_reallocation(stats: DataFrame, as_of=DEFAULT_AS_OF, days: int = 21) -
     """Share the total cost of Reassess campaigns equally among all others.
 
     ``share = R / s``, ``new_budget = cost + share`` and
-    ``new_revenue = ROAS * new_budget``. The pool is a one-row aggregate
-    joined back by broadcast on a constant key; no campaign rows are moved.
+    ``new_revenue = ROAS * new_budget``. The pool and the survivor count are
+    one aggregate evaluated as a scalar subquery, whose value is inlined
+    into the projection: no join, and no campaign rows are moved.
     """
     sc = campaign_scenarios(stats, as_of, days, ScenarioRules(
         default_label="Campaign is too new to evaluate and reallocate"))
     is_reassess = F.col("scenario") == REASSESS
-    pool = sc.agg(
-        F.coalesce(F.sum(F.when(is_reassess, F.col("cost"))), F.lit(0.0)).alias("_pool"),
-        F.count_if(~is_reassess).alias("_survivors")).withColumn("_k", F.lit(0))
-    survivors = sc.where(~is_reassess).withColumn("_k", F.lit(0))
-    share = F.col("_pool") / F.col("_survivors")
-    return (survivors.join(F.broadcast(pool), "_k")
+    pool = sc.agg(F.struct(
+        F.coalesce(F.sum(F.when(is_reassess, F.col("cost"))), F.lit(0.0)).alias("pool"),
+        F.count_if(~is_reassess).alias("survivors"))).scalar()
+    share = pool["pool"] / pool["survivors"]
+    return (sc.where(~is_reassess)
             .select("campaign_id", "scenario", "cost", "ROAS", share.alias("share"))
             .withColumn("new_budget", F.col("cost") + F.col("share"))
             .withColumn("new_revenue", F.col("ROAS") * F.col("new_budget")))

@@ -56,12 +56,11 @@ def extend_campaign_mapping(new_ids: DataFrame, mapping: DataFrame) -> DataFrame
     """Number new campaign ids ``m+1, m+2, ...`` by id ascending, with no gaps.
 
     Positions come from a range-partitioned global numbering (no single-task
-    window); ``m`` is a one-row aggregate joined by broadcast.
+    window); ``m`` is a one-value aggregate evaluated as a scalar subquery.
     """
     numbered = with_global_position(new_ids, ["campaign_id"], "_pos")
-    m = largest_map_number(mapping).withColumn("_k", F.lit(0))
-    n = F.col("_m") + F.col("_pos") + 1
-    return (numbered.withColumn("_k", F.lit(0)).join(F.broadcast(m), "_k")
+    n = largest_map_number(mapping).scalar() + F.col("_pos") + 1
+    return (numbered
             .select(F.col("campaign_id").cast("string").alias("campaign_id"),
                     F.concat(F.lit("campaign_name_"), n.cast("string")).alias("campaign_name"),
                     F.concat(F.lit("c_id_"), n.cast("string")).alias("new_campaign_id")))
