@@ -150,7 +150,7 @@ WITH g AS (
          STDDEV_SAMP(CASE WHEN isnan(campaign_maximize_conversion_value_target_roas) THEN NULL
                   ELSE campaign_maximize_conversion_value_target_roas END) AS std_roas
   FROM campaigns
-  WHERE campaign_start_date BETWEEN DATE '2022-02-03' AND DATE '2025-01-31'
+  WHERE campaign_start_date BETWEEN DATE '2025-01-31' - INTERVAL 1095 DAY AND DATE '2025-01-31'
   GROUP BY 1, 2, 3)
 SELECT *, [CASE WHEN mean_roas > 0.8
                 THEN 'The mean ROAS is higher than 0.8, indicating good performance.'

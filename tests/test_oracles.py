@@ -29,13 +29,15 @@ def test_job_matches_sql(spark, root, job, sql, ordered):
     assert_same(job(spark, root), sql, root, ordered=ordered)
 
 
-# Jobs whose windows end at dates the sf0.01 tables do not reach: compared
-# again on sf0.1, where they return rows.
-LATE_WINDOWS = {"recently_active_videos", "top_videos_by_views", "channel_video_digest", "video_dimension_build"}
+# Jobs compared again on sf0.1: windows the sf0.01 tables do not reach, and
+# window edges only the larger tables have rows on (three years back from
+# 2025-01-31 is 2022-02-01, across a leap day).
+LARGER_TABLES = {"recently_active_videos", "top_videos_by_views", "channel_video_digest", "video_dimension_build",
+                 "seasonal_target_roas"}
 
 
-@pytest.mark.parametrize("job,sql,ordered", [c for c in _cases() if c.id in LATE_WINDOWS])
-def test_late_window_jobs_match_sql_with_rows(spark, job, sql, ordered):
+@pytest.mark.parametrize("job,sql,ordered", [c for c in _cases() if c.id in LARGER_TABLES])
+def test_jobs_match_sql_on_larger_tables(spark, job, sql, ordered):
     root = data_root("sf0.1")
     df = job(spark, root)
     assert df.count() > 0
