@@ -55,18 +55,40 @@ def channel_daily_activity(lines: DataFrame, start=None, end=None) -> DataFrame:
         F.countDistinct("video_id").alias("videos"))
 
 
+def channel_breakdown(rows: DataFrame, dimension: str, measures: list[str], share_of: str,
+                      share_name: str) -> DataFrame:
+    """Per channel and value of ``dimension``: the sums of ``measures`` and
+    the value's share of the channel's total ``share_of`` (NULL when that
+    total is 0 or missing).
+
+    Channel totals are a second aggregate of the (channel, value) totals,
+    joined back on the channel: both sides hold one row per group, so a
+    channel with most of the rows never meets its raw rows in a join.
+    """
+    per_value = rows.groupBy("channel_id", dimension).agg(*[F.sum(m).alias(m) for m in measures])
+    per_channel = per_value.groupBy(F.col("channel_id").alias("_ch")).agg(F.sum(share_of).alias("_total"))
+    joined = per_value.join(per_channel, F.col("channel_id").eqNullSafe(F.col("_ch")))
+    share = F.when(F.col("_total") > 0, F.col(share_of) / F.col("_total"))
+    return joined.select("channel_id", dimension, *measures, share.alias(share_name))
+
+
 def device_view_share(lines: DataFrame, start=None, end=None) -> DataFrame:
     """Per channel and device type between ``start`` and ``end`` (inclusive,
     open by default): views, watch time and the device's share of the
-    channel's views (NULL when the channel has no views).
-
-    Channel totals are a second aggregate of the (channel, device) totals,
-    joined back on the channel: both sides hold one row per group.
-    """
+    channel's views (NULL when the channel has no views)."""
     rows = _in_range(delivered_rows(lines, rp.DEVICE_OS), start, end)
-    per_device = rows.groupBy("channel_id", "device_type").agg(
-        F.sum("views").alias("views"), F.sum("watch_time_minutes").alias("watch_time_minutes"))
-    per_channel = per_device.groupBy(F.col("channel_id").alias("_ch")).agg(F.sum("views").alias("_total"))
-    joined = per_device.join(per_channel, F.col("channel_id").eqNullSafe(F.col("_ch")))
-    share = F.when(F.col("_total") > 0, F.col("views") / F.col("_total"))
-    return joined.select("channel_id", "device_type", "views", "watch_time_minutes", share.alias("view_share"))
+    return channel_breakdown(rows, "device_type", ["views", "watch_time_minutes"], "views", "view_share")
+
+
+def traffic_source_views(lines: DataFrame, start=None, end=None) -> DataFrame:
+    """Per channel and traffic source type: views, watch time and the
+    source's share of the channel's views, from the Traffic sources reports."""
+    rows = _in_range(delivered_rows(lines, rp.TRAFFIC_SOURCE), start, end)
+    return channel_breakdown(rows, "traffic_source_type", ["views", "watch_time_minutes"], "views", "view_share")
+
+
+def sharing_service_shares(lines: DataFrame, start=None, end=None) -> DataFrame:
+    """Per channel and sharing service: shares and the service's share of
+    the channel's shares, from the Sharing service reports."""
+    rows = _in_range(delivered_rows(lines, rp.SHARING_SERVICE), start, end)
+    return channel_breakdown(rows, "sharing_service", ["shares"], "shares", "share_of_shares")

@@ -364,11 +364,37 @@ def device_view_share(spark: SparkSession, root: str) -> DataFrame:
     return cr.device_view_share(_lines(spark, root))
 
 
-DEVICE_VIEW_SHARE_SQL = _newest_delivery_sql(rp.DEVICE_OS) + """,
-pd AS (SELECT channel_id, device_type, SUM(views) AS views, SUM(watch_time_minutes) AS watch_time_minutes
-       FROM x GROUP BY 1, 2),
-pc AS (SELECT channel_id, SUM(views) AS total FROM pd GROUP BY 1)
-SELECT pd.channel_id, pd.device_type, pd.views::BIGINT AS views, pd.watch_time_minutes,
-       CASE WHEN pc.total > 0 THEN pd.views / pc.total END AS view_share
-FROM pd JOIN pc ON pd.channel_id IS NOT DISTINCT FROM pc.channel_id
+def _breakdown_sql(report_type: str, dimension: str, measures: list[str], share_of: str, share_name: str) -> str:
+    def total(m: str) -> str:
+        return f"SUM({m})::BIGINT AS {m}" if rp.column_type(m) == "bigint" else f"SUM({m}) AS {m}"
+    return _newest_delivery_sql(report_type) + f""",
+pv AS (SELECT channel_id, {dimension}, {", ".join(total(m) for m in measures)} FROM x GROUP BY 1, 2),
+pc AS (SELECT channel_id, SUM({share_of}) AS total FROM pv GROUP BY 1)
+SELECT pv.*, CASE WHEN pc.total > 0 THEN pv.{share_of} / pc.total END AS {share_name}
+FROM pv JOIN pc ON pv.channel_id IS NOT DISTINCT FROM pc.channel_id
 """
+
+
+DEVICE_VIEW_SHARE_SQL = _breakdown_sql(rp.DEVICE_OS, "device_type", ["views", "watch_time_minutes"], "views",
+                                       "view_share")
+
+
+def traffic_source_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views and watch time per channel and traffic source type over all
+    reported days, with each source's share of the channel's views: where a
+    channel's audience comes from (newest deliveries)."""
+    return cr.traffic_source_views(_lines(spark, root))
+
+
+TRAFFIC_SOURCE_VIEWS_SQL = _breakdown_sql(rp.TRAFFIC_SOURCE, "traffic_source_type", ["views", "watch_time_minutes"],
+                                          "views", "view_share")
+
+
+def sharing_service_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Shares per channel and sharing service over all reported days, with
+    each service's part of the channel's shares (newest deliveries)."""
+    return cr.sharing_service_shares(_lines(spark, root))
+
+
+SHARING_SERVICE_SHARES_SQL = _breakdown_sql(rp.SHARING_SERVICE, "sharing_service", ["shares"], "shares",
+                                            "share_of_shares")

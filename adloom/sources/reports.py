@@ -43,6 +43,8 @@ CATALOGUE = [
 TYPE_OF_PREFIX = {prefix.lower(): type_id for type_id, prefix in CATALOGUE}
 DEVICE_OS = "channel_device_os_a2"
 USER_ACTIVITY = "channel_basic_a2"
+TRAFFIC_SOURCE = "channel_traffic_source_a2"
+SHARING_SERVICE = "channel_sharing_service_a1"
 
 KEY_COLUMNS = ["date", "channel_id", "video_id", "live_or_on_demand", "subscribed_status", "country_code"]
 # Declared columns of the report types that are delivered.
