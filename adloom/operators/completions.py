@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,6 @@ REPORT_TEMPLATE = ("Patient summary:\nPresenting complaint:\nHistory:\nMedicatio
 class OfflineModel:
     """Deterministic local stand-in for a hosted text model."""
 
-    max_words = 60
-
     def __call__(self, systems: list[str], users: list[str]) -> list[str]:
         return [self.complete(s or "", u or "") for s, u in zip(systems, users)]
 
@@ -60,10 +59,18 @@ class OfflineModel:
             return self._paraphrase(user)
         return self._summary(user)
 
-    def _summary(self, text: str) -> str:
+    @staticmethod
+    def _summary(text: str) -> str:
+        """Extractive: the two sentences whose words are most frequent in the
+        whole text (mean frequency per word), kept in text order."""
         sentences = [s.strip() for s in re.split(r"(?<=[.!?])\s+|[\r\n]+", text) if s.strip()]
-        words = " ".join(sentences[:2]).split()
-        return " ".join(words[: self.max_words])
+        freq = Counter(re.findall(r"\w+", text.lower()))
+
+        def score(sentence: str) -> float:
+            words = re.findall(r"\w+", sentence.lower())
+            return sum(freq[w] for w in words) / len(words) if words else 0.0
+        best = sorted(range(len(sentences)), key=lambda i: (-score(sentences[i]), i))[:2]
+        return " ".join(sentences[i] for i in sorted(best))
 
     @staticmethod
     def _paraphrase(text: str) -> str:
