@@ -28,7 +28,8 @@ def page_sections(pages: DataFrame) -> DataFrame:
     runs to the next one; its text has tags removed and white space folded.
     """
     article = F.coalesce(F.regexp_extract("html", r"(?s)<article>(.*?)</article>", 1), F.col("html"))
-    chunks = F.slice(F.split(article, "<p><b>"), 2, 1 << 20)
+    parts = F.split(article, "<p><b>")
+    chunks = F.filter(parts, lambda _, i: i > 0)
     sections = F.transform(chunks, lambda ch: F.struct(
         _strip_tags(F.substring_index(ch, "<br>", 1)).alias("title"),
         _strip_tags(F.regexp_replace(ch, r"(?s)^.*?<br>", "")).alias("text")))
