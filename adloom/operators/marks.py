@@ -27,7 +27,18 @@ def rows_after_channel_mark(incoming: DataFrame, stored: DataFrame, keys: Sequen
     """Incoming rows dated strictly after the latest stored ``date`` of the
     same ``keys`` and ``channel`` (NULL channels match each other). A
     channel with no stored rows keeps all its rows; rows with no date are
-    dropped once a mark exists."""
+    dropped once a mark exists.
+
+    When every incoming row has a date, only stored rows dated on or after
+    the delivery's earliest date are read: a channel whose mark is older
+    keeps all its incoming rows either way, and any newer mark is among
+    those rows. The bound is a scalar subquery that reaches the Parquet scan
+    as a pushed filter, so a daily load skips the row groups of older
+    history. Undated incoming rows need every channel's mark, so their
+    presence (checked with a one-row probe) keeps the whole stored table.
+    """
+    if not incoming.where(F.col(date).isNull()).take(1):
+        stored = stored.where(F.col(date) >= incoming.agg(F.min(date)).scalar())
     marks = stored.groupBy(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col(channel).alias("_m_ch")) \
         .agg(F.max(date).alias("_mark"))
     cond = F.col(channel).eqNullSafe(F.col("_m_ch"))

@@ -59,6 +59,20 @@ def test_rows_after_marks_match_brute_force(spark):
         assert got == sorted(_after_table(incoming, stored), key=_key)
 
 
+def test_channel_mark_older_than_the_delivery(spark):
+    # Channel x's mark lies before every incoming date; y has a newer mark;
+    # z has none. The undated row of x must still be dropped.
+    d = dt.date
+    stored = [("a", "x", d(2025, 1, 1), 0), ("a", "y", d(2025, 1, 9), 0), ("a", "y", None, 0)]
+    for incoming in ([("a", "x", d(2025, 1, 5), 1), ("a", "y", d(2025, 1, 5), 2), ("a", "y", d(2025, 1, 10), 3),
+                      ("a", "z", d(2025, 1, 6), 4)],
+                     [("a", "x", d(2025, 1, 5), 1), ("a", "x", None, 5), ("a", "z", None, 6)]):
+        inc = spark.createDataFrame(incoming, SCHEMA)
+        st = spark.createDataFrame(stored, SCHEMA)
+        got = sorted((tuple(r) for r in rows_after_channel_mark(inc, st).collect()), key=_key)
+        assert got == sorted(_after_channel(incoming, stored), key=_key)
+
+
 def test_empty_stored_table_loads_nothing_by_table_and_everything_by_channel(spark):
     incoming = [("a", "x", dt.date(2025, 1, 2), 1), ("a", "x", dt.date(2025, 1, 2), 1)]
     inc = spark.createDataFrame(incoming, SCHEMA)
