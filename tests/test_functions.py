@@ -110,7 +110,8 @@ def test_coerce_numeric_fill_and_cast_by_prefix(spark):
             (" 7 ", 3, 2.0, "x", "not a date"),
             ("abc", None, None, None, None),
             ("", 4, None, "", " 2025-02-03 ")]
-    df = spark.createDataFrame(rows, "metrics_a string, metrics_b long, metrics_c double, dim string, segments_date string")
+    df = spark.createDataFrame(
+        rows, "metrics_a string, metrics_b long, metrics_c double, dim string, segments_date string")
     filled = coerce_numeric_fill(df, ["metrics_a"]).collect()
     assert [r.metrics_a for r in filled] == [1.5, 7.0, 0.0, 0.0]
     assert [r.metrics_b for r in filled] == [0, 3, 0, 4]
