@@ -64,8 +64,10 @@ def shared_dir(spark: SparkSession) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialised to the shared folder with its lineage cut.
 
-    Used before a job writes a table it also reads, and before counting a
-    frame that is then written, so the two never see different data.
+    Everything computed from the result sees the same rows, even where
+    recomputing ``df`` could differ: a table the job then overwrites, a
+    count followed by a write, or a range partitioning whose sampled
+    boundaries depend on the order shuffled rows arrive in.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
