@@ -141,6 +141,36 @@ def test_gradient_matches_finite_differences():
         assert abs(num - g[j]) < 1e-5
 
 
+def test_holdout_metrics_match_a_closed_form_fit(spark, root):
+    """Holdout metrics take any fitted model: with least squares fitted in
+    numpy on the training rows, Spark's figures equal numpy's exactly."""
+    samples = models.usable_samples(models.holdout_split(
+        models.usable_samples(table_scan(spark, root, "regression_samples"), targets=())))
+    pdf = samples.select("sample_id", "holdout", *models.FEATURES, *models.TARGETS).toPandas()
+    n = len(pdf)
+    assert pdf["holdout"].sum() == int(np.floor(n * 0.2))
+    train, test = pdf[~pdf["holdout"]], pdf[pdf["holdout"]]
+
+    def design(frame):
+        return np.column_stack([np.ones(len(frame)), frame[list(models.FEATURES)].to_numpy(float)])
+
+    coef, *_ = np.linalg.lstsq(design(train), train[list(models.TARGETS)].to_numpy(float), rcond=None)
+    preds = []
+    for j, t in enumerate(models.TARGETS):
+        e = F.lit(float(coef[0, j]))
+        for i, f in enumerate(models.FEATURES):
+            e = e + F.col(f) * F.lit(float(coef[i + 1, j]))
+        preds.append(e.alias(f"{t}_pred"))
+    got = {r.target: r for r in models.holdout_metrics(samples.select("*", *preds)).collect()}
+    fitted = design(test) @ coef
+    for j, t in enumerate(models.TARGETS):
+        y = test[t].to_numpy(float)
+        mse = float(np.mean((fitted[:, j] - y) ** 2))
+        assert (got[t].n_train, got[t].n_test) == (len(train), len(test))
+        assert abs(got[t].mse - mse) <= 1e-9 * max(1.0, mse)
+        assert abs(got[t].r2 - (1 - mse / float(np.var(y)))) <= 1e-9
+
+
 def test_holdout_r2_floor(spark, root):
     samples = models.usable_samples(models.holdout_split(
         models.usable_samples(table_scan(spark, root, "regression_samples"), targets=())))
