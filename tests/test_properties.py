@@ -264,3 +264,15 @@ def test_row_model_scoring_equals_literal_scoring(spark):
     a = by_row.orderBy(*key).collect()
     b = literal.orderBy(*key).collect()
     assert len(a) == 50 and [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_contiguous_folds_brute_force(spark):
+    rng = random.Random(21)
+    ids = rng.sample(range(10 ** 9), 1003) + [10 ** 15]
+    df = spark.createDataFrame([(i,) for i in ids], "sample_id long")
+    got = {r.sample_id: r.fold for r in models.contiguous_folds(df, k=10).collect()}
+    ordered = sorted(ids)
+    n = len(ordered)
+    assert got == {sid: (pos * 10) // n for pos, sid in enumerate(ordered)}
+    sizes = [list(got.values()).count(f) for f in range(10)]
+    assert max(sizes) - min(sizes) <= 1
