@@ -276,3 +276,22 @@ def test_contiguous_folds_brute_force(spark):
     assert got == {sid: (pos * 10) // n for pos, sid in enumerate(ordered)}
     sizes = [list(got.values()).count(f) for f in range(10)]
     assert max(sizes) - min(sizes) <= 1
+
+
+def test_mapping_extension_is_dense_one_to_one_and_keeps_old_numbers(spark):
+    # Made-up map: numbered names, one name without digits (ignored).
+    mapping = spark.createDataFrame(
+        [("11", "campaign_name_3", "c_id_3"), ("12", "campaign_name_7", "c_id_7"), ("13", "legacy", "c_id_x")],
+        "campaign_id string, campaign_name string, new_campaign_id string")
+    new_ids = spark.createDataFrame([(40,), (5,), (900,)], "campaign_id long")
+    ext = {r.campaign_id: (r.campaign_name, r.new_campaign_id)
+           for r in masking.extend_campaign_mapping(new_ids, mapping).collect()}
+    assert ext == {"5": ("campaign_name_8", "c_id_8"), "40": ("campaign_name_9", "c_id_9"),
+                   "900": ("campaign_name_10", "c_id_10")}
+    grown = mapping.unionByName(spark.createDataFrame(
+        [(k, *v) for k, v in ext.items()], "campaign_id string, campaign_name string, new_campaign_id string"))
+    more = masking.extend_campaign_mapping(spark.createDataFrame([(1,)], "campaign_id long"), grown).collect()
+    assert [(r.campaign_id, r.campaign_name) for r in more] == [("1", "campaign_name_11")]
+    empty = spark.createDataFrame([], "campaign_id string, campaign_name string, new_campaign_id string")
+    first = masking.extend_campaign_mapping(new_ids, empty).collect()
+    assert sorted(r.new_campaign_id for r in first) == ["c_id_2", "c_id_3", "c_id_4"]
