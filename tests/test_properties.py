@@ -210,6 +210,25 @@ def test_channel_load_rerun_adds_nothing(spark, small_root):
     assert set(again.values()) == {0}
 
 
+def test_table_mark_load_adds_only_later_days_and_rerun_adds_nothing(spark, root):
+    lines = table_scan(spark, root, "report_lines")
+    landed = sorted(r.landed_at for r in lines.select("landed_at").distinct().collect())
+    cutoff = landed[len(landed) // 2]
+    target = os.path.join(tempfile.mkdtemp(prefix="adloom-reports-"), "tables")
+    report_ingest.load_new_channel_days(lines.where(F.col("landed_at") < cutoff), target)
+    before = {r.report_type: r.m for r in report_ingest.read_report_tables(spark, target)
+              .groupBy("report_type").agg(F.max("date").alias("m")).collect()}
+    first = {r.report_type: r.rows_added for r in report_ingest.load_after_table_mark(lines, target).collect()}
+    stored = report_ingest.read_report_tables(spark, target)
+    for t, mark in before.items():
+        added = stored.where((F.col("report_type") == t) & (F.col("date") > F.lit(mark))).count()
+        assert added == first.get(t, 0)
+    assert sum(first.values()) > 0
+    again = {r.report_type: r.rows_added for r in report_ingest.load_after_table_mark(lines, target).collect()}
+    assert set(again.values()) <= {0}
+    assert all(first.get(t, 0) == 0 for t in first if t not in before)
+
+
 def test_masked_refresh_rerun_adds_nothing(spark, small_root):
     stats = table_scan(spark, small_root, "ad_stats")
     base = tempfile.mkdtemp(prefix="adloom-mask-")
