@@ -3,9 +3,10 @@
 Input rows are ``(file_name, landed_at, line_no, line)``; line 1 is the
 header and an empty file is one row with ``line_no`` 0 and a NULL line.
 Parsing is one plan for every report type: each data line is joined to its
-file's header (one row per file, so the small side is broadcast at runtime
-instead of shuffling the lines), split on commas, and checked field by field
-against the header with array expressions. Columns are recognised by name,
+file's header key (a narrow table of one row per file, which adaptive
+execution broadcasts while it is small) and through it to the facts of its
+header text (one row per distinct header), split on commas, and checked
+field by field against the header with array expressions. Columns are recognised by name,
 so a new report type needs no new code path.
 """
 
@@ -156,23 +157,31 @@ def field(name: str) -> Column:
 
 
 def header_info(lines: DataFrame) -> DataFrame:
-    """Per file (one row each, so it is the broadcast side of the parse):
-    the header, its trimmed fields and field count, which fields are
-    measures, and the position of every declared column (0 if absent).
+    """Per distinct header text, keyed by ``_hkey`` (its md5): the header,
+    its trimmed fields and field count, which fields are measures, and the
+    position of every declared column (0 if absent).
 
-    Computing these once per file keeps the per-line work to splitting the
-    line and checking number syntax.
+    Computing these once per header text keeps the per-line work to
+    splitting the line and checking number syntax; report types share a
+    handful of header texts, so this table stays small.
     """
     hf = F.transform(split_fields("header"), lambda h: F.trim(h))
-    info = file_headers(lines).withColumn("header_fields", hf)
+    info = file_headers(lines).select("header").distinct() \
+        .select(F.md5("header").alias("_hkey"), "header").withColumn("header_fields", hf)
     return info.select(
-        "file_name", "header", "header_fields",
+        "_hkey", "header", "header_fields",
         F.size("header_fields").alias("header_size"),
         F.transform("header_fields", lambda h: h.rlike(DOUBLE_MEASURE) | h.rlike(COUNT_MEASURE))
         .alias("measure_mask"),
         *[F.array_position("header_fields", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in wide_columns()])
 
 
+def file_header_keys(lines: DataFrame) -> DataFrame:
+    """Per file with a line 1: its name and the md5 key of its header, the
+    narrow table that each data line is joined to."""
+    return file_headers(lines).select("file_name", F.md5("header").alias("_hkey"))
+
+
 def positioned_field(name: str) -> Column:
     """Value of declared column ``name`` in a line parsed by ``parse_lines``."""
     return F.get(F.col("fields"), F.col(f"_pos_{name}") - 1)
@@ -194,7 +203,9 @@ def parse_lines(lines: DataFrame, report_types: Sequence[str] | None = None,
     elif typed_only:
         typed = typed.where(F.col("report_type").isNotNull())
     data = typed.where((F.col("line_no") > 1) & F.col("line").isNotNull())
-    parsed = data.join(header_info(lines), "file_name", "left").withColumn("fields", split_fields("line"))
+    parsed = data.join(file_header_keys(lines), "file_name", "left") \
+        .join(header_info(lines), "_hkey", "left").drop("_hkey") \
+        .withColumn("fields", split_fields("line"))
     count_ok = F.size("fields") == F.col("header_size")
     measures_ok = F.forall(F.zip_with("measure_mask", "fields", lambda m, v: F.struct(m.alias("m"), v.alias("v"))),
                            lambda p: ~p["m"] | F.coalesce(p["v"].rlike(NUMBER), F.lit(False)))
