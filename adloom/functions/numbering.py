@@ -59,8 +59,11 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     Two stages: first the top ``k`` within (group, salt) slices, where the
     salt hashes ``salt_cols``, then the top ``k`` of the at most
     ``k * salt_buckets`` survivors per group. A group holding a third of all
-    rows is thus split over ``salt_buckets`` tasks. ``order_cols`` must give
-    a total order (end with a unique key) for the result to be exact.
+    rows is thus split over ``salt_buckets`` tasks. Spark also plans each
+    ``row_number() <= k`` filter with a partial window group limit before the
+    exchange, so every map task sends at most ``k`` rows per slice: the hot
+    group is cut down before it is shuffled. ``order_cols`` must give a
+    total order (end with a unique key) for the result to be exact.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
     w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
