@@ -31,14 +31,17 @@ def total_video_duration(videos: DataFrame, keys=("channel_id",)) -> DataFrame:
     return g.select(*keys, "video_count", "total_seconds", seconds_to_hms("total_seconds").alias("hms"))
 
 
-def first_comments(payloads: DataFrame, limit: int = 100) -> DataFrame:
+def first_comments(payloads: DataFrame, limit: int = 100, only: DataFrame | None = None) -> DataFrame:
     """Per video: its first ``limit`` top-level comments in payload order
     (fetch time, payload id, item position) and the count before the limit.
 
     A video with very many comments is handled by a salted two-stage top-k,
-    so its comments are never sorted in one task.
+    so its comments are never sorted in one task. ``only`` (a frame with
+    ``video_id``) restricts the work to those videos' comments up front.
     """
     items = pl.comment_items(payloads)
+    if only is not None:
+        items = items.join(only.select("video_id").distinct(), "video_id", "left_semi")
     counts = items.groupBy("video_id").agg(F.count(F.lit(1)).alias("comment_count"))
     order = ["fetched_at", "payload_id", "pos"]
     top = top_k_per_group(items, ["video_id"], order, limit, ["payload_id", "pos"])
@@ -61,7 +64,7 @@ def channel_video_digest(videos: DataFrame, payloads: DataFrame, as_of=DEFAULT_A
     """Each channel's videos published since ``as_of - days`` with title,
     description, hashtags and first comments."""
     recent = videos.where(F.col("published_at") >= timestamp_days_before(as_of, days))
-    c = first_comments(payloads, limit).select("video_id", "comments")
+    c = first_comments(payloads, limit, only=recent).select("video_id", "comments")
     return recent.join(c, "video_id", "left").select(
         "channel_id", "video_id", "title", "description",
         extract_hashtags("description").alias("hashtags"),
@@ -82,7 +85,7 @@ def video_search_digest(videos: DataFrame, payloads: DataFrame, keyword: str = "
                                          + keyword_count("description", keyword)).cast("long")) \
         .where(F.col("score") > 0)
     top = top_k_per_group(scored, ["channel_id"], [F.desc("score"), "video_id"], k, ["video_id"])
-    c = first_comments(payloads, comment_limit).select("video_id", "comments")
+    c = first_comments(payloads, comment_limit, only=top).select("video_id", "comments")
     return top.join(c, "video_id", "left").select(
         "channel_id", "video_id", "score", "title", extract_hashtags("description").alias("hashtags"),
         F.coalesce("comments", F.array().cast("array<string>")).alias("comments"))
