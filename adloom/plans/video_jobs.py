@@ -175,7 +175,8 @@ def video_dimension_build(spark: SparkSession, root: str) -> DataFrame:
     below the shared folder; creating it where it exists fails.
     """
     active = rf.recently_active_videos(table_scan(spark, root, "report_lines"))
-    dim = vd.video_dimension(active, pl.flatten_video_payloads(_payloads(spark, root), keep_published_text=True))
+    dim = vd.video_dimension(active, pl.flatten_video_payloads(_payloads(spark, root), keep_published_text=True,
+                                                               only=active))
     path = scratch_path(spark, "video_dimension")
     table_create(dim, path, vd.VIDEO_DIMENSION_SCHEMA)
     return spark.read.schema(vd.VIDEO_DIMENSION_SCHEMA).parquet(path)

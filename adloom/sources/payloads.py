@@ -68,10 +68,15 @@ def video_items(payloads: DataFrame) -> DataFrame:
         F.col("it.contentDetails.duration").alias("duration"))
 
 
-def flatten_video_payloads(payloads: DataFrame, keep_published_text: bool = False) -> DataFrame:
+def flatten_video_payloads(payloads: DataFrame, keep_published_text: bool = False,
+                           only: DataFrame | None = None) -> DataFrame:
     """One row per distinct video: id, channel, title, description (as
-    given, multi-line kept), publish time (UTC timestamp) and ISO duration."""
+    given, multi-line kept), publish time (UTC timestamp) and ISO duration.
+    ``only`` (a frame with ``video_id``) restricts the work to those videos
+    before the latest copy of each is chosen."""
     items = video_items(payloads)
+    if only is not None:
+        items = items.join(only.select("video_id").distinct(), "video_id", "left_semi")
     cols = ["channel_id", "title", "description", "published_text", "duration"]
     latest = latest_copy(items, "video_id", cols)
     out = latest.select("video_id", "channel_id", "title", "description",
