@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import compact_date
+from adloom.session import checkpointed
 
 # The report catalogue: type id and the file-name prefix that selects it.
 CATALOGUE = [
@@ -156,18 +157,29 @@ def field(name: str) -> Column:
     return F.get(F.col("fields"), (pos - 1).cast("int"))
 
 
-def header_info(lines: DataFrame) -> DataFrame:
-    """Per distinct header text, keyed by ``_hkey`` (its md5): the header,
-    its trimmed fields and field count, which fields are measures, and the
-    position of every declared column (0 if absent).
+def file_header_rows(lines: DataFrame) -> DataFrame:
+    """Per file with a line 1: ``file_name``, ``header`` and ``_hkey`` (the
+    md5 of the header text), materialised once.
+
+    Both the per-file key table and the per-header facts come from this one
+    small copy (one row per file), so the landed lines are read once for
+    headers; without it each of the two would scan all lines again.
+    """
+    return checkpointed(file_headers(lines).select("file_name", "header", F.md5("header").alias("_hkey")))
+
+
+def header_info(header_rows: DataFrame) -> DataFrame:
+    """Per distinct header text of ``header_rows`` (``file_header_rows``),
+    keyed by ``_hkey``: the header, its trimmed fields and field count,
+    which fields are measures, and the position of every declared column
+    (0 if absent).
 
     Computing these once per header text keeps the per-line work to
     splitting the line and checking number syntax; report types share a
     handful of header texts, so this table stays small.
     """
     hf = F.transform(split_fields("header"), lambda h: F.trim(h))
-    info = file_headers(lines).select("header").distinct() \
-        .select(F.md5("header").alias("_hkey"), "header").withColumn("header_fields", hf)
+    info = header_rows.select("_hkey", "header").distinct().withColumn("header_fields", hf)
     return info.select(
         "_hkey", "header", "header_fields",
         F.size("header_fields").alias("header_size"),
@@ -176,12 +188,6 @@ def header_info(lines: DataFrame) -> DataFrame:
         *[F.array_position("header_fields", F.lit(c)).cast("int").alias(f"_pos_{c}") for c in wide_columns()])
 
 
-def file_header_keys(lines: DataFrame) -> DataFrame:
-    """Per file with a line 1: its name and the md5 key of its header, the
-    narrow table that each data line is joined to."""
-    return file_headers(lines).select("file_name", F.md5("header").alias("_hkey"))
-
-
 def positioned_field(name: str) -> Column:
     """Value of declared column ``name`` in a line parsed by ``parse_lines``."""
     return F.get(F.col("fields"), F.col(f"_pos_{name}") - 1)
@@ -203,8 +209,9 @@ def parse_lines(lines: DataFrame, report_types: Sequence[str] | None = None,
     elif typed_only:
         typed = typed.where(F.col("report_type").isNotNull())
     data = typed.where((F.col("line_no") > 1) & F.col("line").isNotNull())
-    parsed = data.join(file_header_keys(lines), "file_name", "left") \
-        .join(header_info(lines), "_hkey", "left").drop("_hkey") \
+    header_rows = file_header_rows(lines)
+    parsed = data.join(header_rows.select("file_name", "_hkey"), "file_name", "left") \
+        .join(header_info(header_rows), "_hkey", "left").drop("_hkey") \
         .withColumn("fields", split_fields("line"))
     count_ok = F.size("fields") == F.col("header_size")
     measures_ok = F.forall(F.zip_with("measure_mask", "fields", lambda m, v: F.struct(m.alias("m"), v.alias("v"))),
