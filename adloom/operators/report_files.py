@@ -45,7 +45,7 @@ def tag_files_by_channel(lines: DataFrame) -> DataFrame:
     """Per file whose header has a ``channel_id`` field: the channel of the
     first later line that differs from the header and has its field count,
     and the derived ``<stem>_<channel>.csv`` name. Files are not renamed."""
-    headers = rp.file_headers(lines) \
+    headers = rp.file_header_rows(lines).select("file_name", "header") \
         .withColumn("header_fields", F.transform(rp.split_fields("header"), lambda h: F.trim(h))) \
         .where(F.array_contains("header_fields", "channel_id"))
     data = lines.where((F.col("line_no") > 1) & F.col("line").isNotNull()).join(headers, "file_name") \
