@@ -12,10 +12,10 @@ of all rows is combined in every task rather than in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adloom.functions.dates import as_date
+from adloom.functions.dates import as_date, week_number
 from adloom.operators.marks import latest_delivery
 from adloom.sources import reports as rp
 
@@ -55,6 +55,29 @@ def channel_daily_activity(lines: DataFrame, start=None, end=None) -> DataFrame:
         F.countDistinct("video_id").alias("videos"))
 
 
+def channel_subscriber_trend(lines: DataFrame, start=None, end=None) -> DataFrame:
+    """Per channel and Sunday-start week (``<year>-<week>``): subscribers
+    gained and lost, the net change, views, the channel's previous active
+    week and the change in net subscribers since it (NULL for the first).
+
+    Daily rows are reduced map-side to one row per (channel, week); the
+    ``lag`` window then runs per channel over those weekly rows only.
+    """
+    rows = _in_range(delivered_rows(lines, rp.USER_ACTIVITY), start, end)
+    weekly = rows.groupBy("channel_id", F.year("date").alias("year"), week_number("date").alias("week")).agg(
+        F.sum("subscribers_gained").alias("subscribers_gained"),
+        F.sum("subscribers_lost").alias("subscribers_lost"),
+        F.sum("views").alias("views"))
+    weekly = weekly.withColumn("net_subscribers", F.col("subscribers_gained") - F.col("subscribers_lost")) \
+        .withColumn("week_year", F.concat_ws("-", F.col("year").cast("string"), F.col("week").cast("string")))
+    order = Window.partitionBy("channel_id").orderBy("year", "week")
+    return weekly.select(
+        "channel_id", "week_year", "subscribers_gained", "subscribers_lost", "net_subscribers", "views",
+        F.lag("week_year").over(order).alias("previous_week_year"),
+        (F.col("net_subscribers") - F.lag("net_subscribers").over(order)).alias("net_change"),
+        "year", "week").orderBy("channel_id", "year", "week").drop("year", "week")
+
+
 def channel_breakdown(rows: DataFrame, dimension: str, measures: list[str], share_of: str,
                       share_name: str) -> DataFrame:
     """Per channel and value of ``dimension``: the sums of ``measures`` and

@@ -398,3 +398,25 @@ def sharing_service_shares(spark: SparkSession, root: str) -> DataFrame:
 
 SHARING_SERVICE_SHARES_SQL = _breakdown_sql(rp.SHARING_SERVICE, "sharing_service", ["shares"], "shares",
                                             "share_of_shares")
+
+
+def channel_subscriber_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly subscriber change per channel with the change since the
+    channel's previous active week (newest deliveries): which channels are
+    gaining or losing their audience, week by week."""
+    return cr.channel_subscriber_trend(_lines(spark, root))
+
+
+_WEEK_SQL = "CAST(floor((dayofyear(date) + 7 - (dayofweek(date) + 1)) / 7) AS INTEGER)"
+
+CHANNEL_SUBSCRIBER_TREND_SQL = _newest_delivery_sql(rp.USER_ACTIVITY) + """,
+w AS (SELECT channel_id, year(date) AS y, """ + _WEEK_SQL + """ AS wk,
+             SUM(subscribers_gained)::BIGINT AS subscribers_gained, SUM(subscribers_lost)::BIGINT AS subscribers_lost,
+             SUM(views)::BIGINT AS views
+      FROM x GROUP BY 1, 2, 3),
+r AS (SELECT *, y || '-' || wk AS week_year, subscribers_gained - subscribers_lost AS net_subscribers FROM w)
+SELECT channel_id, week_year, subscribers_gained, subscribers_lost, net_subscribers, views,
+       lag(week_year) OVER (PARTITION BY channel_id ORDER BY y, wk) AS previous_week_year,
+       net_subscribers - lag(net_subscribers) OVER (PARTITION BY channel_id ORDER BY y, wk) AS net_change
+FROM r ORDER BY channel_id, y, wk
+"""

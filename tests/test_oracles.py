@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, model_jobs, text_jobs]
 ORDERED = {"seasonal_target_roas", "network_performance", "weekly_conversion_extremes", "budget_vs_spend_daily",
            "budget_vs_spend_monthly", "weekly_keyword_conversions", "weekly_action_conversions",
-           "weekly_roas_trend"}
+           "weekly_roas_trend", "channel_subscriber_trend"}
 
 
 def _cases():
