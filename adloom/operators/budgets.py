@@ -94,3 +94,24 @@ def budget_vs_spend_monthly(stats: DataFrame, budgets: DataFrame, as_of=DEFAULT_
         F.sum("_cost").cast("double").alias("total_monthly_cost"))
     return g.select(month_label("month_start").alias("month"), "month_start",
                     "total_monthly_budget", "total_monthly_cost").orderBy("month_start")
+
+
+def budget_pacing(stats: DataFrame, budgets: DataFrame, as_of=DEFAULT_AS_OF, days: int = 28,
+                  band: tuple[float, float] = (0.8, 1.2)) -> DataFrame:
+    """Per (campaign, budget, day) since ``as_of - days``: spend, the day's
+    budget (counted once, not once per stat row), spend as a share of it and
+    ``pacing``: ``under`` below ``band[0]``, ``over`` above ``band[1]``,
+    ``on`` in between, ``unknown`` without a positive budget.
+
+    The stats are reduced to one row per (campaign, budget key, day) before
+    the join to the budgets, as in the other budget summaries.
+    """
+    j = _joined_day_totals(stats, budgets, as_of, days)
+    g = j.groupBy("campaign_id", "campaign_budget_id", "segments_date").agg(
+        (F.sum("_cost").cast("double") / F.lit(1e6)).alias("spend"),
+        (F.max("campaign_budget_amount_micros").cast("double") / F.lit(1e6)).alias("daily_budget"))
+    share = F.when(F.col("daily_budget") > 0, F.col("spend") / F.col("daily_budget"))
+    low, high = band
+    pacing = F.when(share.isNull(), "unknown").when(share < low, "under").when(share > high, "over").otherwise("on")
+    return g.select("campaign_id", "campaign_budget_id", "segments_date", "spend", "daily_budget",
+                    share.alias("spend_share"), pacing.alias("pacing"))

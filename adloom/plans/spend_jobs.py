@@ -188,3 +188,22 @@ def campaign_budget_utilisation(spark: SparkSession, root: str) -> DataFrame:
 CAMPAIGN_BUDGET_UTILISATION_SQL = """
 SELECT *, total_spend / NULLIF(total_budget, 0) AS utilisation FROM (""" + BUDGET_VS_SPEND_CAMPAIGN_SQL + """)
 """
+
+
+def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
+    """Four weeks of daily spend against each campaign's daily budget, with
+    an under / on / over pacing label (band 0.8 to 1.2 of the budget)."""
+    return budgets.budget_pacing(*_stats_and_budgets(spark, root))
+
+
+BUDGET_PACING_SQL = """
+WITH d AS (
+  SELECT s.campaign_id, s.campaign_budget_id, s.segments_date,
+         SUM(s.metrics_cost_micros)::DOUBLE / 1e6 AS spend,
+         MAX(b.campaign_budget_amount_micros)::DOUBLE / 1e6 AS daily_budget
+""" + _JOIN_SQL.format(start="2025-01-03") + """ GROUP BY 1, 2, 3),
+r AS (SELECT *, CASE WHEN daily_budget > 0 THEN spend / daily_budget END AS spend_share FROM d)
+SELECT *, CASE WHEN spend_share IS NULL THEN 'unknown' WHEN spend_share < 0.8 THEN 'under'
+               WHEN spend_share > 1.2 THEN 'over' ELSE 'on' END AS pacing
+FROM r
+"""

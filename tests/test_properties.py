@@ -314,3 +314,20 @@ def test_mapping_extension_is_dense_one_to_one_and_keeps_old_numbers(spark):
     empty = spark.createDataFrame([], "campaign_id string, campaign_name string, new_campaign_id string")
     first = masking.extend_campaign_mapping(new_ids, empty).collect()
     assert sorted(r.new_campaign_id for r in first) == ["c_id_2", "c_id_3", "c_id_4"]
+
+
+def test_budget_pacing_band_edges(spark):
+    from adloom.operators import budgets as bd
+    d = dt.date(2025, 1, 20)
+    # Made-up stats: campaigns 1-5 on budgets 10-50 (budget 40 has no amount, 50 is zero).
+    stats = spark.createDataFrame(
+        [(1, 10, 7, d, 800_000), (2, 20, 7, d, 1_200_000), (3, 30, 7, d, 500_000), (3, 30, 7, d, 1_000_000),
+         (4, 40, 7, d, 100), (5, 50, 7, d, 100)],
+        "campaign_id long, campaign_budget_id long, customer_id long, segments_date date, metrics_cost_micros long")
+    budgets = spark.createDataFrame(
+        [(b, 7, "DAILY", a) for b, a in [(10, 1_000_000), (20, 1_000_000), (30, 1_000_000), (40, None), (50, 0)]],
+        "campaign_budget_id long, customer_id long, campaign_budget_period string, campaign_budget_amount_micros long")
+    got = {r.campaign_id: (r.spend, r.daily_budget, r.pacing)
+           for r in bd.budget_pacing(stats, budgets, as_of="2025-01-31").collect()}
+    assert got == {1: (0.8, 1.0, "on"), 2: (1.2, 1.0, "on"), 3: (1.5, 1.0, "over"),
+                   4: (0.0001, None, "unknown"), 5: (0.0001, 0.0, "unknown")}
