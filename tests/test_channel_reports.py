@@ -58,3 +58,18 @@ def test_device_share_sums_to_one_per_channel(spark):
                                                         dev("c1", "MOBILE", 20), dev("c2", "TV", 0)])])
     got = {(r.channel_id, r.device_type): (r.views, r.view_share) for r in device_view_share(lines).collect()}
     assert got == {("c1", "MOBILE"): (50, 50 / 60), ("c1", "TV"): (10, 10 / 60), ("c2", "TV"): (0, None)}
+
+
+def test_subscriber_trend_skips_missing_weeks_and_counts_newest_delivery(spark):
+    from adloom.operators.channel_reports import channel_subscriber_trend
+    t1, t2 = dt.datetime(2025, 1, 20, 8), dt.datetime(2025, 1, 21, 8)
+    lines = _lines(spark, [
+        # 2025-01-05 is week 2025-1, 2025-01-20 week 2025-3 (2025-2 has no rows).
+        ("User activity_1.csv", t1, [ACTIVITY_HEADER, _activity("20250105", "c1", "v1", 5, 10, 4),
+                                     _activity("20250120", "c1", "v1", 5, 1, 1)]),
+        # Later delivery of c1's 2025-01-20: replaces that day's rows.
+        ("User activity_2.csv", t2, [ACTIVITY_HEADER, _activity("20250120", "c1", "v2", 9, 7, 2)]),
+    ])
+    got = [tuple(r) for r in channel_subscriber_trend(lines).collect()]
+    assert got == [("c1", "2025-1", 10, 4, 6, 5, None, None),
+                   ("c1", "2025-3", 7, 2, 5, 9, "2025-1", -1)]
