@@ -44,3 +44,22 @@ def test_no_python_in_plan(spark, root, job):
     plan = plan_text(job(spark, root))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def _report_line_scans(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if "FileScan parquet" in line and "report_lines" in line)
+
+
+def test_report_parse_scans_lines_once_in_the_query(spark, root):
+    """Header rows come from a small checkpointed table, so the parse reads
+    the landed lines once more in the query itself, not once per header use."""
+    df = report_jobs.report_table_freshness(spark, root)
+    df.collect()
+    assert _report_line_scans(plan_text(df).split("== Initial Plan ==")[0]) == 1
+
+
+def test_no_nested_loop_join_for_one_row_totals(spark, root):
+    for job in (campaign_jobs.budget_reallocation, masking_jobs.campaign_mapping_extension):
+        df = job(spark, root)
+        df.collect()
+        assert "BroadcastNestedLoopJoin" not in plan_text(df)
