@@ -5,9 +5,10 @@ Report days are often delivered more than once. These operators count each
 applies to stored tables), so re-deliveries never double a channel's
 numbers.
 
-Both are plain aggregations: rows are reduced map-side per (channel, day)
-or (channel, device) before any shuffle, so a channel holding a large share
-of all rows is combined in every task rather than in one.
+All are plain aggregations: rows are reduced map-side per (channel, day),
+(channel, week) or (channel, value) before any shuffle, so a channel holding
+a large share of all rows is combined in every task rather than in one; the
+only window (the weekly trend's ``lag``) runs over one row per channel-week.
 """
 
 from __future__ import annotations
