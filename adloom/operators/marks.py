@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 
 def rows_after_channel_mark(incoming: DataFrame, stored: DataFrame, keys: Sequence[str] = ("report_type",),
-                            channel: str = "channel_id", date: str = "date") -> DataFrame:
+                            channel: str = "channel_id", date: str = "date", all_dated: bool = False) -> DataFrame:
     """Incoming rows dated strictly after the latest stored ``date`` of the
     same ``keys`` and ``channel`` (NULL channels match each other). A
     channel with no stored rows keeps all its rows; rows with no date are
@@ -35,9 +35,11 @@ def rows_after_channel_mark(incoming: DataFrame, stored: DataFrame, keys: Sequen
     those rows. The bound is a scalar subquery that reaches the Parquet scan
     as a pushed filter, so a daily load skips the row groups of older
     history. Undated incoming rows need every channel's mark, so their
-    presence (checked with a one-row probe) keeps the whole stored table.
+    presence (checked with a one-row probe) keeps the whole stored table;
+    ``all_dated`` says the caller knows every row has a date, which skips
+    the probe and its pass over ``incoming``.
     """
-    if not incoming.where(F.col(date).isNull()).take(1):
+    if all_dated or not incoming.where(F.col(date).isNull()).take(1):
         stored = stored.where(F.col(date) >= incoming.agg(F.min(date)).scalar())
     marks = stored.groupBy(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col(channel).alias("_m_ch")) \
         .agg(F.max(date).alias("_mark"))

@@ -55,6 +55,10 @@ def test_rows_after_marks_match_brute_force(spark):
         st = spark.createDataFrame(stored, SCHEMA)
         got = sorted((tuple(r) for r in rows_after_channel_mark(inc, st).collect()), key=_key)
         assert got == sorted(_after_channel(incoming, stored), key=_key)
+        dated = [r for r in incoming if r[2] is not None]
+        inc_dated = spark.createDataFrame(dated, SCHEMA)
+        got = sorted((tuple(r) for r in rows_after_channel_mark(inc_dated, st, all_dated=True).collect()), key=_key)
+        assert got == sorted(_after_channel(dated, stored), key=_key)
         got = sorted((tuple(r) for r in rows_after_table_mark(inc, st).collect()), key=_key)
         assert got == sorted(_after_table(incoming, stored), key=_key)
 
