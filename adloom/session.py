@@ -98,3 +98,24 @@ def ship_with_tasks(module_name: str) -> None:
     module = sys.modules[module_name]
     if module_name not in cloudpickle.list_registry_pickle_by_value():
         cloudpickle.register_pickle_by_value(module)
+
+
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of all executors.
+
+    Once per application the package's modules are zipped and handed to
+    Spark, which gives every executor a copy. Functions are then sent by
+    reference, so what a module caches lasts from task to task.
+    """
+    import shutil
+    sc = spark.sparkContext
+    if sc.applicationId in _sent_to:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package):  # else this copy is itself a sent one
+        target = os.path.join(tempfile.mkdtemp(prefix="adloom-package-"), "adloom")
+        sc.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+    _sent_to.add(sc.applicationId)
