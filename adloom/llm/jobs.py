@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm import (
-    compression_rules, language_codes, packing, permuted_shards, positional_index, quality_gam, token_files,
+    compression_rules, language_codes, near_copies, packing, permuted_shards, personal_data,
+    positional_index, quality_gam, token_files,
 )
 from adloom.sources.tables import table_scan
 
@@ -29,6 +30,12 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses, card and phone numbers in every document."""
+    docs = table_scan(spark, folder, "documents")
+    return personal_data.personal_spans(docs, personal_data.train(docs))
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a reproducible shuffle over 16 shards."""
     return permuted_shards.shard_places(table_scan(spark, folder, "documents"))
@@ -52,6 +59,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of near copies of every document, by five-word shingles."""
+    return near_copies.near_copy_groups(table_scan(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labelled ones."""
     docs, labels = table_scan(spark, folder, "documents"), table_scan(spark, folder, "labels")
