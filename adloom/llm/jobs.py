@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adloom.llm import (
     compression_rules, language_codes, near_copies, packing, permuted_shards, personal_data,
-    positional_index, quality_gam, token_files,
+    positional_index, quality_gam, repeated_passages, token_files,
 )
 from adloom.sources.tables import table_scan
 
@@ -64,6 +64,11 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copy_groups(table_scan(spark, folder, "documents"))
 
 
+def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    return repeated_passages.removal_digests(table_scan(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from four fifths of the labelled ones."""
     docs, labels = table_scan(spark, folder, "documents"), table_scan(spark, folder, "labels")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.llm import textblocks as tb
+from adloom.llm.bit_table import bit_table, may_hold
 from adloom.llm.components import connected_groups
 from adloom.session import scratch_path
 
@@ -27,8 +28,6 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 TREES, FULL_DEPTH, RECALL = 20, 12, 0.9999
 #: Texts of one side of a block of comparisons.
 BLOCK_TEXTS = 1000
-#: Size of the table of flags by which texts without a partner are passed over.
-FILTER_BITS = 27
 
 SIGNED_SCHEMA = "doc_id long, text_key long, trees array<long>"
 
@@ -95,28 +94,16 @@ def candidate_groups(texts: DataFrame) -> DataFrame:
         found.select("root").distinct().selectExpr("root text_key", "root group"))
 
 
-def _flags(keys: DataFrame) -> np.ndarray:
-    """A bit table of fixed size with the places of all keys set."""
-    place = F.pmod(F.col("text_key"), F.lit(1 << FILTER_BITS)) + 1
-    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    parts = keys.select(F.bitmap_bucket_number(place).alias("b"), F.bitmap_bit_position(place).alias("p")) \
-        .groupBy("b").agg(F.bitmap_construct_agg("p").alias("bits"))
-    for row in parts.toLocalIterator():
-        out[(row.b - 1) * 4096: row.b * 4096] = np.frombuffer(bytes(row.bits), np.uint8)
-    return out
-
-
 def _shingle_sets(docs: DataFrame, keys: DataFrame, shingle_words: int) -> DataFrame:
     """Sorted distinct shingles of the texts among ``keys`` (and of a few others, which a join drops)."""
-    sent = docs.sparkSession.sparkContext.broadcast(_flags(keys))
+    sent = docs.sparkSession.sparkContext.broadcast(bit_table(keys, F.col("text_key")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for block in tb.text_blocks(batch.column(1)):
                 present, key, first, grams = _shingles(block, shingle_words)
-                place = (key.view(np.int64) % (1 << FILTER_BITS)).astype(np.int64)
-                wanted = np.flatnonzero(sent.value[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                wanted = np.flatnonzero(may_hold(sent.value, key))
                 ends, rows = np.append(first[1:], len(grams)), {}
                 for i in wanted.tolist():
                     if int(key[i]) not in seen:
