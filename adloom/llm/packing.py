@@ -36,8 +36,8 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         encoder, end = tokenizer(tokenizer_path), END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode([text.as_py()])[0] + end
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids = found + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at: at + 4 * capacity]
                     for name, value in zip(rows, (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))):

@@ -136,8 +136,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
                 sink = fs.open_output_stream(f"{inner}/{stem}.docs.arrow")
                 listing = pa.ipc.new_file(sink, DOCS_SCHEMA)
             sizes = np.zeros(batch.num_rows, np.int64)
-            for i, text in enumerate(batch.column(1)):
-                ids = np.concatenate([np.frombuffer(encoder.encode([text.as_py()])[0], "<u4"), end])
+            for i, found in enumerate(encoder.encode_column(batch.column(1))):
+                ids = np.concatenate([np.frombuffer(found, "<u4"), end])
                 writer.add(ids)
                 sizes[i] = len(ids)
             starts = start + np.cumsum(sizes) - sizes

@@ -9,6 +9,7 @@ encoding running text and gives the same ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 #: Pieces remembered by one worker; when full, the memory starts anew.
 CACHED_PIECES = 1_000_000
@@ -66,6 +67,17 @@ class CachedTokenizer:
             self._encode_new(list(new))
         return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
 
+    def encode_column(self, texts) -> Iterator[bytes]:
+        """The ids of each text of an Arrow column, about a megabyte of text at a time."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text.as_py())
+            size += len(group[-1] or "")
+            if size > 1 << 20:
+                yield from self.encode(group)
+                group, size = [], 0
+        yield from self.encode(group)
+
 
 _loaded: dict[str, CachedTokenizer] = {}
 
