@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.llm import textblocks as tb
@@ -67,10 +67,11 @@ def _phrases(block: tb.Block, length: int) -> tuple[np.ndarray, ...]:
             tb.span_hashes(sums, start, start + count - 1 + length))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, *columns: Column) -> DataFrame:
     """The texts with a key of each; equal texts need no telling apart here."""
     send_package(docs.sparkSession)
-    return docs.select(F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    return docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"), *columns)
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[tb.Block, np.ndarray]]:
@@ -178,9 +179,23 @@ def removed_bytes(size: int, starts: list[dict] | None, length: int) -> np.ndarr
     return tb.covered(runs[:, 0], runs[:, 1] + length - 1, size)
 
 
-def _with_starts(docs: DataFrame, columns: list, length: int) -> DataFrame:
-    keyed = docs.select(F.xxhash64(F.col("text").cast("string")).alias("text_key"), *columns)
-    return keyed.join(repeated_starts(docs, length), "text_key", "left").drop("text_key")
+def _with_starts(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``text`` and the starts found in it; only texts that may have some are shuffled."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "starts")
+    repeated_starts(docs, length).write.parquet(path)
+    found = spark.read.schema(SPANS_SCHEMA).parquet(path)
+    sent = spark.sparkContext.broadcast(bit_table(found, F.col("text_key")))
+    rows = _keyed(docs, F.col("doc_id").cast("long").alias("doc_id"))
+
+    def listed(expected: bool):
+        def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(sent.value, batch.column(0).to_numpy()) == expected))
+        return rows.mapInArrow(only, rows.schema)
+
+    untouched = listed(False).selectExpr("doc_id", "text", "cast(null as array<struct<start: int, places: int>>) starts")
+    return listed(True).join(found, "text_key", "left").select("doc_id", "text", "starts").unionByName(untouched)
 
 
 def removal_digests(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -205,8 +220,7 @@ def removal_digests(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
                     [batch.column(0), *map(pa.array, zip(*rows))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
-    return _with_starts(docs, columns, length).mapInArrow(
+    return _with_starts(docs, length).mapInArrow(
         digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -221,5 +235,4 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> D
                 left.append(None if text is None else kept.decode(errors="ignore"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.string())], names=["doc_id", "text"])
 
-    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
-    return _with_starts(docs, columns, length).mapInArrow(cut, "doc_id long, text string")
+    return _with_starts(docs, length).mapInArrow(cut, "doc_id long, text string")
