@@ -1,7 +1,7 @@
 """Words, lines and rolling hashes of many texts at once.
 
 A column of texts reaches a task as one Arrow buffer of UTF-8 bytes. The
-functions here work on that buffer with numpy, a few megabytes at a time, so
+functions here work on that buffer with numpy, half a megabyte at a time, so
 no Python object is made per word. Every function takes whole texts; a text
 longer than a block is a block of its own.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from adloom.session import send_package
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 

@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterator
 
 #: Pieces remembered by one worker; when full, the memory starts anew.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 #: Pieces encoded in one call.
 PIECES_PER_CALL = 50
 
