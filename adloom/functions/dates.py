@@ -77,7 +77,7 @@ def months_before(as_of, months: int) -> Column:
 def timestamp_days_before(as_of, days: int) -> Column:
     """Midnight UTC of ``as_of - days`` as a timestamp literal."""
     d = as_date(as_of) - dt.timedelta(days=days)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp")
+    return F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def trailing_window(df, col: str, as_of, n: int, unit: str = "days",

@@ -34,11 +34,8 @@ def micros_to_units(c, places: int | None = None) -> Column:
 
 
 def round_half_away(c, places: int = 0) -> Column:
-    """Round half away from zero on the double value itself.
+    """Round half away from zero as the number is written: 0.145 gives 0.15.
 
-    Written as explicit arithmetic so that the same expression evaluated by
-    any IEEE engine gives the same digits.
+    Scaling the double first would turn 0.145 into 14.499... and round down.
     """
-    x = _col(c).cast("double")
-    scale = F.lit(float(10 ** places))
-    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+    return F.round(_col(c).cast("double"), places)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adloom.operators import masking
 from adloom.sources.tables import table_scan
 
-NEW_ROWS_CUTOFF = dt.datetime(2025, 1, 20)
+NEW_ROWS_CUTOFF = dt.datetime(2025, 1, 20, tzinfo=dt.timezone.utc)
 NEW_ROWS_OUTPUT = [
     "customer_id", "campaign_id", "ad_group_ad_ad_id", "segments_date", "segments_hour", "segments_device",
     "segments_slot", "segments_ad_network_type", "metrics_impressions", "metrics_clicks",

@@ -10,6 +10,7 @@ from adloom.functions import (
     compact_date, contains_any, extract_hashtags, iso_duration_seconds, parse_key_value_lines,
     replace_keywords, round_half_away, safe_ratio, seconds_to_hms, url_page_title, week_label,
 )
+from adloom.functions import dates, numeric
 from adloom.functions.labels import performance_tier
 
 
@@ -131,3 +132,23 @@ def test_offline_summary_reads_the_whole_text():
             "Search ads budget rose and search ads converted.")
     got = OfflineModel().complete(SUMMARY_SYSTEM, text)
     assert got == "Budget moved to search ads. Search ads budget rose and search ads converted."
+
+
+def test_exact_halves_round_away_from_zero(spark):
+    row = spark.range(1).select(
+        numeric.round_half_away(F.lit(100.0) * F.lit(29.0) / F.lit(20000.0), 2).alias("rate"),
+        numeric.micros_to_units(F.lit(1_005_000), 2).alias("units"),
+        numeric.round_half_away(F.lit(-0.145), 2).alias("negative")).first()
+    assert tuple(row) == (0.15, 1.01, -0.15)
+
+
+def test_cut_offs_are_utc_in_any_process_zone(spark, monkeypatch):
+    import time
+    monkeypatch.setenv("TZ", "Asia/Kolkata")
+    time.tzset()
+    try:
+        text = spark.range(1).select(dates.timestamp_days_before("2025-01-31", 1).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert text == "2025-01-30 00:00:00"
