@@ -121,24 +121,32 @@ def template_column(template: str) -> Column:
 def batch_complete(df: DataFrame, system: str | Column, user: str | Column, model: Model,
                    output: str = "completion") -> DataFrame:
     """Append ``output``: the model's completion for each row's system and
-    user message (templates use ``{column}`` placeholders)."""
+    user message (templates use ``{column}`` placeholders).
+
+    Should a call for a batch fail, its rows are asked one by one; a row that
+    fails alone gets NULL, while an empty answer stays an empty text.
+    """
     sys_col = system if isinstance(system, Column) else template_column(system)
     user_col = user if isinstance(user, Column) else template_column(user)
     staged = df.withColumn("_system", sys_col).withColumn("_user", user_col)
     names = staged.columns
     schema = StructType([*staged.schema.fields, StructField(output, StringType())])
 
+    def ask(systems: list[str], users: list[str]) -> list[str | None]:
+        try:
+            answers = ["" if a is None else str(a) for a in model(systems, users)]
+            if len(answers) != len(users):
+                raise ValueError("model returned a different number of completions")
+            return answers
+        except Exception:
+            if len(users) == 1:
+                return [None]
+            return [ask([s], [u])[0] for s, u in zip(systems, users)]
+
     def run(batches):
         for pdf in batches:
-            try:
-                answers = model(pdf["_system"].fillna("").tolist(), pdf["_user"].fillna("").tolist())
-                answers = ["" if a is None else str(a) for a in answers]
-                if len(answers) != len(pdf):
-                    raise ValueError("model returned a different number of completions")
-            except Exception:
-                answers = [""] * len(pdf)
             out = pdf[names].copy()
-            out[output] = answers
+            out[output] = ask(pdf["_system"].fillna("").tolist(), pdf["_user"].fillna("").tolist()) if len(pdf) else []
             yield out
 
     return staged.mapInPandas(run, schema).drop("_system", "_user")
@@ -181,20 +189,16 @@ def keyword_substitutes(keywords: DataFrame, column: str, model: Model, batch_si
     return asked.join(pairs, ["bucket", "_key"]).groupBy("old").agg(F.min("new").alias("new"))
 
 
-def apply_substitutes(df: DataFrame, column: str, pairs: DataFrame) -> DataFrame:
-    """Replace whole values of ``column`` by their substitute (values with
-    no pair stay), joining on the distinct old values."""
+def apply_substitutes(df: DataFrame, column: str, pairs: DataFrame, keep_unpaired: bool = True) -> DataFrame:
+    """Replace whole values of ``column`` by their substitute, joining on the
+    distinct old values. Values with no pair stay, or become NULL where
+    ``keep_unpaired`` is false, as a masked copy needs."""
     mapping = pairs.groupBy("old").agg(F.min("new").alias("_new"))
     joined = df.join(mapping, df[column] == mapping["old"], "left")
-    return joined.select(*[F.coalesce(F.col("_new"), df[c]).alias(c) if c == column else df[c]
-                           for c in df.columns])
+    new = F.coalesce(F.col("_new"), df[column]) if keep_unpaired else F.col("_new")
+    return joined.select(*[new.alias(c) if c == column else df[c] for c in df.columns])
 
 
 def apply_replacements(df: DataFrame, column: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Ordered literal replacements of ``column``, computed once per distinct
-    value and joined back (rows times pairs would repeat the work)."""
-    distinct = df.select(F.col(column).alias("_old")).distinct()
-    rewritten = distinct.select("_old", replace_keywords(F.col("_old"), pairs).alias("_new"))
-    joined = df.join(rewritten, df[column].eqNullSafe(rewritten["_old"]), "left")
-    return joined.select(*[F.col("_new").alias(c) if c == column else df[c] for c in df.columns])
-
+    """Ordered literal replacements of ``column``, in one projection."""
+    return df.withColumn(column, replace_keywords(F.col(column), pairs))

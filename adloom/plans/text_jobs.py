@@ -47,12 +47,13 @@ def keyword_substitutes(spark: SparkSession, root: str, model: cp.Model | None =
 
 def keyword_masked_copy(spark: SparkSession, root: str, model: cp.Model | None = None) -> DataFrame:
     """Write a copy of the keyword table (schema cloned from the source) whose
-    keyword texts are replaced by their substitutes; return the copy."""
+    keyword texts are replaced by their substitutes; return the copy. A text
+    without a substitute is NULL there, so no real keyword gets through."""
     source = table_scan(spark, root, "keyword_stats")
     pairs = cp.keyword_substitutes(source, "KeywordText", model or cp.OfflineModel())
     target = scratch_path(spark, "keyword_stats_masked")
     clone_table_schema(spark, table_path(root, "keyword_stats"), target)
-    table_overwrite(cp.apply_substitutes(source, "KeywordText", pairs), target)
+    table_overwrite(cp.apply_substitutes(source, "KeywordText", pairs, keep_unpaired=False), target)
     return spark.read.parquet(target)
 
 
