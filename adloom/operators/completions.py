@@ -3,22 +3,14 @@
 A *model* is any picklable callable ``model(systems, users) -> completions``
 taking two equal-length lists of strings; it runs on the executors inside
 ``mapInPandas``, one call per Arrow batch, so a client is created once per
-batch rather than per row. A failed call yields ``''`` for that batch's
-rows instead of failing the job. Prompts are built on the JVM side from the
-row's columns; only the model call runs in Python.
-
-``OfflineModel`` is a small deterministic stand-in used when no hosted model
-is configured: it summarises by extraction, paraphrases by reordering
-clauses, fills report templates from labelled note lines, and proposes
-stable pseudonyms for keywords. It exercises the data flow; it says nothing
-about text quality.
+batch rather than per row. The rows of a failed call are asked one by one,
+and a row that fails alone gets NULL. Prompts are built on the JVM side from
+the row's columns; only the model call runs in Python.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,68 +35,6 @@ REPORT_TEMPLATE = ("Patient summary:\nPresenting complaint:\nHistory:\nMedicatio
                    "Plan:\nFollow-up:")
 
 
-class OfflineModel:
-    """Deterministic local stand-in for a hosted text model."""
-
-    def __call__(self, systems: list[str], users: list[str]) -> list[str]:
-        return [self.complete(s or "", u or "") for s, u in zip(systems, users)]
-
-    def complete(self, system: str, user: str) -> str:
-        low = system.lower()
-        if "template" in low:
-            return self._fill(user)
-        if "substitute" in low:
-            return self._substitutes(user)
-        if "paraphrase" in low:
-            return self._paraphrase(user)
-        return self._summary(user)
-
-    @staticmethod
-    def _summary(text: str) -> str:
-        """Extractive: the two sentences whose words are most frequent in the
-        whole text (mean frequency per word), kept in text order."""
-        sentences = [s.strip() for s in re.split(r"(?<=[.!?])\s+|[\r\n]+", text) if s.strip()]
-        freq = Counter(re.findall(r"\w+", text.lower()))
-
-        def score(sentence: str) -> float:
-            words = re.findall(r"\w+", sentence.lower())
-            return sum(freq[w] for w in words) / len(words) if words else 0.0
-        best = sorted(range(len(sentences)), key=lambda i: (-score(sentences[i]), i))[:2]
-        return " ".join(sentences[i] for i in sorted(best))
-
-    @staticmethod
-    def _paraphrase(text: str) -> str:
-        clauses = [c.strip() for c in re.split(r"[,;]\s*", text) if c.strip()]
-        return "; ".join(reversed(clauses)) if len(clauses) > 1 else text.strip()
-
-    @staticmethod
-    def _fill(user: str) -> str:
-        template, _, note = user.partition("\n\nNote:\n")
-        found = {}
-        for part in re.split(r"[\r\n;]+", note):
-            if ":" in part:
-                key, value = part.split(":", 1)
-                found.setdefault(key.strip().lower(), value.strip())
-        lines = []
-        for heading in template.splitlines():
-            label = heading.rstrip(":").strip()
-            key = label.lower()
-            value = next((v for k, v in found.items() if k in key or key in k), "")
-            lines.append(f"{label}: {value}")
-        return "\n".join(lines)
-
-    @staticmethod
-    def _substitutes(user: str) -> str:
-        out = []
-        for line in user.splitlines():
-            kw = line.strip()
-            if kw.startswith("- "):
-                kw = kw[2:]
-                tag = hashlib.md5(kw.encode("utf-8")).hexdigest()[:6]
-                out.append(f"{kw}: term-{tag}")
-        return "\n".join(out)
-
-
 def template_column(template: str) -> Column:
     """A ``{column}`` template as a Column: literal parts concatenated with
     the named columns (NULL values become empty text)."""

@@ -125,15 +125,6 @@ def test_coerce_numeric_fill_and_cast_by_prefix(spark):
     assert [str(r.segments_date) for r in got] == ["2025-01-02", "None", "None", "2025-02-03"]
 
 
-def test_offline_summary_reads_the_whole_text():
-    from adloom.operators.completions import SUMMARY_SYSTEM, OfflineModel
-    # Made-up text: the sentences about the main topic come last.
-    text = ("It rained on Monday. Lunch was late. Budget moved to search ads. "
-            "Search ads budget rose and search ads converted.")
-    got = OfflineModel().complete(SUMMARY_SYSTEM, text)
-    assert got == "Budget moved to search ads. Search ads budget rose and search ads converted."
-
-
 def test_exact_halves_round_away_from_zero(spark):
     row = spark.range(1).select(
         numeric.round_half_away(F.lit(100.0) * F.lit(29.0) / F.lit(20000.0), 2).alias("rate"),
