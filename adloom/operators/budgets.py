@@ -11,11 +11,11 @@ hot budget key is no longer a skewed join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import month_label, month_start, trailing_window
-from adloom.functions.numeric import round_half_away
+from adloom.functions.numeric import round_half_away, safe_ratio
 
 DEFAULT_AS_OF = "2025-01-31"
 BUDGET_KEYS = ["campaign_budget_id", "customer_id"]
@@ -98,20 +98,33 @@ def budget_vs_spend_monthly(stats: DataFrame, budgets: DataFrame, as_of=DEFAULT_
 
 def budget_pacing(stats: DataFrame, budgets: DataFrame, as_of=DEFAULT_AS_OF, days: int = 28,
                   band: tuple[float, float] = (0.8, 1.2)) -> DataFrame:
-    """Per (campaign, budget, day) since ``as_of - days``: spend, the day's
-    budget (counted once, not once per stat row), spend as a share of it and
+    """Per (campaign, budget, day) since ``as_of - days``: the campaign's
+    spend, the day's budget, what all campaigns of that budget spent
+    together (``budget_spend``), that sum as a share of the budget, and
     ``pacing``: ``under`` below ``band[0]``, ``over`` above ``band[1]``,
     ``on`` in between, ``unknown`` without a positive budget.
 
     The stats are reduced to one row per (campaign, budget key, day) before
-    the join to the budgets, as in the other budget summaries.
+    anything is joined; a budget's campaigns are then added up per day.
     """
     j = _joined_day_totals(stats, budgets, as_of, days)
-    g = j.groupBy("campaign_id", "campaign_budget_id", "segments_date").agg(
-        (F.sum("_cost").cast("double") / F.lit(1e6)).alias("spend"),
-        (F.max("campaign_budget_amount_micros").cast("double") / F.lit(1e6)).alias("daily_budget"))
-    share = F.when(F.col("daily_budget") > 0, F.col("spend") / F.col("daily_budget"))
+    whole = Window.partitionBy(*BUDGET_KEYS, "segments_date")
+    spend, budget = F.col("_cost").cast("double") / F.lit(1e6), F.col("campaign_budget_amount_micros").cast("double") / F.lit(1e6)
+    g = j.select("campaign_id", *BUDGET_KEYS, "segments_date", spend.alias("spend"), budget.alias("daily_budget"),
+                 (F.sum("_cost").over(whole).cast("double") / F.lit(1e6)).alias("budget_spend"))
+    share = F.when(F.col("daily_budget") > 0, F.col("budget_spend") / F.col("daily_budget"))
     low, high = band
     pacing = F.when(share.isNull(), "unknown").when(share < low, "under").when(share > high, "over").otherwise("on")
-    return g.select("campaign_id", "campaign_budget_id", "segments_date", "spend", "daily_budget",
+    return g.select("campaign_id", *BUDGET_KEYS, "segments_date", "spend", "daily_budget", "budget_spend",
                     share.alias("spend_share"), pacing.alias("pacing"))
+
+
+def budget_utilisation(stats: DataFrame, budgets: DataFrame, as_of=DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    """Per campaign since ``as_of - days``: spend, the budget of the days on
+    which it has stats (each day once) and spend as a share of that; NULL
+    without a budget amount."""
+    j = _joined_day_totals(stats, budgets, as_of, days)
+    return j.groupBy("campaign_id").agg(
+        (F.sum("campaign_budget_amount_micros").cast("double") / F.lit(1e6)).alias("total_budget"),
+        (F.sum("_cost").cast("double") / F.lit(1e6)).alias("total_spend")) \
+        .withColumn("utilisation", safe_ratio("total_spend", "total_budget"))

@@ -179,30 +179,36 @@ FROM device_stats WHERE ingest_ts >= TIMESTAMPTZ '2025-01-03 00:00:00+00'
 
 
 def campaign_budget_utilisation(spark: SparkSession, root: str) -> DataFrame:
-    """Four-week spend as a share of the daily budget counted over the same
-    joined rows, per campaign; NULL when the campaign has no budget amount."""
-    totals = budgets.budget_vs_spend_campaign(*_stats_and_budgets(spark, root))
-    return totals.withColumn("utilisation", safe_ratio("total_spend", "total_budget"))
+    """Four-week spend as a share of the daily budget, each day's budget
+    counted once, per campaign; NULL when the campaign has no budget amount."""
+    return budgets.budget_utilisation(*_stats_and_budgets(spark, root))
 
 
+_BUDGET_DAYS_SQL = """
+  SELECT s.campaign_id, s.campaign_budget_id, s.customer_id, s.segments_date,
+         SUM(s.metrics_cost_micros) AS cost, MAX(b.campaign_budget_amount_micros) AS budget
+""" + _JOIN_SQL.format(start="2025-01-03") + """ GROUP BY 1, 2, 3, 4"""
+
 CAMPAIGN_BUDGET_UTILISATION_SQL = """
-SELECT *, total_spend / NULLIF(total_budget, 0) AS utilisation FROM (""" + BUDGET_VS_SPEND_CAMPAIGN_SQL + """)
+SELECT campaign_id, SUM(budget)::DOUBLE / 1e6 AS total_budget, SUM(cost)::DOUBLE / 1e6 AS total_spend,
+       SUM(cost)::DOUBLE / NULLIF(SUM(budget), 0) AS utilisation
+FROM (""" + _BUDGET_DAYS_SQL + """) GROUP BY 1
 """
 
 
 def budget_pacing(spark: SparkSession, root: str) -> DataFrame:
-    """Four weeks of daily spend against each campaign's daily budget, with
-    an under / on / over pacing label (band 0.8 to 1.2 of the budget)."""
+    """Four weeks of daily spend against the daily budgets, with an under /
+    on / over label (band 0.8 to 1.2) for all campaigns of a budget together."""
     return budgets.budget_pacing(*_stats_and_budgets(spark, root))
 
 
 BUDGET_PACING_SQL = """
-WITH d AS (
-  SELECT s.campaign_id, s.campaign_budget_id, s.segments_date,
-         SUM(s.metrics_cost_micros)::DOUBLE / 1e6 AS spend,
-         MAX(b.campaign_budget_amount_micros)::DOUBLE / 1e6 AS daily_budget
-""" + _JOIN_SQL.format(start="2025-01-03") + """ GROUP BY 1, 2, 3),
-r AS (SELECT *, CASE WHEN daily_budget > 0 THEN spend / daily_budget END AS spend_share FROM d)
+WITH d AS (""" + _BUDGET_DAYS_SQL + """),
+t AS (SELECT campaign_budget_id, customer_id, segments_date, SUM(cost) AS whole FROM d GROUP BY 1, 2, 3),
+r AS (SELECT campaign_id, campaign_budget_id, customer_id, segments_date, cost::DOUBLE / 1e6 AS spend,
+             budget::DOUBLE / 1e6 AS daily_budget, whole::DOUBLE / 1e6 AS budget_spend,
+             CASE WHEN budget > 0 THEN whole::DOUBLE / budget END AS spend_share
+      FROM d JOIN t USING (campaign_budget_id, customer_id, segments_date))
 SELECT *, CASE WHEN spend_share IS NULL THEN 'unknown' WHEN spend_share < 0.8 THEN 'under'
                WHEN spend_share > 1.2 THEN 'over' ELSE 'on' END AS pacing
 FROM r
