@@ -1,15 +1,15 @@
 """Two-target regression with a small neural network, validation by holdout
 and by contiguous folds, and arg-max classification of score vectors.
 
-Training is data-parallel. Rows stay in their partitions; each round ships
-the current weights (72 numbers per model) to every partition, runs a fixed
-number of full-batch Adam steps there on the partition's rows, and returns
-the updated weights with the row count; the driver averages them by rows
-(federated averaging, McMahan et al., 2017). A round is one Spark job over
-cached partitions, so the driver holds weights only, never rows. Several
-models (the holdout model and one per fold) train in the same pass, each on
-its own mask of the rows. Prediction is a native Column expression
-(``tanh`` layers), so scoring runs inside whole-stage codegen.
+Training is data-parallel and the same at every size. The network has few
+weights, so each step of the Levenberg-Marquardt method needs only small sums
+over the rows: the loss, its gradient and the approximate Hessian. One Spark
+job computes them in Arrow batches and adds them up; the weights for the next
+step are solved from the sums. How rows are spread over partitions does not
+matter, and no task or process holds more than a batch. Several models (the
+holdout model and one per fold) train in the same jobs, each on its own mask
+of the rows. Prediction is a native Column expression (``tanh`` layers), so
+scoring runs inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -35,27 +35,26 @@ TARGETS = ("v6", "v7")
 
 @dataclass(frozen=True)
 class MlpConfig:
-    """Network shape and training schedule."""
+    """Network shape and training schedule: training ends once ``patience``
+    steps in a row improve the loss by less than the part ``tolerance``."""
     hidden: tuple[int, ...] = (5, 5)
-    learning_rate: float = 0.02
-    max_iterations: int = 10_000
-    local_steps: int = 1000
-    tolerance: float = 1e-3
+    max_iterations: int = 60
+    tolerance: float = 1e-2
+    patience: int = 3
     seed: int | None = 7
-    rows_per_task: int = 200_000
 
 
 # ---------------------------------------------------------------- splits
 
-def holdout_split(df: DataFrame, key: str = "sample_id", seed: int = 42, test: float = 0.2,
+def holdout_split(df: DataFrame, key: str = "sample_id", seed: int = 42, one_in: int = 5,
                   flag: str = "holdout") -> DataFrame:
-    """Flag exactly ``floor(test * n)`` rows as holdout: the first rows in
-    the order of ``md5(seed:key)``, a deterministic function of key and seed.
-    """
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    numbered = with_global_position(df.withColumn("_h", h), ["_h", key], "_pos", total="_n")
-    return (numbered.withColumn(flag, F.col("_pos") < F.floor(F.col("_n") * F.lit(test)))
-            .drop("_h", "_pos", "_n"))
+    """Flag one of every ``one_in`` consecutive integer keys as holdout,
+    chosen by a hash of the seed and the run of keys. The flag is a function
+    of key and seed alone, whatever other rows there are, and the share stays
+    close to ``1 / one_in`` even in a small table."""
+    run = F.floor(F.col(key) / F.lit(one_in))
+    chosen = F.pmod(F.xxhash64(F.lit(seed), run), F.lit(one_in))
+    return df.withColumn(flag, F.pmod(F.col(key), F.lit(one_in)) == chosen)
 
 
 def contiguous_folds(df: DataFrame, key: str = "sample_id", k: int = 10, name: str = "fold") -> DataFrame:
@@ -99,34 +98,57 @@ def _forward(x: np.ndarray, layers):
     return acts
 
 
-def loss_and_gradient(w: np.ndarray, x: np.ndarray, y: np.ndarray, shapes):
-    """Half mean squared error over both outputs and its gradient (backprop)."""
+def step_sums(w: np.ndarray, x: np.ndarray, y: np.ndarray, shapes) -> np.ndarray:
+    """Sums over the rows that a training step needs, as one vector: row
+    count, half the squared error, its gradient and the Gauss-Newton matrix."""
     layers = _unpack(w, shapes)
     acts = _forward(x, layers)
-    n = max(len(x), 1)
-    err = acts[-1] - y
-    loss = 0.5 * float(np.sum(err * err)) / n
-    grads = []
-    delta = err / n
-    for j in range(len(layers) - 1, -1, -1):
-        W, _ = layers[j]
-        grads.append((acts[j].T @ delta, delta.sum(axis=0)))
-        if j:
-            delta = (delta @ W.T) * (1.0 - acts[j] ** 2)
-    grads.reverse()
-    return loss, np.concatenate([np.concatenate([g.ravel(), gb]) for g, gb in grads])
-
-
-def _adam_steps(w: np.ndarray, x: np.ndarray, y: np.ndarray, shapes, steps: int, lr: float) -> np.ndarray:
-    m = np.zeros_like(w)
-    v = np.zeros_like(w)
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    for t in range(1, steps + 1):
-        _, g = loss_and_gradient(w, x, y, shapes)
-        m = b1 * m + (1 - b1) * g
-        v = b2 * v + (1 - b2) * g * g
-        w = w - lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
-    return w
+    error = acts[-1] - y
+    gradient = np.zeros(len(w))
+    matrix = np.zeros((len(w), len(w)))
+    for output in range(y.shape[1]):
+        delta = np.zeros_like(y)
+        delta[:, output] = 1.0
+        parts = []
+        for j in range(len(layers) - 1, -1, -1):
+            parts += [delta, np.einsum("ni,no->nio", acts[j], delta).reshape(len(x), -1)]
+            if j:
+                delta = (delta @ layers[j][0].T) * (1.0 - acts[j] ** 2)
+        jacobian = np.hstack(parts[::-1])
+        gradient += jacobian.T @ error[:, output]
+        matrix += jacobian.T @ jacobian
+    return np.concatenate([[len(x), 0.5 * np.sum(error * error)], gradient, matrix.ravel()])
+
+
+class _Search:
+    """One model's place in the search for the smallest loss."""
+
+    def __init__(self, weights: np.ndarray, config: MlpConfig):
+        self.weights = self.trial = weights
+        self.config = config
+        self.loss, self.damping, self.small_steps = np.inf, 1e-2, 0
+        self.gradient = self.matrix = None
+
+    @property
+    def done(self) -> bool:
+        return self.small_steps >= self.config.patience
+
+    def take(self, sums: np.ndarray) -> None:
+        """Accept or reject the trial by its sums and set the next trial."""
+        k = len(self.weights)
+        loss = sums[1] / sums[0]
+        gain = self.loss - loss
+        if gain > 0:
+            small = gain <= self.config.tolerance * loss
+            self.weights, self.loss = self.trial, loss
+            self.gradient, self.matrix = sums[2:2 + k] / sums[0], sums[2 + k:].reshape(k, k) / sums[0]
+            self.damping = max(self.damping / 5, 1e-9)
+        else:
+            small = self.damping > 1e6
+            self.damping *= 5
+        self.small_steps = self.small_steps + 1 if small else self.small_steps if gain <= 0 else 0
+        ridge = np.diag(self.damping * (np.diag(self.matrix) + 1e-6))
+        self.trial = self.weights - np.linalg.solve(self.matrix + ridge, self.gradient)
 
 
 @dataclass
@@ -221,82 +243,51 @@ def predict_by_row_model(df: DataFrame, params: str, features: Sequence[str] = F
 
 
 def fit_mlp_models(df: DataFrame, masks: dict[str, Column], features: Sequence[str] = FEATURES,
-                   targets: Sequence[str] = TARGETS, config: MlpConfig = MlpConfig(),
-                   partitions_per_model: int | None = None) -> dict[str, MlpModel]:
+                   targets: Sequence[str] = TARGETS, config: MlpConfig = MlpConfig()) -> dict[str, MlpModel]:
     """Fit one network per entry of ``masks`` (a boolean Column choosing its
-    training rows) in shared Spark passes; returns the fitted models.
-
-    Each row is tagged with the models it trains and the tagged rows are
-    hash-partitioned by (model, chunk), so different models train in
-    different tasks at the same time; a model gets one chunk per
-    ``rows_per_task`` input rows. Training stops when a round improves
-    no model's loss by more than ``tolerance`` (relative), or at
-    ``max_iterations`` steps.
-    """
-    features, targets = tuple(features), tuple(targets)
-    names = list(masks)
-    tags = F.filter(F.array(*[F.when(m, F.lit(n)) for n, m in masks.items()]), lambda x: x.isNotNull())
-    if partitions_per_model is None:
-        partitions_per_model = max(1, -(-df.count() // config.rows_per_task))
-    parts = partitions_per_model
-    tagged = df.select(*[F.col(c).cast("double") for c in (*features, *targets)], F.explode(tags).alias("model")) \
-        .withColumn("_chunk", F.pmod(F.xxhash64(*features, *targets), F.lit(parts)))
-    data = tagged.repartition(len(names) * parts, "model", "_chunk").cache()
-    aggs = []
-    for c in (*features, *targets):
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    stats = {}
-    for row in data.groupBy("model").agg(*aggs).collect():
-        def mom(cols, row=row):
-            return ([float(row[f"m_{c}"] or 0.0) for c in cols],
-                    [float(row[f"s_{c}"] or 0.0) or 1.0 for c in cols])
-        stats[row["model"]] = (mom(features), mom(targets))
+    training rows) in shared Spark jobs; returns the fitted models. A model
+    without training rows keeps its initial weights and a NaN loss."""
+    features, targets, names = tuple(features), tuple(targets), list(masks)
+    values = (*features, *targets)
+    data = df.select(*[F.col(c).cast("double") for c in values],
+                     F.array(*[F.coalesce(m, F.lit(False)) for m in masks.values()]).alias("trains")).persist()
+    moments = data.agg(*[F.array(*[F.coalesce(f(F.when(F.col("trains")[i], F.col(c))), F.lit(0.0)) for c in values])
+                         .alias(f"{kind}{i}")
+                         for i in range(len(names)) for kind, f in (("mean", F.avg), ("std", F.stddev_pop))]).first()
+    mean = [np.array(moments[f"mean{i}"]) for i in range(len(names))]
+    std = [np.array([v or 1.0 for v in moments[f"std{i}"]]) for i in range(len(names))]
     shapes = _shapes(len(features), config.hidden, len(targets))
-    rng = np.random.default_rng(config.seed)
-    weights = {name: _init(shapes, rng) for name in names}
-    schema = "model string, n long, loss double, w array<double>"
+    start = _init(shapes, np.random.default_rng(config.seed))
+    searches = [_Search(start, config) for _ in names]
+    active = list(range(len(names)))
     iterations = 0
-    prev = {name: np.inf for name in names}
-    losses = {name: np.nan for name in names}
-    n_weights = len(weights[names[0]])
-    while iterations + config.local_steps <= config.max_iterations:
-        current = {k: v.tolist() for k, v in weights.items()}
-        norm = {k: (*stats[k][0], *stats[k][1]) for k in stats}
-        steps, lr = config.local_steps, config.learning_rate
-
-        def train(batches, current=current, norm=norm, steps=steps, lr=lr):
-            frames = list(batches)
-            pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["model"])
-            rows = []
-            for name, part in pdf.groupby("model"):
-                xm, xs, ym, ys = (np.asarray(a) for a in norm[name])
-                x = (part[list(features)].to_numpy(float) - xm) / xs
-                y = (part[list(targets)].to_numpy(float) - ym) / ys
-                w = _adam_steps(np.asarray(current[name]), x, y, shapes, steps, lr)
-                loss, _ = loss_and_gradient(w, x, y, shapes)
-                rows.append((name, len(part), loss, w.tolist()))
-            yield pd.DataFrame(rows, columns=["model", "n", "loss", "w"])
-
-        agg = data.mapInPandas(train, schema).groupBy("model").agg(
-            F.sum("n").alias("n"), (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"),
-            F.array(*[F.sum(F.col("w")[j] * F.col("n")) for j in range(n_weights)]).alias("ws"))
-        iterations += config.local_steps
-        done = True
-        for row in agg.collect():
-            name = row["model"]
-            weights[name] = np.asarray(row["ws"]) / row["n"]
-            losses[name] = row["loss"]
-            if prev[name] - row["loss"] > config.tolerance * abs(row["loss"]):
-                done = False
-            prev[name] = row["loss"]
-        if done:
-            break
+    while active and iterations < config.max_iterations:
+        trials = {i: searches[i].trial for i in active}
+
+        def sums_of_batches(batches, trials=trials):
+            totals = {}
+            for pdf in batches:
+                rows = pdf[list(values)].to_numpy(float)
+                trains = np.array(pdf["trains"].tolist(), dtype=bool).reshape(len(pdf), -1)
+                for i, w in trials.items():
+                    z = (rows[trains[:, i]] - mean[i]) / std[i]
+                    if len(z):
+                        totals[i] = totals.get(i, 0) + step_sums(w, z[:, :len(features)], z[:, len(features):], shapes)
+            yield pd.DataFrame({"model": list(totals), "sums": [t.tolist() for t in totals.values()]})
+
+        added = data.mapInPandas(sums_of_batches, "model int, sums array<double>") \
+            .select("model", F.posexplode("sums")).groupBy("model", "pos").agg(F.sum("col").alias("total")).toPandas()
+        iterations += 1
+        found = {i: part.sort_values("pos")["total"].to_numpy() for i, part in added.groupby("model")}
+        for i in active:
+            if i in found:
+                searches[i].take(found[i])
+        active = [i for i in active if i in found and not searches[i].done]
     data.unpersist()
-    empty = (([0.0] * len(features), [1.0] * len(features)), ([0.0] * len(targets), [1.0] * len(targets)))
-    return {name: MlpModel(features, targets, tuple(config.hidden), weights[name].tolist(),
-                           *stats.get(name, empty)[0], *stats.get(name, empty)[1], iterations,
-                           float(losses[name]))
-            for name in names}
+    n = len(features)
+    return {name: MlpModel(features, targets, tuple(config.hidden), s.weights.tolist(), m[:n].tolist(), d[:n].tolist(),
+                           m[n:].tolist(), d[n:].tolist(), iterations, float(s.loss) if np.isfinite(s.loss) else np.nan)
+            for name, s, m, d in zip(names, searches, mean, std)}
 
 
 def usable_samples(df: DataFrame, features: Sequence[str] = FEATURES, targets: Sequence[str] = TARGETS) -> DataFrame:

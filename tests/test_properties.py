@@ -118,27 +118,35 @@ def test_reallocation_conserves_cost(spark, root):
     assert abs(total - moved) < 1e-6 * max(1.0, abs(total))
 
 
-def test_holdout_split_is_exact_and_stable(spark, root):
+def test_holdout_flag_depends_on_id_and_seed_alone(spark, root):
     samples = models.usable_samples(table_scan(spark, root, "regression_samples"), targets=())
-    n = samples.count()
-    flagged = models.holdout_split(samples, seed=42)
-    ids = {r.sample_id for r in flagged.where("holdout").select("sample_id").collect()}
-    assert len(ids) == int(n * 0.2)
-    assert ids == {r.sample_id for r in models.holdout_split(samples, seed=42).where("holdout").collect()}
 
+    def held_out(rows, seed):
+        return {r.sample_id for r in models.holdout_split(rows, seed=seed).where("holdout").collect()}
 
-def test_gradient_matches_finite_differences():
+    ids = held_out(samples, 42)
+    assert 0.19 <= len(ids) / samples.count() <= 0.21
+    half = samples.where("sample_id % 2 = 0")
+    assert held_out(half, 42) == {i for i in ids if i % 2 == 0}
+    assert held_out(samples, 43) != ids
+
+
+def test_step_sums_match_finite_differences():
     rng = np.random.default_rng(0)
     shapes = models._shapes(5, (5, 5), 2)
     w = models._init(shapes, rng)
     x, y = rng.normal(size=(30, 5)), rng.normal(size=(30, 2))
-    _, g = models.loss_and_gradient(w, x, y, shapes)
+
+    def outputs(weights):
+        return models._forward(x, models._unpack(weights, shapes))[-1].ravel()
+
     eps = 1e-6
-    for j in rng.choice(len(w), 12, replace=False):
-        e = np.zeros_like(w)
-        e[j] = eps
-        num = (models.loss_and_gradient(w + e, x, y, shapes)[0] - models.loss_and_gradient(w - e, x, y, shapes)[0]) / (2 * eps)
-        assert abs(num - g[j]) < 1e-5
+    jacobian = np.column_stack([(outputs(w + e) - outputs(w - e)) / (2 * eps) for e in np.eye(len(w)) * eps])
+    error = outputs(w) - y.ravel()
+    sums = models.step_sums(w, x, y, shapes)
+    assert sums[0] == 30 and np.isclose(sums[1], 0.5 * error @ error)
+    assert np.allclose(sums[2:2 + len(w)], jacobian.T @ error, atol=1e-5)
+    assert np.allclose(sums[2 + len(w):].reshape(len(w), -1), jacobian.T @ jacobian, atol=1e-5)
 
 
 def test_holdout_metrics_match_a_closed_form_fit(spark, root):
@@ -147,8 +155,6 @@ def test_holdout_metrics_match_a_closed_form_fit(spark, root):
     samples = models.usable_samples(models.holdout_split(
         models.usable_samples(table_scan(spark, root, "regression_samples"), targets=())))
     pdf = samples.select("sample_id", "holdout", *models.FEATURES, *models.TARGETS).toPandas()
-    n = len(pdf)
-    assert pdf["holdout"].sum() == int(np.floor(n * 0.2))
     train, test = pdf[~pdf["holdout"]], pdf[pdf["holdout"]]
 
     def design(frame):
@@ -171,13 +177,17 @@ def test_holdout_metrics_match_a_closed_form_fit(spark, root):
         assert abs(got[t].r2 - (1 - mse / float(np.var(y)))) <= 1e-9
 
 
-def test_holdout_r2_floor(spark, root):
+def test_training_is_the_same_however_rows_are_spread(spark, root):
     samples = models.usable_samples(models.holdout_split(
         models.usable_samples(table_scan(spark, root, "regression_samples"), targets=())))
-    model = models.fit_mlp_models(samples, {"m": ~F.col("holdout")})["m"]
-    metrics = models.holdout_metrics(samples.select("*", *model.prediction_columns())).collect()
-    assert all(r.r2 >= 0.8 for r in metrics), metrics
-    assert model.iterations <= 10_000
+    found = []
+    for partitions in (1, 8):
+        model = models.fit_mlp_models(samples.repartition(partitions), {"m": ~F.col("holdout")})["m"]
+        metrics = models.holdout_metrics(samples.select("*", *model.prediction_columns())).orderBy("target").collect()
+        assert all(r.r2 >= 0.8 for r in metrics), metrics
+        assert model.iterations <= 10_000
+        found.append([r.r2 for r in metrics])
+    assert np.allclose(found[0], found[1], atol=0.01)
 
 
 def test_reconcile_keeps_equal_counts_and_replaces_changed(spark):
