@@ -64,15 +64,14 @@ def tag_files_by_channel(lines: DataFrame) -> DataFrame:
 
 def combine_report_files(lines: DataFrame) -> DataFrame:
     """Stack each report type's files under the header of its first file
-    (by name); drop lines equal to that header after trimming.
+    (by name) that has one; drop lines equal to that header after trimming.
 
     Returns the combined data lines: ``report_type``, ``file_name``,
     ``line_no``, ``line`` and ``fields``. Duplicate lines stay.
     """
     typed = rp.with_report_type(lines).where(F.col("report_type").isNotNull())
-    first_file = typed.groupBy("report_type").agg(F.min("file_name").alias("_first"))
-    headers = rp.file_headers(lines).withColumnRenamed("file_name", "_first")
-    type_header = first_file.join(headers, "_first", "left").select("report_type", "header")
+    type_header = typed.where((F.col("line_no") == 1) & F.col("line").isNotNull()).groupBy("report_type") \
+        .agg(F.min_by("line", "file_name").alias("header"))
     joined = typed.where(F.col("line").isNotNull() & (F.trim("line") != "")) \
         .join(F.broadcast(type_header), "report_type", "left")
     keep = ~F.coalesce(F.trim("line") == F.trim("header"), F.lit(False))
@@ -95,23 +94,21 @@ def combine_summary(lines: DataFrame) -> DataFrame:
 
 def write_combined_csv(lines: DataFrame, path: str, lines_per_part: int = 5_000_000) -> None:
     """Write each report type's combined lines as CSV text below
-    ``report_type=<id>/``, every file starting with the type's header line.
-
-    Lines keep their order (file name, then line number). A type is cut
-    into parts of at most ``lines_per_part`` lines (``part=<n>`` folders),
-    each written by its own task with the header once at its top, so a type
-    holding most of the lines is written in parallel; a type that fits in
-    one part is one file with one header. The parts are numbered with a
-    distributed global position, and the part header rows come from a small
-    aggregate (one row per type and part).
+    ``report_type=<id>/``: its parts (``part=<n>``), read in order of name,
+    are one CSV with one header line, whatever their number.
+
+    Lines keep their order (file name, then line number). Each part holds at
+    most ``lines_per_part`` lines and is written by its own task, so a type
+    with most of the lines is written in parallel. The parts are numbered
+    with a distributed global position.
     """
     combined = combine_report_files(lines)
     numbered = with_global_position(combined, ["report_type", "file_name", "line_no"], "_pos")
     starts = numbered.groupBy("report_type").agg(F.min("_pos").alias("_start"))
     body = numbered.join(F.broadcast(starts), "report_type") \
-        .select("report_type", F.floor((F.col("_pos") - F.col("_start")) / F.lit(lines_per_part)).alias("part"),
+        .select("report_type", F.format_string("%06d", F.floor((F.col("_pos") - F.col("_start")) / F.lit(lines_per_part))).alias("part"),
                 F.col("_pos").alias("_order"), "line", "header")
-    header_rows = body.groupBy("report_type", "part").agg(F.max("header").alias("line")) \
+    header_rows = body.where(F.col("part") == "000000").groupBy("report_type", "part").agg(F.max("header").alias("line")) \
         .select("report_type", "part", F.lit(-1).cast("long").alias("_order"), "line")
     header_rows.unionByName(body.drop("header")).repartition("report_type", "part") \
         .sortWithinPartitions("report_type", "part", "_order") \
@@ -299,8 +296,3 @@ def top_videos_by_views(lines: DataFrame, start="2025-01-01", end="2025-01-31",
         F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("comments").alias("comments"),
         F.sum("shares").alias("shares"), F.sum("watch_time_minutes").alias("watch_time_minutes"))
     return g.orderBy(F.desc("views"), "video_id").limit(k)
-
-
-def lines_of_type(lines: DataFrame, report_type: str) -> DataFrame:
-    return rp.with_report_type(lines).where(F.col("report_type") == report_type).drop("report_type")
-

@@ -99,10 +99,9 @@ lt AS (
 
 REPORT_COMBINE_BY_TYPE_SQL = """
 WITH """ + _TYPED_LINES_SQL + """,
-ff AS (SELECT report_type, min(file_name) AS first_file FROM lt GROUP BY 1),
-th AS (SELECT ff.report_type, l.line AS header FROM ff
-       LEFT JOIN report_lines l ON l.file_name = ff.first_file AND l.line_no = 1),
-c AS (SELECT lt.report_type, lt.line FROM lt JOIN th USING (report_type)
+th AS (SELECT report_type, arg_min(line, file_name) AS header FROM lt
+       WHERE line_no = 1 AND line IS NOT NULL GROUP BY 1),
+c AS (SELECT lt.report_type, lt.line FROM lt LEFT JOIN th USING (report_type)
       WHERE lt.line IS NOT NULL AND trim(lt.line) <> '' AND NOT COALESCE(trim(lt.line) = trim(th.header), false)),
 s AS (SELECT report_type, COUNT(*) AS data_lines, COUNT(DISTINCT string_split(line, ',')[1]) AS distinct_dates
       FROM c GROUP BY 1),

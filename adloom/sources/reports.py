@@ -81,6 +81,10 @@ NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER = r"^\s*[+-]?\d+\s*$"
 
 
+# Report types that the loads store; files of other types are left unrouted.
+DECLARED_TYPES = list(REPORT_COLUMNS)
+
+
 def columns_of(report_type: str) -> list[str]:
     return REPORT_COLUMNS.get(report_type, KEY_COLUMNS)
 
@@ -171,8 +175,8 @@ def file_header_rows(lines: DataFrame) -> DataFrame:
 def header_info(header_rows: DataFrame) -> DataFrame:
     """Per distinct header text of ``header_rows`` (``file_header_rows``),
     keyed by ``_hkey``: the header, its trimmed fields and field count,
-    which fields are measures, and the position of every declared column
-    (0 if absent).
+    which fields are measures, the position of every declared column (0 if
+    absent), and name and position of the columns that no type declares.
 
     Computing these once per header text keeps the per-line work to
     splitting the line and checking number syntax; report types share a
@@ -180,8 +184,11 @@ def header_info(header_rows: DataFrame) -> DataFrame:
     """
     hf = F.transform(split_fields("header"), lambda h: F.trim(h))
     info = header_rows.select("_hkey", "header").distinct().withColumn("header_fields", hf)
+    undeclared = F.array_except("header_fields", F.array(*[F.lit(c) for c in wide_columns()]))
     return info.select(
         "_hkey", "header", "header_fields",
+        F.transform(undeclared, lambda c: F.struct(
+            c.alias("name"), F.array_position(F.col("header_fields"), c).cast("int").alias("pos"))).alias("undeclared"),
         F.size("header_fields").alias("header_size"),
         F.transform("header_fields", lambda h: h.rlike(DOUBLE_MEASURE) | h.rlike(COUNT_MEASURE))
         .alias("measure_mask"),
@@ -231,17 +238,27 @@ def parse_lines(lines: DataFrame, report_types: Sequence[str] | None = None,
 
 
 def typed_value(name: str, zero_for_bad: bool = False) -> Column:
-    """Column ``name`` of a parsed line cast to its declared type."""
+    """Column ``name`` of a parsed line cast to its declared type. Counts keep
+    every digit; one that is not a whole number is NULL."""
     t = column_type(name)
     raw = positioned_field(name)
     if t == "date":
         return compact_date(raw).alias(name)
     if t in ("double", "bigint"):
-        v = F.when(raw.rlike(NUMBER), F.trim(raw).try_cast("double").try_cast(t))
+        v = F.when(raw.rlike(NUMBER), F.trim(raw).try_cast("double"))
+        if t == "bigint":
+            v = F.when(raw.rlike(INTEGER), F.trim(raw).try_cast(t)).when(v == F.floor(v), v.try_cast(t))
         return (F.coalesce(v, F.lit(0).cast(t)) if zero_for_bad else v).alias(name)
     return raw.alias(name)
 
 
+def undeclared_values() -> Column:
+    """Values of a parsed line by column name, for the columns of its file
+    that no report type declares (NULL if there are none)."""
+    entries = F.transform("undeclared", lambda c: F.struct(c["name"], F.get(F.col("fields"), c["pos"] - 1)))
+    return F.when(F.size("undeclared") > 0, F.map_from_entries(entries)).alias("other_columns")
+
+
 def typed_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Select ``columns`` of parsed lines by header name, with declared types."""
     return parsed.select(*keep, *[typed_value(c) for c in columns])

@@ -129,7 +129,7 @@ def test_shared_dir_requires_a_shared_folder_on_a_cluster():
     assert named.sparkContext.getCheckpointDir() == "hdfs:///shared/ckpt/"
 
 
-def test_combined_csv_parts_each_start_with_the_header(spark, root):
+def test_combined_csv_parts_keep_order_under_one_header(spark, root):
     import glob
     import os
     import tempfile
@@ -154,7 +154,6 @@ def test_combined_csv_parts_each_start_with_the_header(spark, root):
             assert len(files) == 1
             with open(files[0], newline="") as fh:
                 text = fh.read().split("\n")[:-1]
-            assert text[0] == header and header not in text[1:]
-            assert len(text) - 1 <= 40
-            written += text[1:]
-        assert written == body
+            assert len(text) <= 40 + (d == parts[0])
+            written += text
+        assert written == [header, *body]
