@@ -31,7 +31,8 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def csv_load_tolerant(spark: SparkSession, path: str, schema: StructType, max_bad: int = 100):
     """Read a CSV, setting malformed rows aside; return ``(good, rejected,
-    bad_count, accepted)``. Above ``max_bad`` bad rows nothing is accepted.
+    bad_count, accepted)``. Above ``max_bad`` bad rows nothing is accepted and
+    ``good`` is empty.
 
     The parsed frame is checkpointed before counting: Spark refuses queries
     that only touch the corrupt-record column of an unmaterialised scan.
@@ -42,7 +43,7 @@ def csv_load_tolerant(spark: SparkSession, path: str, schema: StructType, max_ba
                       .withColumn("_file", F.col("_metadata.file_path")))
     rejected = df.where(F.col(CORRUPT).isNotNull()).select("_file", CORRUPT)
     bad = rejected.count()
-    good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_file")
+    good = df.where(F.col(CORRUPT).isNull() & F.lit(bad <= max_bad)).drop(CORRUPT, "_file")
     return good, rejected, bad, bad <= max_bad
 
 

@@ -7,8 +7,11 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql.types import StructType
+
 from adloom.operators import report_files as rf
 from adloom.plans import report_ingest as ri
+from adloom.sources.files import csv_load_tolerant
 
 KEYS = "date,channel_id,video_id,live_or_on_demand,subscribed_status,country_code"
 SHARING = "channel_sharing_service_a1"
@@ -88,3 +91,13 @@ def test_parts_of_a_combined_file_are_one_csv_with_one_header(spark):
         rf.write_combined_csv(_lines(spark, files), out, lines_per_part=size)
         text = "".join(open(p).read() for p in sorted(glob.glob(f"{out}/*/*/*.txt")))
         assert text.splitlines() == expected
+
+
+def test_a_refused_csv_load_gives_no_rows(spark):
+    folder = tempfile.mkdtemp(prefix="adloom-csv-")
+    with open(f"{folder}/a.csv", "w") as out:
+        out.write("a,b\n1,2\nx,3\n4,5\n")
+    schema = StructType().add("a", "integer").add("b", "integer")
+    for allowed, rows in ((0, 0), (1, 2)):
+        good, rejected, bad, accepted = csv_load_tolerant(spark, folder, schema, allowed)
+        assert (good.count(), rejected.count(), bad, accepted) == (rows, 1, 1, allowed == 1)
