@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from adloom.llm import textblocks as tb
 from adloom.session import send_package
 
-#: Lengths in bytes from which a band holds, and its lowest and highest ratio for whole texts.
-BANDS = ((0, 0.30, 1.60), (200, 0.28, 0.95), (500, 0.26, 0.85), (2_000, 0.24, 0.80), (10_000, 0.22, 0.75))
+#: Lengths in bytes from which a band holds, and its lowest and highest ratio for whole texts. From 700 bytes on the
+#: highest lies between the densest prose (Chinese: 0.79 at 700 bytes, 0.67 at 1500) and base64 (0.80 and 0.78, never
+#: under 0.75); shorter texts of the two compress alike.
+BANDS = ((0, 0.30, 1.60), (200, 0.28, 0.95), (500, 0.26, 0.85), (700, 0.26, 0.795), (900, 0.26, 0.77),
+         (1_500, 0.26, 0.75), (2_000, 0.24, 0.75), (10_000, 0.22, 0.75))
 CHUNK_BYTES = 4096
 #: Lowest and highest ratio of one chunk, and the share of chunks outside that rejects a text.
-CHUNK_BAND, CHUNK_SHARE = (0.22, 0.85), 0.5
+CHUNK_BAND, CHUNK_SHARE = (0.22, 0.75), 0.5
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 20, 30, 8
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 from collections import Counter
@@ -37,12 +38,17 @@ def test_counts_match_brute_force(spark, small_root):
         assert not (row.kept and row.base_failed)
 
 
+def encoded(size: int) -> str:
+    """Base64 in lines of 76 characters, made up for the test from hashes of numbers."""
+    data = b"".join(hashlib.sha512(i.to_bytes(4)).digest() for i in range(size // 64 + 1))
+    return base64.encodebytes(data).decode()[:size]
+
+
 def test_bands_reject_repetition_and_noise_and_keep_prose(spark):
-    noise = "".join(hashlib.sha512(bytes([i])).hexdigest() + " " for i in range(30))
     lines = "\n".join(f"{i % 7} menu home about" for i in range(300))
-    docs = table(spark, [words(5, 500), lines, noise * 1, None])
+    docs = table(spark, [words(5, 500), lines, None, *(encoded(n) for n in (1_600, 2_500, 6_000, 9_000, 40_000))])
     kept = {r.doc_id for r in compression_rules.passing_documents(docs).collect()}
-    assert 0 in kept and not kept & {1, 3}
+    assert kept == {0}
     assert compression_rules.passing_documents(docs).columns == docs.columns
     assert compression_rules.compression_verdicts(docs.where("false")).count() == 0
 
