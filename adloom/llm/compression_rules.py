@@ -3,7 +3,8 @@
 Zstandard shrinks repetitive text far more than prose and leaves random
 characters nearly as long as they were. A document is kept when the ratio of
 compressed to plain bytes lies within the band for its length, for the whole
-text and for its fixed-size chunks.
+text and for its fixed-size chunks. The last chunk ends with the text and may
+overlap the one before; a text of at most one chunk is judged only as a whole.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def _ratios(block: tb.Block, bands, chunk_bytes: int) -> tuple[np.ndarray, np.nd
         ratio[i] = len(squeeze(data[begin:end])) / size
         _, low, high = bands[np.searchsorted(edges, size, side="right") - 1]
         inside[i] = low <= ratio[i] <= high
-        chunks = range(begin, end - chunk_bytes + 1, chunk_bytes)
-        if len(chunks) > 1:
+        if size > chunk_bytes:
+            chunks = [*range(begin, end - chunk_bytes, chunk_bytes), end - chunk_bytes]
             each = np.array([len(squeeze(data[c:c + chunk_bytes])) for c in chunks]) / chunk_bytes
             outside[i] = np.mean((each < CHUNK_BAND[0]) | (each > CHUNK_BAND[1]))
             inside[i] &= outside[i] <= CHUNK_SHARE

@@ -53,6 +53,15 @@ def test_bands_reject_repetition_and_noise_and_keep_prose(spark):
     assert compression_rules.compression_verdicts(docs.where("false")).count() == 0
 
 
+def test_the_end_of_a_text_is_judged_too(spark):
+    prose = words(5, 3_000)
+    docs = table(spark, [prose[:4_000] + "\n" + encoded(8_000), prose[:4_000], prose[:5_000] + encoded(1_000),
+                         encoded(5_000)])
+    found = {r.doc_id: r for r in compression_rules.compression_verdicts(docs).collect()}
+    assert not found[0].kept and found[0].chunks_outside > 0.5
+    assert [found[i].chunks_outside for i in (1, 2, 3)] == [0, 0, 1]
+
+
 def split(text):
     text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
