@@ -34,6 +34,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOOSE_PHONE = re.compile(r"(?<![\w+.-])(\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![\w-])")
+# A whole run of 9 to 15 digits, as in 06 12 34 56 78 or (030) 123-4567; counts only near a word for phones.
+_NATIONAL_PHONE = re.compile(r"(?<![\w+./-])(?<![0-9)]\x20)\(?[0-9](\)?[\x20./-]?\(?[0-9]){8,14}"
+                             r"(?![\w-]|[:)\x20./]{1,2}[0-9])")
 _LOOSE_EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}+"
                           r"(\x20?(\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]{1,63}+)+", re.IGNORECASE)
 _SPELLED_AT = re.compile(r"[(\[]at[)\]]", re.IGNORECASE)
@@ -46,7 +49,8 @@ CONTEXT = {
     "email": re.compile(r"\b(e-?mail|mail|contact|write|correo|courriel|kontakt)\b", re.IGNORECASE),
     "ip": re.compile(r"\b(ip|host|server|address|from|login)\b", re.IGNORECASE),
     "card": re.compile(r"\b(card|visa|credit|karte|carte|tarjeta|pay)\b", re.IGNORECASE),
-    "phone": re.compile(r"\b(phone|tel|telefon|t[ée]l[ée]phone|tel[ée]fono|call|mobile|fax|contact)\b", re.IGNORECASE),
+    "phone": re.compile(r"\b(phone|tel|telefon|t[ée]l[ée]phone|tel[ée]fono|call|mobile|fax|contact|telefonnummer|"
+                        r"rufnummer|handy|mobil|anrufen|portable|appele[rz]|m[óo]vil|llam[ae]r?)\b", re.IGNORECASE),
 }
 AGAINST = re.compile(r"\b(isbn|issn|version|section|order|invoice|serial|part|model|page)\b|[v#§$€]\s*\Z", re.IGNORECASE)
 CONTEXT_CHARACTERS = 40
@@ -89,6 +93,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def _loose_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Further candidates that touch no plain match."""
     found = [(3, *m.span()) for m in _LOOSE_PHONE.finditer(text)]
+    found += [(3, *m.span()) for m in _NATIONAL_PHONE.finditer(text)
+              if CONTEXT["phone"].search(text, max(0, m.start() - CONTEXT_CHARACTERS), m.start())
+              and not any(m.start() < end and start < m.end() for _, start, end in found)]
     if _SPELLED_AT.search(text):
         found += [(0, *m.span()) for m in _LOOSE_EMAIL.finditer(text)]
     return [s for s in found if not any(s[1] < end and start < s[2] for _, start, end in base)]
@@ -112,7 +119,12 @@ def _gazetteer(kind: int, value: str, before: str, after: str) -> int:
         return -1 if digits[0] == "0" or value.startswith(("127.", "255.")) else 1
     if kind == 2:
         return 1 if digits.startswith(CARD_PREFIXES) else -1
-    return -1 if len(set(digits)) < 3 or (value[0] != "+" and digits[0] in "01") else 1
+    if len(set(digits)) < 3:
+        return -1
+    if value[0] == "+" or digits[0] not in "01":
+        return 1
+    # Area codes of the 3-3-4 form never start with 0 or 1; elsewhere 0 leads national numbers.
+    return 1 if digits[0] == "0" and not _LOOSE_PHONE.fullmatch(value) else -1
 
 
 def _context(kind: int, value: str, before: str, after: str) -> int:

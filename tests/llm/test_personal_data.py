@@ -54,6 +54,18 @@ def test_spans_of_documents(spark, root):
     assert spans[8] == "phone:5:17" and spans[9] == "email:0:21"
 
 
+def test_national_numbers_near_a_phone_word(spark, root):
+    # Invented numbers.
+    numbers = ["Téléphone : 06 12 34 56 78.", "Telefon 030 1234567", "Tel. (030) 123-45678, bitte", "teléfono 612 345 678",
+               "Rufnummer: 030/1234567: bitte"]
+    others = ["06 12 34 56 78", "order 030 1234567 by phone", "call 2024-06-01 12:30", "phone 12 34 56 78",
+              "phone 1 2 3 4 5 6 7 8 9 10 11 12 13"]
+    model = pd_.train(table_scan(spark, root, "documents"))
+    assert [pd_.redact(t, model) for t in numbers] == ["Téléphone : <phone>.", "Telefon <phone>", "Tel. <phone>, bitte",
+                                                       "teléfono <phone>", "Rufnummer: <phone>: bitte"]
+    assert [pd_.redact(t, model) for t in others] == others
+
+
 def test_unreliable_labeler_is_found_out():
     import itertools
 
