@@ -21,7 +21,7 @@ from adloom.llm import textblocks as tb
 from adloom.session import send_package
 
 TRIGRAM_BITS = 15
-#: About how many labelled documents the classifiers are trained on; drawn by a hash of ``doc_id``.
+#: About how many labelled documents of each language the classifiers are trained on; drawn by a hash of ``doc_id``.
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.75
@@ -111,13 +111,15 @@ def _shares_to_codes(languages: list[str], counts: np.ndarray) -> LanguageCodes:
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageCodes:
     """Learn from the rows of ``labelled`` (``doc_id``, ``text``, ``lang``) that have both text and language.
 
-    About ``documents`` of them are used, chosen by a hash of ``doc_id``.
+    About ``documents`` of each language are used, chosen by a hash of
+    ``doc_id``, and all of a language that has fewer: rare ones are learnt too.
     Spark counts the trigrams of each language; the driver receives one
     number per language and trigram class.
     """
     known = labelled.where("lang is not null and text is not null")
-    share = min(1.0, documents / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_rows"))
+    place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(5)), F.lit(1_000_000))
+    drawn = known.join(F.broadcast(sizes), "lang").where(place * F.col("_rows") < documents * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -29,6 +29,15 @@ def test_texts_without_letters_have_no_language(spark, root):
     assert {r.lang_pred for r in language_codes.predict(table(spark, ["abc"]), nothing).collect()} == {"und"}
 
 
+def test_a_rare_language_is_learnt_from_a_bounded_sample(spark):
+    docs = spark.range(3_000).selectExpr("id doc_id", "if(id < 3, 'żółta łódź', 'the yellow boat') text",
+                                         "if(id < 3, 'pl', 'en') lang")
+    model = language_codes.train(docs, documents=20)
+    assert model.languages == ["en", "pl"]
+    found = language_codes.predict(docs.where("doc_id < 5"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["pl"] * 3 + ["en"] * 2
+
+
 def test_codewords_differ():
     for n in (1, 2, 4, 7, 12, 60):
         code = language_codes.codewords(n)
