@@ -1,9 +1,8 @@
-"""Texts that share most of their word n-grams, found with a MinHash LSH forest.
+"""Texts that share most of their word n-grams, found with MinHash bands.
 
-Each text has a signature for every tree of the forest. Texts whose
-signatures begin alike meet in a tree; the matched prefix is shortened until a
-pair at the threshold meets in some tree with the wanted probability. Texts
-that meet, directly or through others, form a candidate group, and every pair
+Each text has several short signatures, the bands, and texts with an equal one
+meet. Their length is the greatest at which a pair at the threshold still
+meets in some band with the wanted probability. Texts that meet, directly or through others, form a candidate group, and every pair
 within a group is then compared exactly, in blocks of bounded size. Only
 counts and group labels leave a block, never its pairs, and equal texts are
 compared once.
