@@ -8,9 +8,9 @@ and their order in the texts is the parse.
 
 All passages that begin in a phrase occur again if the phrase does. What is
 left are dictionary phrases that occur once but share the text after their
-trigger with another phrase. Only their suffixes are put in order, as far as
-the length of a passage: equal ones come together, whatever phrase they lie
-in. Highly repetitive text thus costs as much as its dictionary.
+trigger with another phrase. Only their suffixes are compared, by a hash of
+as many bytes as a passage has: equal ones come together, whatever phrase they
+lie in. No suffix array is built. Highly repetitive text thus costs as much as its dictionary.
 """
 
 from __future__ import annotations
