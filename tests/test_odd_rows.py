@@ -1,8 +1,10 @@
 """Every library job runs on the small tables with nulls, repeats and
-repeated keys, and keeps its declared columns."""
+repeated keys, and keeps its declared columns. Text-model jobs get a model
+that answers with the question."""
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -24,6 +26,7 @@ def _jobs():
 @pytest.mark.parametrize("job", list(_jobs()))
 def test_job_runs_on_odd_rows(spark, job):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    df = job(spark, root)
+    needs_model = "model" in inspect.signature(job).parameters
+    df = job(spark, root, lambda systems, users: users) if needs_model else job(spark, root)
     df.write.format("noop").mode("overwrite").save()
     assert len(df.columns) >= 1
