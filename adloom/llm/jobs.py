@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm import (
-    compression_rules, language_codes, near_copies, packing, permuted_shards, personal_data,
+    compression_rules, language_codes, near_copies, packing, permuted_shards, personal_data, phrase_graph,
     positional_index, quality_gam, repeated_passages, token_files,
 )
 from adloom.sources.tables import table_scan
@@ -85,3 +85,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the compression rules for every document."""
     return compression_rules.compression_verdicts(table_scan(spark, folder, "documents"))
+
+
+def collocations_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most."""
+    return phrase_graph.collocations(table_scan(spark, folder, "documents", ["text", "lang"]))
