@@ -75,14 +75,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
                     "n": n.astype(np.int64)})
 
     found = _texts(docs).mapInArrow(count, "key long, lang string, word string, n long")
-    return found.groupBy("key").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n"))
+    return found.groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def graph_edges(docs: DataFrame) -> DataFrame:
-    """(``a``, ``b``, ``c``, ``d``, ``n``): four words in a row, or the last words of a piece followed by zeros.
+    """(``a``, ``b``, ``c``, ``d``, ``n``): four words in a row, or a piece's last two or three followed by zeros.
 
-    Every word starts exactly one row, so no occurrence is counted twice.
-    Rows are summed within each task, yet the same gram can come from several.
+    Every word but a piece's last starts one row, so no occurrence is counted
+    twice. Rows are summed within each task; several can have the same gram.
     """
     def summed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         columns = np.concatenate(parts, axis=1)
@@ -102,8 +102,8 @@ def graph_edges(docs: DataFrame) -> DataFrame:
                 for k in (1, 2, 3):
                     same = piece[k:] == piece[:-k]
                     grams[k, : len(keys) - k][same] = keys[k:][same]
-                parts.append(grams)
-                size += len(keys)
+                parts.append(grams[:, grams[1] != 0])
+                size += parts[-1].shape[1]
                 if size >= EDGES_PER_SUM:
                     yield from summed(parts)
                     parts, size = [], 0
@@ -125,11 +125,10 @@ def frequent_grams(edges: DataFrame, words: DataFrame, min_count: int) -> DataFr
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                      min(10_000, total // WORDS_PER_PARTITION + 1))
     both_hot = F.col("a").isin(hot) & F.col("b").isin(hot)
-    spread = edges.where("b != 0").withColumn("salt", F.when(both_hot, F.pmod("c", F.lit(SALTS))).otherwise(0)) \
+    spread = edges.withColumn("salt", F.when(both_hot, F.pmod("c", F.lit(SALTS))).otherwise(0)) \
         .repartition(partitions, "a", "b", "salt")
-    lengths = spread.selectExpr("a", "b", "salt", "n", """inline(filter(array(
-        named_struct('c', 0L, 'd', 0L, 'words', 2), named_struct('c', c, 'd', 0L, 'words', 3),
-        named_struct('c', c, 'd', d, 'words', 4)), x -> x.words = 2 or x.c != 0 and (x.words = 3 or x.d != 0)))""")
+    lengths = spread.selectExpr("a", "b", "salt", "n", "stack(3, 2, 0L, 0L, 3, c, 0L, 4, c, d) as (words, c, d)") \
+        .where("words = 2 or c != 0 and (words = 3 or d != 0)")
     sums = lengths.groupBy("a", "b", "salt", "c", "d").agg(F.sum("n").alias("n"))
     return sums.where((F.col("n") >= min_count) | both_hot & (F.col("c") == 0)) \
         .groupBy(*GRAM).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
