@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dates import trailing_window, week_number
@@ -17,6 +17,8 @@ DEFAULT_AS_OF = "2025-01-31"
 # Terms that make a keyword undesired by default.
 UNDESIRED_TERMS = ("chemical", "artificial", "synthetic")
 KEYWORD_KEYS = ["KeywordID", "KeywordText", "Currency", "Campaign_id", "Campaign_name"]
+#: Unicode white space, as text is split at it elsewhere.
+UNICODE_SPACES = r"[\s\x1c-\x1f\x85\p{Z}]+"
 PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
 
@@ -85,9 +87,7 @@ def bid_increase_keywords(kw: DataFrame, share_at_most: float = 0.5, min_ctr: fl
     """Keyword texts with low search impression share but good CTR and
     conversion rate; duplicates stay. Share text that is not a plain decimal
     number (``< 10%``, ``--``, empty) gives no row."""
-    text = F.col("search_impressions")
-    share = F.when(text.rlike(PLAIN_NUMBER), F.trim(text).try_cast("double"))
-    return kw.where((share <= share_at_most) & (F.col("CTR") >= min_ctr)
+    return kw.where((search_share() <= share_at_most) & (F.col("CTR") >= min_ctr)
                     & (F.col("Conv__rate") >= min_rate)) \
         .select(F.col("KeywordText").alias("Keyword"))
 
@@ -106,8 +106,75 @@ def experiment_split(keywords: DataFrame, seed: int = 42, column: str = "Keyword
                            .otherwise("test").alias("group"))
 
 
-# Metric names tracked by a keyword experiment.
-EXPERIMENT_METRICS = ("Clicks", "Impressions", "CTR", "Conversions", "Conversion Rate", "Cost")
+def search_share(text: str = "search_impressions") -> Column:
+    """Search impression share as a number; NULL for text such as ``< 10%``, ``--`` or nothing."""
+    return F.when(F.col(text).rlike(PLAIN_NUMBER), F.trim(text).try_cast("double"))
+
+
+def experiment_metrics(kw: DataFrame, groups: DataFrame) -> DataFrame:
+    """The metrics of each keyword of ``groups`` (``keyword``, ``group``) by currency, over all its rows.
+
+    Keyword rows are summed before the join, so a keyword with very many
+    rows never meets it whole.
+    """
+    sums = kw.groupBy(F.col("KeywordText").alias("keyword"), "Currency").agg(
+        F.avg(search_share()).alias("search_impressions"), F.sum("Clicks").alias("_clicks"),
+        F.sum("Impressions").alias("_impressions"), F.sum("Conversion").alias("total_conversions"),
+        F.coalesce(F.sum(nan_to_null("Cost")), F.lit(0.0)).alias("total_cost"))
+    return sums.join(groups, "keyword").select(
+        "keyword", "Currency", "group", "search_impressions",
+        safe_ratio("_clicks", "_impressions").alias("click_through_rate"),
+        safe_ratio("total_conversions", "_clicks").alias("conversion_ratio"),
+        safe_ratio("total_cost", "_clicks").alias("cost_per_click"), "total_cost", "total_conversions")
+
+
+def keyword_words(text: str | Column, marks: str = '[]"+') -> Column:
+    """The distinct words of a text: match marks removed, lower case, split at any white space."""
+    plain = F.translate(F.col(text) if isinstance(text, str) else text, marks, "")
+    return F.array_distinct(F.filter(F.split(F.lower(plain), UNICODE_SPACES), lambda w: w != ""))
+
+
+def term_performance(kw: DataFrame) -> DataFrame:
+    """Totals and rates of every single word used in keywords, by currency.
+
+    Rows are summed by keyword first; each sum then counts for every word of
+    its text, so words are split once per keyword and not once per row.
+    """
+    sums = kw.groupBy("KeywordText", "KeywordID", "Currency").agg(
+        F.sum("Clicks").alias("clicks"), F.sum("Impressions").alias("impressions"),
+        F.sum("Conversion").alias("conversions"), F.sum(nan_to_null("Cost")).alias("cost"))
+    by_word = sums.select("*", F.explode(keyword_words("KeywordText")).alias("word")).groupBy("word", "Currency").agg(
+        F.countDistinct("KeywordID").alias("keywords"), F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"), F.sum("conversions").alias("conversions"),
+        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"))
+    return by_word.select("*", safe_ratio("clicks", "impressions").alias("CTR"),
+                          safe_ratio("conversions", "clicks").alias("conversion_rate"),
+                          safe_ratio("cost", "conversions").alias("cost_per_conversion"))
+
+
+def usable_substitutes(answers: DataFrame) -> DataFrame:
+    """(``keyword_text``, ``new_text``) of each keyword whose latest answer can stand for it.
+
+    A later answer replaces an earlier one even where it is no use: NULL, only
+    white space or the keyword itself.
+    """
+    latest = answers.groupBy("keyword_text").agg(
+        F.max_by(F.struct("new_text"), F.struct("answered_at", "pair_id")).alias("_answer"))
+    usable = F.regexp_replace("new_text", UNICODE_SPACES, "") != ""
+    return latest.select("keyword_text", "_answer.new_text").where(usable & (F.col("new_text") != F.col("keyword_text")))
+
+
+def substitute_coverage(kw: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per currency, how many keyword rows and how much of their cost have a usable substitute."""
+    sums = kw.groupBy("KeywordText", "Currency").agg(
+        F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum(nan_to_null("Cost")), F.lit(0.0)).alias("_cost"))
+    known = usable_substitutes(answers).select(F.col("keyword_text").alias("KeywordText"), F.lit(1).alias("_known"))
+    joined = sums.join(known, "KeywordText", "left")
+    g = joined.groupBy("Currency").agg(
+        F.sum("_rows").alias("keyword_rows"), F.sum(F.col("_rows") * F.coalesce("_known", F.lit(0))).alias("covered_rows"),
+        F.sum("_cost").alias("cost"), F.sum(F.col("_cost") * F.coalesce("_known", F.lit(0))).alias("covered_cost"))
+    return g.select("Currency", "keyword_rows", "covered_rows", safe_ratio("covered_rows", "keyword_rows").alias("row_share"),
+                    "cost", "covered_cost", safe_ratio("covered_cost", "cost").alias("cost_share"))
 
 
 def weekly_keyword_conversions(conv: DataFrame, kw: DataFrame, as_of=DEFAULT_AS_OF,

@@ -210,3 +210,67 @@ n AS (SELECT COUNT(*) AS n FROM d),
 r AS (SELECT keyword, row_number() OVER (ORDER BY md5('42:' || keyword), keyword) - 1 AS pos FROM d)
 SELECT keyword, CASE WHEN pos < floor(n / 2) THEN 'control' ELSE 'test' END AS "group" FROM r, n
 """
+
+
+def keyword_experiment_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of every keyword of the bid experiment, with its group."""
+    kw = table_scan(spark, root, "keyword_stats")
+    return keywords.experiment_metrics(kw, keyword_experiment_split(spark, root))
+
+
+KEYWORD_EXPERIMENT_METRICS_SQL = r"""
+WITH k AS (SELECT DISTINCT "Keyword" AS keyword FROM (""" + BID_INCREASE_KEYWORDS_SQL + r""")),
+g AS (SELECT keyword, CASE WHEN row_number() OVER (ORDER BY md5('42:' || keyword), keyword) <= count(*) OVER () // 2
+                           THEN 'control' ELSE 'test' END AS "group" FROM k),
+s AS (SELECT "KeywordText" AS keyword, "Currency", SUM("Clicks") AS clicks, SUM("Impressions") AS impressions,
+             SUM("Conversion")::BIGINT AS total_conversions,
+             COALESCE(SUM(CASE WHEN NOT isnan("Cost") THEN "Cost" END), 0) AS total_cost,
+             AVG(CASE WHEN regexp_matches(search_impressions, '^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$')
+                      THEN TRY_CAST(trim(search_impressions) AS DOUBLE) END) AS search_impressions
+      FROM keyword_stats GROUP BY 1, 2)
+SELECT keyword, "Currency", "group", search_impressions, clicks / NULLIF(impressions, 0) AS click_through_rate,
+       total_conversions / NULLIF(clicks, 0) AS conversion_ratio, total_cost / NULLIF(clicks, 0) AS cost_per_click,
+       total_cost, total_conversions
+FROM s JOIN g USING (keyword)
+"""
+
+
+def keyword_term_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Totals and rates of every single word used in keywords."""
+    return keywords.term_performance(table_scan(spark, root, "keyword_stats"))
+
+
+KEYWORD_TERM_PERFORMANCE_SQL = r"""
+WITH w AS (SELECT *, unnest(list_distinct(list_filter(
+             regexp_split_to_array(lower(translate("KeywordText", '[]"+', '')), '[\s\x{1c}-\x{1f}\x{85}\p{Z}]+'),
+             lambda x: x <> ''))) AS word FROM keyword_stats)
+SELECT word, "Currency", COUNT(DISTINCT "KeywordID") AS keywords, SUM("Clicks")::BIGINT AS clicks,
+       SUM("Impressions")::BIGINT AS impressions, SUM("Conversion")::BIGINT AS conversions,
+       COALESCE(SUM(CASE WHEN NOT isnan("Cost") THEN "Cost" END), 0) AS cost,
+       SUM("Clicks") / NULLIF(SUM("Impressions"), 0) AS "CTR",
+       SUM("Conversion") / NULLIF(SUM("Clicks"), 0) AS conversion_rate,
+       COALESCE(SUM(CASE WHEN NOT isnan("Cost") THEN "Cost" END), 0) / NULLIF(SUM("Conversion"), 0) AS cost_per_conversion
+FROM w GROUP BY 1, 2
+"""
+
+
+def keyword_substitute_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of keyword rows and cost that a masked copy can keep, by currency."""
+    return keywords.substitute_coverage(table_scan(spark, root, "keyword_stats"), table_scan(spark, root, "keyword_map"))
+
+
+USABLE_SUBSTITUTES_CTE = r"""
+latest AS (SELECT keyword_text, arg_max(struct_pack(new_text), (answered_at, pair_id)) AS answer
+           FROM keyword_map GROUP BY 1),
+usable AS (SELECT keyword_text, answer.new_text AS new_text FROM latest
+           WHERE regexp_replace(answer.new_text, '[\s\x{1c}-\x{1f}\x{85}\p{Z}]+', '', 'g') <> ''
+             AND answer.new_text <> keyword_text)"""
+
+KEYWORD_SUBSTITUTE_COVERAGE_SQL = "WITH " + USABLE_SUBSTITUTES_CTE + """,
+r AS (SELECT "Currency", CASE WHEN isnan("Cost") THEN 0 ELSE COALESCE("Cost", 0) END AS cost,
+             (u.keyword_text IS NOT NULL)::INT AS known
+      FROM keyword_stats LEFT JOIN usable u ON "KeywordText" = keyword_text)
+SELECT "Currency", COUNT(*) AS keyword_rows, SUM(known)::BIGINT AS covered_rows, SUM(known) / COUNT(*) AS row_share,
+       SUM(cost) AS cost, SUM(cost * known) AS covered_cost, SUM(cost * known) / NULLIF(SUM(cost), 0) AS cost_share
+FROM r GROUP BY 1
+"""

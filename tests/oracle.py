@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["ad_stats", "campaigns", "budgets", "campaign_map", "keyword_stats",
+TABLES = ["ad_stats", "campaigns", "budgets", "campaign_map", "keyword_stats", "keyword_map",
           "conversion_actions", "audience_stats", "device_stats", "report_lines",
           "api_payloads", "case_notes", "regression_samples", "embeddings", "pages"]
 

@@ -9,9 +9,10 @@ import os
 
 import pytest
 
-from adloom.plans import campaign_jobs, keyword_jobs, masking_jobs, report_jobs, spend_jobs, text_jobs, video_jobs
+from adloom.plans import campaign_jobs, keyword_jobs, masking_jobs, report_jobs, spend_jobs, stats_jobs, text_jobs, \
+    video_jobs
 
-MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, text_jobs]
+MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, text_jobs, stats_jobs]
 
 
 def _jobs():

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from adloom.plans import campaign_jobs, keyword_jobs, masking_jobs, model_jobs, report_jobs, spend_jobs, \
+from adloom.plans import campaign_jobs, keyword_jobs, masking_jobs, model_jobs, report_jobs, spend_jobs, stats_jobs, \
     text_jobs, video_jobs
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
-MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, model_jobs, text_jobs]
+MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, model_jobs, text_jobs, stats_jobs]
 ORDERED = {"seasonal_target_roas", "network_performance", "weekly_conversion_extremes", "budget_vs_spend_daily",
            "budget_vs_spend_monthly", "weekly_keyword_conversions", "weekly_action_conversions",
            "weekly_roas_trend", "channel_subscriber_trend"}
