@@ -1,10 +1,10 @@
 """One alert per daily budget and day that its campaigns together exceed.
 
 Ad stats arrive in any order, repeated and corrected, so an alert can change
-with every row. The stream keeps all different rows of the watched budgets by
-activity day; each micro-batch adds its own and judges the days it touched
-anew. Both tables are overwritten by batch or by day, so a batch that is
-repeated after a stop changes nothing.
+with every row. The stream keeps all different rows of the daily budgets; each
+micro-batch adds its own and judges the activity days it touched anew. A later
+judgement of a day replaces the earlier one. Both tables are partitioned by
+batch, so a batch that is repeated after a stop replaces itself.
 """
 
 from __future__ import annotations
@@ -47,13 +47,14 @@ def alert_batch(budgets: DataFrame, state: str, alerts: str) -> Callable[[DataFr
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         daily = budgets.where("campaign_budget_period = 'DAILY'").select(*BUDGET_KEYS)
-        rows = batch.join(daily, BUDGET_KEYS, "left_semi").distinct().withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(rows.select(*batch.columns, "batch_id").repartition("segments_date"), state,
-                             ["segments_date", "batch_id"])
-        kept = spark.read.schema(rows.select(*batch.columns, "batch_id").schema).parquet(state)
-        days = kept.where(F.col("batch_id") == batch_id).select("segments_date").distinct()
-        touched = kept.join(days, "segments_date", "left_semi").select(*batch.columns)
-        overwrite_partitions(overspent_days(touched, budgets).repartition("segments_date"), alerts, ["segments_date"])
+        rows = batch.join(daily, BUDGET_KEYS, "left_semi").select(*batch.columns).distinct() \
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(rows.sortWithinPartitions("segments_date"), state, ["batch_id"])
+        kept = spark.read.schema(rows.schema).parquet(state)
+        # As many as the calendar has: the filter skips the row groups of all other days.
+        days = [r[0] for r in kept.where(F.col("batch_id") == batch_id).select("segments_date").distinct().collect()]
+        touched = kept.where(F.col("segments_date").isin(days)).drop("batch_id")
+        overwrite_partitions(overspent_days(touched, budgets).withColumn("batch_id", F.lit(batch_id).cast("long")), alerts, ["batch_id"])
     return run
 
 
@@ -65,6 +66,7 @@ def start_budget_alerts(stats: DataFrame, budgets: DataFrame, state: str, alerts
 
 def raised_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """The budget days above their amount at any moment."""
-    judged = spark.read.schema("campaign_budget_id long, customer_id long, crossed_at timestamp, budget double, "
-                               "spend double, segments_date date").parquet(alerts)
-    return judged.where("crossed_at is not null").select(*DAY, "crossed_at", "budget", "spend")
+    judged = spark.read.schema("campaign_budget_id long, customer_id long, segments_date date, crossed_at timestamp, "
+                               "budget double, spend double, batch_id long").parquet(alerts)
+    latest = judged.groupBy(*DAY).agg(F.max_by(F.struct("crossed_at", "budget", "spend"), "batch_id").alias("_found"))
+    return latest.select(*DAY, "_found.*").where("crossed_at is not null")
