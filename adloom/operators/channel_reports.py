@@ -116,3 +116,17 @@ def sharing_service_shares(lines: DataFrame, start=None, end=None) -> DataFrame:
     the channel's shares, from the Sharing service reports."""
     rows = _in_range(delivered_rows(lines, rp.SHARING_SERVICE), start, end)
     return channel_breakdown(rows, "sharing_service", ["shares"], "shares", "share_of_shares")
+
+
+def views_crosscheck(rows: DataFrame) -> DataFrame:
+    """A channel's views by day as three report types give them, and whether they agree.
+
+    ``rows`` holds the typed rows of the three types; a type without rows for
+    a day has no total.
+    """
+    types = {"activity_views": rp.USER_ACTIVITY, "device_views": rp.DEVICE_OS, "traffic_views": rp.TRAFFIC_SOURCE}
+    totals = rows.groupBy("channel_id", "date").agg(*[
+        F.sum(F.when(F.col("report_type") == t, F.coalesce("views", F.lit(0)))).alias(name) for name, t in types.items()])
+    differ = F.greatest(*types) != F.least(*types)  # both skip missing totals
+    missing = F.greatest(*[F.col(name).isNull() for name in types])
+    return totals.withColumn("status", F.when(differ, "differs").when(missing, "incomplete").otherwise("agrees"))

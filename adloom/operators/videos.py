@@ -114,3 +114,54 @@ def video_dimension(active_ids: DataFrame, videos_with_text: DataFrame) -> DataF
     video id found in the payloads; ids without a match are dropped."""
     return active_ids.join(videos_with_text, "video_id", "inner").select(
         "video_id", "title", "duration", F.col("published_text").alias("publish_date"))
+
+
+ACTIVITY = ["views", "likes", "comments", "shares", "watch_time_minutes"]
+
+
+def video_performance(activity: DataFrame, videos: DataFrame, first_days: int = 7) -> DataFrame:
+    """Metadata, lifetime activity and views of the first days of every video that either table has.
+
+    Activity is summed by video and day before the one full join; the days
+    after publication, which differ by video, are picked from these sums.
+    """
+    daily = activity.where("video_id is not null").groupBy("video_id", "date").agg(
+        *[F.sum(c).alias(c) for c in ACTIVITY],
+        (F.coalesce(F.sum("subscribers_gained"), F.lit(0)) - F.coalesce(F.sum("subscribers_lost"), F.lit(0)))
+        .alias("net_subscribers"))
+    about = videos.select("video_id", "title", "published_at", iso_duration_seconds("duration").alias("seconds"))
+    published = F.to_date("published_at")
+    early = F.col("date").between(published, F.date_add(published, first_days - 1))
+    sums = daily.join(about, "video_id", "full").groupBy("video_id", "title", "published_at", "seconds").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*ACTIVITY, "net_subscribers"]],
+        F.sum(F.when(early, F.col("views"))).alias("_early"))
+    return sums.withColumn("first_week_views", F.when(F.col("published_at").isNotNull(), F.coalesce("_early", F.lit(0)))) \
+        .drop("_early")
+
+
+def hashtag_performance(videos: DataFrame, performance: DataFrame) -> DataFrame:
+    """Videos, views and minutes watched of every hashtag in lower case; a video counts once for each of its own."""
+    tags = F.array_distinct(F.transform(extract_hashtags("description"), F.lower))
+    tagged = videos.select("video_id", F.explode(tags).alias("hashtag")).where("hashtag != ''")
+    g = tagged.join(performance.select("video_id", "views", "watch_time_minutes"), "video_id").groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"),
+        F.sum("watch_time_minutes").alias("watch_time_minutes"))
+    return g.withColumn("views_per_video", F.col("views") / F.col("videos"))
+
+
+def listed_reports(payloads: DataFrame) -> DataFrame:
+    """Every listed report with its job's channel and report type (NULL where no payload lists the job)."""
+    latest = pl.latest_copy(pl.report_listings(payloads), "id", ["jobId", "startTime", "createTime", "downloadUrl"])
+    return latest.join(pl.job_channels(payloads).withColumnRenamed("job_id", "jobId"), "jobId", "left").select(
+        "id", "jobId", "report_type", "channel_id", F.to_date(F.try_to_timestamp("startTime")).alias("day"),
+        F.try_to_timestamp("createTime").alias("created"), "downloadUrl")
+
+
+def refetch_list(listed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The newest report of every listed type, channel and day of which ``loaded`` has no row."""
+    known = listed.where("report_type is not null and channel_id is not null and day is not null")
+    days = loaded.select("report_type", "channel_id", F.col("date").alias("day"))
+    newest = F.struct("created", "id", "downloadUrl")  # a missing time is the oldest
+    return known.join(days, ["report_type", "channel_id", "day"], "left_anti").groupBy("report_type", "channel_id", "day") \
+        .agg(F.max(newest).alias("_r"), F.countDistinct("id").alias("listed_reports")) \
+        .select("report_type", "channel_id", "day", "_r.id", "_r.downloadUrl", "listed_reports")

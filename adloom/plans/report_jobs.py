@@ -328,7 +328,16 @@ FROM b WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def _newest_delivery_sql(report_type: str) -> str:
+def all_good_days_sql() -> str:
+    """DuckDB CTE ``days``: good rows of every type by day, channel and file."""
+    return _parsed_sql("") + """,
+days AS (SELECT report_type, d AS date, f[list_position(hf, 'channel_id')] AS channel_id, file_name,
+                MAX(landed_at) AS landed, COUNT(*) AS n
+         FROM p WHERE NOT is_header AND header IS NOT NULL AND count_ok AND d IS NOT NULL AND measures_ok
+           AND list_contains(hf, 'channel_id') GROUP BY 1, 2, 3, 4)"""
+
+
+def newest_delivery_sql(report_type: str) -> str:
     """DuckDB CTE ``x``: good rows of the newest file of each channel-day."""
     return good_rows_sql(report_type, keep="file_name, landed_at, ") + """,
 pf AS (SELECT date, channel_id, file_name, max(landed_at) AS landed FROM g GROUP BY 1, 2, 3),
@@ -346,7 +355,7 @@ def channel_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return cr.channel_daily_activity(_lines(spark, root))
 
 
-CHANNEL_DAILY_ACTIVITY_SQL = _newest_delivery_sql(rp.USER_ACTIVITY) + """
+CHANNEL_DAILY_ACTIVITY_SQL = newest_delivery_sql(rp.USER_ACTIVITY) + """
 SELECT channel_id, date, SUM(views)::BIGINT AS views, SUM(watch_time_minutes) AS watch_time_minutes,
        SUM(likes)::BIGINT AS likes, SUM(comments)::BIGINT AS comments, SUM(shares)::BIGINT AS shares,
        SUM(subscribers_gained)::BIGINT AS subscribers_gained, SUM(subscribers_lost)::BIGINT AS subscribers_lost,
@@ -366,7 +375,7 @@ def device_view_share(spark: SparkSession, root: str) -> DataFrame:
 def _breakdown_sql(report_type: str, dimension: str, measures: list[str], share_of: str, share_name: str) -> str:
     def total(m: str) -> str:
         return f"SUM({m})::BIGINT AS {m}" if rp.column_type(m) == "bigint" else f"SUM({m}) AS {m}"
-    return _newest_delivery_sql(report_type) + f""",
+    return newest_delivery_sql(report_type) + f""",
 pv AS (SELECT channel_id, {dimension}, {", ".join(total(m) for m in measures)} FROM x GROUP BY 1, 2),
 pc AS (SELECT channel_id, SUM({share_of}) AS total FROM pv GROUP BY 1)
 SELECT pv.*, CASE WHEN pc.total > 0 THEN pv.{share_of} / pc.total END AS {share_name}
@@ -408,7 +417,7 @@ def channel_subscriber_trend(spark: SparkSession, root: str) -> DataFrame:
 
 _WEEK_SQL = "CAST(floor((dayofyear(date) + 7 - (dayofweek(date) + 1)) / 7) AS INTEGER)"
 
-CHANNEL_SUBSCRIBER_TREND_SQL = _newest_delivery_sql(rp.USER_ACTIVITY) + """,
+CHANNEL_SUBSCRIBER_TREND_SQL = newest_delivery_sql(rp.USER_ACTIVITY) + """,
 w AS (SELECT channel_id, year(date) AS y, """ + _WEEK_SQL + """ AS wk,
              SUM(subscribers_gained)::BIGINT AS subscribers_gained, SUM(subscribers_lost)::BIGINT AS subscribers_lost,
              SUM(views)::BIGINT AS views

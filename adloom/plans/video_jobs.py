@@ -29,7 +29,7 @@ _VIDEO_JSON = ('{"items": [{"id": "VARCHAR", "snippet": {"title": "VARCHAR", "de
 _COMMENT_JSON = ('{"items": [{"snippet": {"videoId": "VARCHAR", "topLevelComment": '
                  '{"snippet": {"textOriginal": "VARCHAR"}}}}]}')
 
-_VIDEOS_CTE = """
+VIDEOS_CTE = """
 vp AS (SELECT payload_id, fetched_at, from_json(body, '""" + _VIDEO_JSON + """') AS j
        FROM api_payloads WHERE endpoint = 'videos' AND json_valid(body)),
 vi AS (SELECT payload_id, fetched_at, unnest(j.items) AS it, generate_subscripts(j.items, 1) AS pos FROM vp),
@@ -49,7 +49,7 @@ cl AS (SELECT it.snippet.videoId AS video_id, COUNT(*) AS comment_count,
               list(it.snippet.topLevelComment.snippet.textOriginal ORDER BY fetched_at, payload_id, pos) AS all_c
        FROM ci WHERE it.snippet.videoId IS NOT NULL GROUP BY 1)"""
 
-VIDEO_PAYLOAD_FLATTEN_SQL = "WITH " + _VIDEOS_CTE + """
+VIDEO_PAYLOAD_FLATTEN_SQL = "WITH " + VIDEOS_CTE + """
 SELECT video_id, channel_id, title, description, published_at, duration FROM videos
 """
 
@@ -59,14 +59,14 @@ def video_duration_seconds(spark: SparkSession, root: str) -> DataFrame:
     return vd.video_duration_seconds(pl.flatten_video_payloads(_payloads(spark, root)))
 
 
-def _seconds_sql(d: str) -> str:
+def seconds_sql(d: str) -> str:
     def part(letter: str) -> str:
         return f"COALESCE(TRY_CAST(NULLIF(regexp_extract({d}, '(\\d+){letter}', 1), '') AS BIGINT), 0)"
     return f"CASE WHEN {d} IS NOT NULL THEN {part('H')} * 3600 + {part('M')} * 60 + {part('S')} END"
 
 
-VIDEO_DURATION_SECONDS_SQL = "WITH " + _VIDEOS_CTE + """
-SELECT video_id, duration, """ + _seconds_sql("duration") + """ AS seconds FROM videos
+VIDEO_DURATION_SECONDS_SQL = "WITH " + VIDEOS_CTE + """
+SELECT video_id, duration, """ + seconds_sql("duration") + """ AS seconds FROM videos
 """
 
 
@@ -75,9 +75,9 @@ def total_video_duration(spark: SparkSession, root: str) -> DataFrame:
     return vd.total_video_duration(pl.flatten_video_payloads(_payloads(spark, root)))
 
 
-TOTAL_VIDEO_DURATION_SQL = "WITH " + _VIDEOS_CTE + """,
+TOTAL_VIDEO_DURATION_SQL = "WITH " + VIDEOS_CTE + """,
 t AS (SELECT channel_id, COUNT(*) AS video_count,
-             SUM(COALESCE(""" + _seconds_sql("duration") + """, 0))::BIGINT AS total_seconds
+             SUM(COALESCE(""" + seconds_sql("duration") + """, 0))::BIGINT AS total_seconds
       FROM videos GROUP BY 1)
 SELECT channel_id, video_count, total_seconds,
        (total_seconds // 3600) || ':' || ((total_seconds % 3600) // 60) || ':' || (total_seconds % 60) AS hms
@@ -91,13 +91,13 @@ def video_comments_list(spark: SparkSession, root: str) -> DataFrame:
     return vd.video_comments_list(pl.flatten_video_payloads(p), p)
 
 
-VIDEO_COMMENTS_LIST_SQL = "WITH " + _VIDEOS_CTE + "," + _COMMENTS_CTE + """
+VIDEO_COMMENTS_LIST_SQL = "WITH " + VIDEOS_CTE + "," + _COMMENTS_CTE + """
 SELECT videos.video_id, COALESCE(cl.all_c[1:100], []::VARCHAR[]) AS comments,
        COALESCE(cl.comment_count, 0) AS comment_count
 FROM videos LEFT JOIN cl USING (video_id)
 """
 
-_HASHTAGS = (r"list_transform(list_filter(regexp_split_to_array(COALESCE(description, ''), "
+HASHTAGS_SQL = (r"list_transform(list_filter(regexp_split_to_array(COALESCE(description, ''), "
              r"'[\s\x{0B}\x{85}\p{Z}]+'), lambda t: starts_with(t, '#')), lambda t: trim(t, '#'))")
 
 
@@ -112,8 +112,8 @@ def channel_video_digest(spark: SparkSession, root: str) -> DataFrame:
     return digest
 
 
-CHANNEL_VIDEO_DIGEST_SQL = "WITH " + _VIDEOS_CTE + "," + _COMMENTS_CTE + """
-SELECT channel_id, videos.video_id, title, description, """ + _HASHTAGS + """ AS hashtags,
+CHANNEL_VIDEO_DIGEST_SQL = "WITH " + VIDEOS_CTE + "," + _COMMENTS_CTE + """
+SELECT channel_id, videos.video_id, title, description, """ + HASHTAGS_SQL + """ AS hashtags,
        COALESCE(cl.all_c[1:200], []::VARCHAR[]) AS comments
 FROM videos LEFT JOIN cl USING (video_id)
 WHERE published_at >= TIMESTAMPTZ '2025-01-24 00:00:00+00'
@@ -126,13 +126,13 @@ def video_search_digest(spark: SparkSession, root: str) -> DataFrame:
     return vd.video_search_digest(pl.flatten_video_payloads(p), p)
 
 
-VIDEO_SEARCH_DIGEST_SQL = "WITH " + _VIDEOS_CTE + "," + _COMMENTS_CTE + """,
+VIDEO_SEARCH_DIGEST_SQL = "WITH " + VIDEOS_CTE + "," + _COMMENTS_CTE + """,
 s AS (SELECT *, (len(regexp_extract_all(lower(COALESCE(title, '')), 'exam'))
                  + len(regexp_extract_all(lower(COALESCE(description, '')), 'exam')))::BIGINT AS score
       FROM videos),
 r AS (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY score DESC, video_id) AS rn
       FROM s WHERE score > 0)
-SELECT channel_id, r.video_id, score, title, """ + _HASHTAGS + """ AS hashtags,
+SELECT channel_id, r.video_id, score, title, """ + HASHTAGS_SQL + """ AS hashtags,
        COALESCE(cl.all_c[1:100], []::VARCHAR[]) AS comments
 FROM r LEFT JOIN cl USING (video_id) WHERE rn <= 5
 """
@@ -147,6 +147,20 @@ _REPORTS_JSON = ('{"reports": [{"id": "VARCHAR", "jobId": "VARCHAR", "startTime"
                  '"createTime": "VARCHAR", "downloadUrl": "VARCHAR"}]}')
 _JOBS_JSON = '{"jobs": [{"id": "VARCHAR", "reportTypeId": "VARCHAR"}]}'
 
+LISTED_REPORTS_CTE = """
+lp AS (SELECT payload_id, fetched_at, from_json(body, '""" + _REPORTS_JSON + """') AS j
+       FROM api_payloads WHERE endpoint = 'reports' AND json_valid(body)),
+li AS (SELECT payload_id, fetched_at, unnest(j.reports) AS r, generate_subscripts(j.reports, 1) AS pos FROM lp),
+lr AS (SELECT r.id AS id, arg_max(r, (fetched_at, payload_id, -pos)) AS r FROM li WHERE r.id IS NOT NULL GROUP BY 1),
+kp AS (SELECT payload_id, fetched_at, request_key, from_json(body, '""" + _JOBS_JSON + """') AS j
+       FROM api_payloads WHERE endpoint = 'reportingJobs' AND json_valid(body)),
+ki AS (SELECT payload_id, fetched_at, request_key, unnest(j.jobs) AS r, generate_subscripts(j.jobs, 1) AS pos FROM kp),
+kl AS (SELECT r.id AS job_id, arg_max(struct_pack(t := r.reportTypeId, c := request_key),
+                                      (fetched_at, payload_id, -pos)) AS job FROM ki WHERE r.id IS NOT NULL GROUP BY 1),
+listed AS (SELECT id, job.t AS report_type, job.c AS channel_id, TRY_CAST(r.startTime AS TIMESTAMPTZ)::DATE AS day,
+                  TRY_CAST(r.createTime AS TIMESTAMPTZ) AS created, r.downloadUrl AS url
+           FROM lr LEFT JOIN kl ON r.jobId = job_id)"""
+
 REPORT_MANIFEST_SQL = """
 WITH rp AS (SELECT payload_id, fetched_at, from_json(body, '""" + _REPORTS_JSON + """') AS j
             FROM api_payloads WHERE endpoint = 'reports' AND json_valid(body)),
@@ -183,7 +197,7 @@ def video_dimension_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 VIDEO_DIMENSION_BUILD_SQL = good_rows_sql(rp.USER_ACTIVITY) + """,
-""" + _VIDEOS_CTE + """,
+""" + VIDEOS_CTE + """,
 a AS (SELECT DISTINCT video_id FROM g WHERE date >= DATE '2025-01-28' ORDER BY video_id LIMIT 50)
 SELECT a.video_id, videos.title, videos.duration, videos.published_text AS publish_date
 FROM a JOIN videos USING (video_id)

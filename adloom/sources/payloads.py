@@ -111,3 +111,13 @@ def reporting_jobs(payloads: DataFrame) -> DataFrame:
         "payload_id", "fetched_at", "pos", F.col("r.id").alias("job_id"),
         F.col("r.name").alias("name"), F.col("r.reportTypeId").alias("reportTypeId"))
     return latest_copy(j, "job_id", ["name", "reportTypeId"])
+
+
+def job_channels(payloads: DataFrame) -> DataFrame:
+    """One row per reporting job id: report type and channel of the latest payload that lists it."""
+    p = payloads.where(F.col("endpoint") == "reportingJobs").select(
+        "payload_id", "fetched_at", "request_key", F.from_json("body", JOBS_BODY, {"mode": "PERMISSIVE"}).alias("j"))
+    j = p.select("payload_id", "fetched_at", F.col("request_key").alias("channel_id"),
+                 F.posexplode("j.jobs").alias("pos", "r")).where(F.col("r.id").isNotNull())
+    return latest_copy(j.select("*", F.col("r.id").alias("job_id"), F.col("r.reportTypeId").alias("report_type")),
+                       "job_id", ["report_type", "channel_id"])

@@ -9,10 +9,11 @@ import os
 
 import pytest
 
-from adloom.plans import campaign_jobs, keyword_jobs, masking_jobs, report_jobs, spend_jobs, stats_jobs, text_jobs, \
-    video_jobs
+from adloom.plans import campaign_jobs, dashboard_jobs, keyword_jobs, masking_jobs, rebuild_jobs, release_jobs, \
+    report_jobs, spend_jobs, stats_jobs, text_jobs, video_jobs
 
-MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, text_jobs, stats_jobs]
+MODULES = [campaign_jobs, spend_jobs, keyword_jobs, masking_jobs, report_jobs, video_jobs, text_jobs, stats_jobs,
+           rebuild_jobs, dashboard_jobs, release_jobs]
 
 
 def _jobs():
