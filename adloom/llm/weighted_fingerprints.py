@@ -32,22 +32,37 @@ _UNIFORM = _rng.random(DRAWS, dtype=np.float32)
 _CHOOSERS = _rng.integers(1 << 62, size=SAMPLES, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _ordered(values: np.ndarray) -> np.ndarray:
+    """The bits of floats in the order of their values, in the upper half of 64 bits."""
+    bits = values.view(np.int32)
+    return np.where(bits < 0, ~bits, bits | np.int32(-2**31)).view(np.uint32).astype(np.uint64) << np.uint64(32)
+
+
+#: The values of a word that occurs once, whose level is always 0.
+_SINGLE = _ordered(_LOG_GAMMA - _GAMMA * (1 - _UNIFORM))
+
+
+def _samples(words: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    """32-bit hashes of words at their levels."""
+    return tb.mix(words + np.uint64(0x9E3779B97F4A7C15) * np.asarray(levels).astype(np.int64).view(np.uint64)) \
+        >> np.uint64(32)
+
+
 def signatures(words: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.ndarray:
     """16-bit samples, one row for each text; text ``i`` has the words from ``first[i]`` to the next text's."""
-    log_weight = np.log(weights).astype(np.float32)
-    name = words.astype(np.uint32)
+    once = _samples(words, 0)
+    often = np.flatnonzero(weights > 1)
+    log_weight = np.log(weights[often]).astype(np.float32)
     out = np.empty((len(first), SAMPLES), "<u2")
     for k, chooser in enumerate(_CHOOSERS):
         draw = (words * chooser) >> np.uint64(48)
+        # Value above sample, so that one minimum finds both.
+        found = _SINGLE[draw] | once
+        draw = draw[often]
         gamma, uniform = _GAMMA[draw], _UNIFORM[draw]
         level = np.floor(log_weight / gamma + uniform)
-        value = _LOG_GAMMA[draw] - gamma * (level - uniform + 1)
-        # A float's bits in the order of its value, above a hash of the sample: one minimum finds both.
-        bits = value.view(np.int32)
-        ordered = np.where(bits < 0, ~bits, bits | np.int32(-2**31)).view(np.uint32).astype(np.uint64)
-        sample = tb.mix((name ^ (level.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B1))).astype(np.uint64))
-        least = np.minimum.reduceat(ordered << np.uint64(32) | sample >> np.uint64(32), first)
-        out[:, k] = least & np.uint64(0xFFFF)
+        found[often] = _ordered(_LOG_GAMMA[draw] - gamma * (level - uniform + 1)) | _samples(words[often], level)
+        out[:, k] = np.minimum.reduceat(found, first) & np.uint64(0xFFFF)
     return out
 
 
