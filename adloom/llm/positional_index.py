@@ -2,15 +2,19 @@
 
 The index is split by document: each row holds, for one block of texts, the
 sorted terms and the positions at which each occurs. Only terms that the test
-items use are kept. A test window is searched in a block from its rarest term
-on: the positions of each further term, less its place in the window, are
-intersected with what is left, so common words are hardly ever looked at.
+items use are kept. Test windows are filed under their rarest word, so a block
+looks only at the windows whose rarest word it has, however many there are. A
+window is searched from the term on that is rarest in the block: the positions
+of each further term, less its place in the window, are intersected with what
+is left, so common words are hardly ever looked at.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +89,22 @@ def build_index(docs: DataFrame, flags: np.ndarray) -> DataFrame:
     return tb.texts_of(docs).mapInArrow(index, INDEX_SCHEMA)
 
 
+class Windows:
+    """Test windows of one length, in the order of their rarest words among all test items."""
+
+    def __init__(self, item: np.ndarray, terms: np.ndarray, words: np.ndarray, counts: np.ndarray):
+        rarest = np.argmin(counts[np.searchsorted(words, terms)], axis=1)
+        filed_under = np.take_along_axis(terms, rarest[:, None], axis=1)[:, 0]
+        order = np.argsort(filed_under, kind="stable")
+        self.item, self.terms, self.filed_under = item[order], terms[order], filed_under[order]
+
+    def having(self, terms: np.ndarray) -> np.ndarray:
+        """Numbers of the windows whose rarest word is one of ``terms``."""
+        first = np.searchsorted(self.filed_under, terms, side="left")
+        n = np.searchsorted(self.filed_under, terms, side="right") - first
+        return np.repeat(first - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+
+
 class Postings:
     """The postings of one block of texts."""
 
@@ -100,11 +120,13 @@ class Postings:
         # One sorted list of (term, position), so that one search serves many terms.
         self.keyed = np.repeat(np.arange(len(self.terms)), self.counts) * (self.size + 1) + positions
 
-    def find(self, windows: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, filed: Windows, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Window number and first position of exact matches, and the same of proximity matches."""
         none = np.zeros(0, np.int64)
-        if not len(self.terms):
+        chosen = filed.having(self.terms)
+        if not len(chosen):
             return none, none, none, none
+        windows = filed.terms[chosen]
         term = np.minimum(np.searchsorted(self.terms, windows), len(self.terms) - 1)
         alive = np.flatnonzero((self.terms[term] == windows).all(axis=1))
         term = term[alive]
@@ -136,46 +158,68 @@ class Postings:
         exact &= (doc < len(self.doc_ends)) & (doc == np.searchsorted(self.doc_ends, start + length - 1, side="right"))
         near &= np.searchsorted(self.doc_ends, near_low, side="right") \
             == np.searchsorted(self.doc_ends, near_high, side="right")
+        alive = chosen[alive]
         return alive[window[exact]], start[exact], alive[window[near]], near_low[near]
 
 
-def _windows(batch: pa.RecordBatch, window: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Windows of a batch of items by length: item numbers and term hashes."""
+def _windows(batch: pa.RecordBatch, window: int) -> list[Windows]:
+    """The windows of a batch of items, by length."""
     by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for item, raw in enumerate(batch.column(1)):
         terms = np.frombuffer(raw.as_py(), np.uint64)
         cut = np.lib.stride_tricks.sliding_window_view(terms, min(window, len(terms)))
         by_length.setdefault(cut.shape[1], []).append((np.full(len(cut), item), cut))
-    return [(np.concatenate([i for i, _ in parts]), np.concatenate([t for _, t in parts]))
+    words, counts = np.unique(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64), return_counts=True)
+    return [Windows(np.concatenate([i for i, _ in parts]), np.concatenate([t for _, t in parts]), words, counts)
             for parts in by_length.values()]
 
 
+@lru_cache(maxsize=1)
+def _only_block(items_folder: str, window: int) -> list[tuple[pa.Array, list[Windows]]] | None:
+    """The items' ids and windows if one block holds them all; a worker then files them once."""
+    blocks = list(islice(_item_blocks(items_folder, window), 2))
+    return blocks if len(blocks) < 2 else None
+
+
+def _item_blocks(items_folder: str, window: int) -> Iterator[tuple[pa.Array, list[Windows]]]:
+    from pyarrow import dataset, fs
+    store, inner = fs.FileSystem.from_uri(items_folder)
+    held, size = [], 0
+    for batch in dataset.dataset(inner, filesystem=store, format="parquet").to_batches(batch_size=ITEMS_PER_BLOCK):
+        if size + batch.num_rows > ITEMS_PER_BLOCK:
+            yield _filed(held, window)
+            held, size = [], 0
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+    if held:
+        yield _filed(held, window)
+
+
+def _filed(batches: list[pa.RecordBatch], window: int) -> tuple[pa.Array, list[Windows]]:
+    items = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+    return items.column(0), _windows(items, window)
+
+
 def search_index(index: DataFrame, items_folder: str, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Matches of the stored items in every indexed document; each task reads the items in blocks."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import dataset, fs
-        store, inner = fs.FileSystem.from_uri(items_folder)
-        items = dataset.dataset(inner, filesystem=store, format="parquet")
-        kept = None
         for batch in batches:
             for row in batch.to_pylist():
                 postings = Postings(row)
                 hit = np.zeros(postings.size, dtype=bool)
                 exact: list[set] = [set() for _ in postings.words]
                 near: list[set] = [set() for _ in postings.words]
-                blocks = kept or ((b.column(0), _windows(b, window)) for b in items.to_batches(
-                    batch_size=ITEMS_PER_BLOCK) if b.num_rows)
-                read = []
-                for ids, groups in blocks:
-                    read = [*read, (ids, groups)][-2:]
-                    for item, terms in groups:
-                        at, start, near_at, near_start = postings.find(terms, slack)
-                        hit |= tb.covered(start, terms.shape[1], postings.size)
+                only = _only_block(items_folder, window)
+                for ids, groups in _item_blocks(items_folder, window) if only is None else only:
+                    for filed in groups:
+                        at, start, near_at, near_start = postings.find(filed, slack)
+                        hit |= tb.covered(start, filed.terms.shape[1], postings.size)
                         for found, rows, starts in ((exact, at, start), (near, near_at, near_start)):
                             docs = np.searchsorted(postings.doc_ends, starts, side="right")
-                            for doc, number in set(zip(docs.tolist(), item[rows].tolist())):
+                            pairs = np.unique(docs * len(ids) + filed.item[rows])
+                            for doc, number in zip(*(x.tolist() for x in np.divmod(pairs, len(ids)))):
                                 found[doc].add(ids[number].as_py())
-                kept = read if len(read) == 1 else None  # a single block is parsed once for all rows
                 before = np.concatenate([[0], np.cumsum(hit)])
                 n_hit = before[postings.doc_ends] - before[postings.doc_ends - postings.words]
                 listed = [sorted(x for x in found if x is not None) for found in exact]
