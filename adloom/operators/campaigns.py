@@ -290,3 +290,35 @@ def weekly_roas_trend(stats: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 12) ->
         F.lag("week_year").over(order).alias("previous_week_year"),
         (F.col("ROAS") - F.lag("ROAS").over(order)).alias("roas_change"),
         "year", "week").orderBy("campaign_id", "year", "week").drop("year", "week")
+
+
+#: For each report, the columns of the monthly table and what they sum.
+MONTHLY_SUMS = {
+    "ad_stats": {"ad_clicks": "metrics_clicks", "ad_conversions": "metrics_conversions", "_micros": "metrics_cost_micros",
+                 "revenue": "metrics_conversions_value"},
+    "keyword_stats": {"keyword_clicks": "Clicks", "keyword_conversions": "Conversion"},
+    "conversion_actions": {"action_conversions": "metrics_conversions"},
+    "audience_stats": {"audience_clicks": "Clicks", "audience_conversions": "Conversions"},
+    "device_stats": {"cross_device_conversions": "metrics_cross_device_conversions", "phone_calls": "metrics_phone_calls"},
+}
+
+
+def campaign_months(reports: dict[str, DataFrame], campaigns: DataFrame) -> DataFrame:
+    """One row per campaign and month that any of the five ``reports`` has, with each report's own sums.
+
+    Every report is summed by itself and the sums are stacked, so no report's
+    rows multiply another's. NULL and NaN are skipped; nothing to add is 0.
+    """
+    stacked = None
+    for name, sums in MONTHLY_SUMS.items():
+        kinds = dict(reports[name].dtypes)
+        month = F.trunc("segments_date", "month")
+        part = reports[name].groupBy("campaign_id", month.alias("month")).agg(*[
+            F.sum(nan_to_null(c) if kinds[c] == "double" else F.col(c)).alias(out) for out, c in sums.items()])
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    columns = [c for sums in MONTHLY_SUMS.values() for c in sums]
+    months = stacked.groupBy("campaign_id", "month").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns]) \
+        .withColumn("cost", F.col("_micros") / 1e6)
+    return months.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id", "left").select(
+        "campaign_id", "month", "campaign_name", "ad_clicks", "ad_conversions", "cost", "revenue",
+        safe_ratio("revenue", "cost").alias("ROAS"), *columns[4:])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.operators import current_stats
+from adloom.operators import campaigns, current_stats
 from adloom.session import scratch_path
 from adloom.sources.tables import table_scan
 
@@ -37,3 +37,34 @@ SELECT lag_days, n AS rows, micros / 1e6 AS cost,
        SUM(micros) OVER (ORDER BY lag_days) / NULLIF(SUM(micros) OVER (), 0) AS cost_share
 FROM g
 """
+
+
+def campaign_month_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write one monthly table per campaign that joins all five ad reports, and return it."""
+    reports = {name: table_scan(spark, root, name) for name in campaigns.MONTHLY_SUMS}
+    reports["ad_stats"] = current_stats.current_ad_stats(reports["ad_stats"])
+    target = scratch_path(spark, "campaign_months")
+    campaigns.campaign_months(reports, table_scan(spark, root, "campaigns")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def _monthly_sql(source: str, sums: dict[str, str]) -> str:
+    return f"""SELECT campaign_id, date_trunc('month', segments_date)::DATE AS month, {", ".join(
+        f'SUM(CASE WHEN NOT isnan("{c}"::DOUBLE) THEN "{c}" END) AS {out}' for out, c in sums.items())} FROM {source} GROUP BY 1, 2"""
+
+
+CAMPAIGN_MONTH_MART_SQL = f"WITH cur AS ({AD_STATS_CURRENT_SQL}), m AS (" + " UNION ALL BY NAME ".join(
+    _monthly_sql("cur" if name == "ad_stats" else name, sums) for name, sums in campaigns.MONTHLY_SUMS.items()) + """)
+SELECT m.campaign_id, month, any_value(campaign_name) AS campaign_name, COALESCE(SUM(ad_clicks), 0)::BIGINT AS ad_clicks,
+       COALESCE(SUM(ad_conversions), 0) AS ad_conversions, COALESCE(SUM(_micros), 0) / 1e6 AS cost,
+       COALESCE(SUM(revenue), 0) AS revenue,
+       COALESCE(SUM(revenue), 0) / NULLIF(COALESCE(SUM(_micros), 0) / 1e6, 0) AS "ROAS",
+       COALESCE(SUM(keyword_clicks), 0)::BIGINT AS keyword_clicks,
+       COALESCE(SUM(keyword_conversions), 0)::BIGINT AS keyword_conversions,
+       COALESCE(SUM(action_conversions), 0) AS action_conversions,
+       COALESCE(SUM(audience_clicks), 0)::BIGINT AS audience_clicks,
+       COALESCE(SUM(audience_conversions), 0)::BIGINT AS audience_conversions,
+       COALESCE(SUM(cross_device_conversions), 0) AS cross_device_conversions,
+       COALESCE(SUM(phone_calls), 0)::BIGINT AS phone_calls
+FROM m LEFT JOIN campaigns USING (campaign_id) GROUP BY 1, 2
+"""

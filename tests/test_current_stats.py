@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from adloom.operators.campaigns import MONTHLY_SUMS, campaign_months
 from adloom.operators.current_stats import arrival_lag, current_ad_stats
 from adloom.sources.tables import table_scan
 from adloom.streaming.budget_alerts import overspent_days, raised_alerts, start_budget_alerts
@@ -85,3 +86,14 @@ def test_alerts_do_not_depend_on_arrival(spark, tmp_path, seed):
              for r in raised_alerts(spark, f"{tmp_path}/alerts").collect()}
     assert found == expected
     assert overspent_days(spark.createDataFrame([], SCHEMA), budgets).count() == 0
+
+
+def test_monthly_sums_add_up_to_each_report(spark, root):
+    reports = {name: table_scan(spark, root, name) for name in MONTHLY_SUMS}
+    months = campaign_months(reports, table_scan(spark, root, "campaigns")).cache()
+    assert months.count() == months.select("campaign_id", "month").distinct().count()
+    for name, sums in MONTHLY_SUMS.items():
+        for out, column in sums.items():
+            if out != "_micros":
+                total = reports[name].selectExpr(f"sum(nanvl({column}, null))").first()[0]
+                assert months.selectExpr(f"sum({out})").first()[0] == pytest.approx(total)
