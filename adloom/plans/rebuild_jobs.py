@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import channel_reports as cr
+from adloom.operators import video_coverage
 from adloom.operators import videos as vd
 from adloom.plans.report_jobs import all_good_days_sql, newest_delivery_sql
 from adloom.plans.report_rebuild import ALL_TYPES, current_report_rows, day_deliveries, rebuild_report_tables
@@ -72,6 +73,33 @@ FROM t JOIN perf USING (video_id) WHERE hashtag <> '' GROUP BY 1
 """
 
 
+def keyword_video_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which keywords the channels' videos cover, and what is spent on those without a video."""
+    videos, performance = _performance(spark, root)
+    return video_coverage.keyword_video_coverage(
+        table_scan(spark, root, "keyword_stats", ["KeywordText", "Currency", "Clicks", "Conversion", "Cost"]),
+        videos.join(performance.select("video_id", "views"), "video_id"))
+
+
+def _words_sql(text: str) -> str:
+    return f"""list_sort(list_distinct(list_filter(regexp_split_to_array(lower(translate({text}, '[]"+#', '')),
+               '[\\s\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]+'), lambda x: x <> '')))"""
+
+
+KEYWORD_VIDEO_COVERAGE_SQL = _PERFORMANCE_CTES + f""",
+k AS (SELECT {_words_sql('"KeywordText"')} AS words, "Currency", SUM("Clicks")::BIGINT AS clicks,
+             SUM("Conversion")::BIGINT AS conversions, COALESCE(SUM(CASE WHEN NOT isnan("Cost") THEN "Cost" END), 0) AS cost
+      FROM keyword_stats GROUP BY 1, 2 HAVING len(words) > 0),
+t AS (SELECT video_id, perf.views, {_words_sql("concat_ws(' ', videos.title, description)")} AS held
+      FROM videos JOIN perf USING (video_id)),
+m AS (SELECT words, COUNT(*) AS videos, arg_min(video_id, (-t.views, video_id)) AS best_video_id, MAX(t.views) AS best_video_views
+      FROM (SELECT DISTINCT words FROM k) JOIN t ON list_has_all(held, words) GROUP BY 1)
+SELECT array_to_string(words, ' ') AS keyword, "Currency", clicks, conversions, cost, COALESCE(videos, 0) AS videos,
+       best_video_id, best_video_views
+FROM k LEFT JOIN m USING (words)
+"""
+
+
 def report_refetch_list(spark: SparkSession, root: str) -> DataFrame:
     """Listed reports whose channel and day were never loaded.
 
