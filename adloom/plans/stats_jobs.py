@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.operators import campaigns, current_stats
+from adloom.operators import campaigns, cost_forecast, current_stats
 from adloom.session import scratch_path
 from adloom.sources.tables import table_scan
 
@@ -39,6 +39,11 @@ FROM g
 """
 
 
+def campaign_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of every campaign in the next seven days, forecast from its past weeks."""
+    return cost_forecast.campaign_cost_forecast(current_stats.current_ad_stats(table_scan(spark, root, "ad_stats")))
+
+
 def campaign_month_mart(spark: SparkSession, root: str) -> DataFrame:
     """Write one monthly table per campaign that joins all five ad reports, and return it."""
     reports = {name: table_scan(spark, root, name) for name in campaigns.MONTHLY_SUMS}
