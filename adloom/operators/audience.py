@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adloom.session import checkpointed
+
 # Assumed uplift, in percent, quoted by each recommendation area.
 UPLIFT_PERCENT = {"demographic": 10, "ad_text": 8, "season": 12}
 
@@ -23,14 +25,21 @@ def audience_segment_means(df: DataFrame, keys: Sequence[str] = ("Age", "Gender"
         F.avg("CTR").alias("CTR"), F.avg("Conversion_Rate").alias("Conversion_Rate"))
 
 
+def _place(metric: str, tie_keys: Sequence[str], highest: bool) -> Column:
+    """What the best (``highest``) or worst row is least in; NULL without a metric. NaN counts as the highest."""
+    value = F.when(F.isnan(metric), F.lit(float("-inf"))).otherwise(-F.col(metric)) if highest else F.col(metric)
+    return F.when(F.col(metric).isNotNull(), F.struct(value.alias("_value"), *tie_keys))
+
+
 def _best_and_worst(df: DataFrame, metric: str, tie_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Rows with the highest (``best``) and lowest (``worst``) ``metric``;
-    ties go to the smaller ``tie_keys``. Each side is a top-1 (partial
-    per-partition top-k, then a merge), never a full sort."""
-    rated = df.where(F.col(metric).isNotNull())
-    best = rated.orderBy(F.desc(metric), *tie_keys).limit(1).select(F.lit("best").alias("rank"), *columns)
-    worst = rated.orderBy(F.asc(metric), *tie_keys).limit(1).select(F.lit("worst").alias("rank"), *columns)
-    return best.unionByName(worst)
+    ties go to the smaller ``tie_keys``. Both come from one aggregate over
+    one pass."""
+    ends = df.agg(*[F.min_by(F.struct(*columns), _place(metric, tie_keys, rank == "best")).alias(rank)
+                    for rank in ("best", "worst")])
+    rows = ends.select(F.explode(F.array(*[F.struct(F.lit(rank).alias("rank"), F.col(rank).alias("_row"))
+                                           for rank in ("best", "worst")])).alias("_end"))
+    return rows.where("_end._row is not null").select("_end.rank", "_end._row.*")
 
 
 def best_worst_demographic(df: DataFrame) -> DataFrame:
@@ -52,14 +61,23 @@ def best_worst_season(df: DataFrame) -> DataFrame:
 
 
 def audience_recommendations(df: DataFrame) -> DataFrame:
-    """Six sentences: favour the best and avoid the worst demographic, ad text and season."""
-    demo = best_worst_demographic(df).select(
-        F.lit("demographic").alias("area"), "rank",
-        F.concat_ws(" / ", "Age", "Gender").alias("subject"))
-    text = best_worst_ad_text(df).select(F.lit("ad_text").alias("area"), "rank",
-                                         F.col("AdText").alias("subject"))
-    season = best_worst_season(df).select(F.lit("season").alias("area"), "rank",
-                                          F.col("Season").alias("subject"))
+    """Six sentences: favour the best and avoid the worst demographic, ad text and season.
+
+    The table is read once, into one row for each age, gender and season.
+    """
+    ad = F.struct("row_id", "AdText", "CTR")
+    segments = checkpointed(df.groupBy("Age", "Gender", "Season").agg(
+        F.sum("Conversion_Rate").alias("_sum"), F.count("Conversion_Rate").alias("_n"),
+        F.array(*[F.min_by(ad, _place("CTR", ["row_id"], highest)) for highest in (True, False)]).alias("_ads")))
+    mean = F.try_divide(F.sum("_sum"), F.sum("_n")).alias("Conversion_Rate")
+    people = segments.where("Age is not null and Gender is not null").groupBy("Age", "Gender").agg(mean)
+    ads = segments.select(F.explode("_ads").alias("_ad")).select("_ad.*")
+    demo = _best_and_worst(people, "Conversion_Rate", ["Age", "Gender"], ["Age", "Gender"]).select(
+        F.lit("demographic").alias("area"), "rank", F.concat_ws(" / ", "Age", "Gender").alias("subject"))
+    text = _best_and_worst(ads, "CTR", ["row_id"], ["AdText"]).select(
+        F.lit("ad_text").alias("area"), "rank", F.col("AdText").alias("subject"))
+    season = _best_and_worst(segments.groupBy("Season").agg(mean), "Conversion_Rate", ["Season"], ["Season"]).select(
+        F.lit("season").alias("area"), "rank", F.col("Season").alias("subject"))
     rows = demo.unionByName(text).unionByName(season)
     uplift = F.when(F.col("area") == "demographic", UPLIFT_PERCENT["demographic"]) \
         .when(F.col("area") == "ad_text", UPLIFT_PERCENT["ad_text"]) \

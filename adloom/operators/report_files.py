@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dates import as_date, compact_date, days_before
 from adloom.functions.numbering import with_global_position
+from adloom.session import checkpointed
 from adloom.sources import reports as rp
 
 DEFAULT_AS_OF = "2025-01-31"
@@ -79,20 +80,20 @@ def combine_report_files(lines: DataFrame) -> DataFrame:
                                      rp.split_fields("line").alias("fields"))
 
 
-def combine_summary(lines: DataFrame) -> DataFrame:
-    """Per report type: typed files (empty ones included), combined data
+def combine_summary(lines: DataFrame, combined: DataFrame) -> DataFrame:
+    """Per report type: typed files (empty ones included), ``combined`` data
     lines and distinct first-field values among them."""
     typed = rp.with_report_type(lines).where(F.col("report_type").isNotNull())
     files = typed.groupBy("report_type").agg(F.countDistinct("file_name").alias("files"))
-    combined = combine_report_files(lines).groupBy("report_type").agg(
+    data = combined.groupBy("report_type").agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.countDistinct(F.get("fields", 0)).alias("distinct_dates"))
-    return files.join(combined, "report_type", "left").select(
+        F.countDistinct(F.get(rp.split_fields("line"), 0)).alias("distinct_dates"))
+    return files.join(data, "report_type", "left").select(
         "report_type", "files", F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
         F.coalesce("distinct_dates", F.lit(0)).alias("distinct_dates"))
 
 
-def write_combined_csv(lines: DataFrame, path: str, lines_per_part: int = 5_000_000) -> None:
+def write_combined_csv(lines: DataFrame, path: str, lines_per_part: int = 5_000_000) -> DataFrame:
     """Write each report type's combined lines as CSV text below
     ``report_type=<id>/``: its parts (``part=<n>``), read in order of name,
     are one CSV with one header line, whatever their number.
@@ -100,9 +101,10 @@ def write_combined_csv(lines: DataFrame, path: str, lines_per_part: int = 5_000_
     Lines keep their order (file name, then line number). Each part holds at
     most ``lines_per_part`` lines and is written by its own task, so a type
     with most of the lines is written in parallel. The parts are numbered
-    with a distributed global position.
+    with a distributed global position. Returns the lines as they were
+    written, from a stored copy.
     """
-    combined = combine_report_files(lines)
+    combined = combine_report_files(lines).drop("fields")
     numbered = with_global_position(combined, ["report_type", "file_name", "line_no"], "_pos")
     starts = numbered.groupBy("report_type").agg(F.min("_pos").alias("_start"))
     body = numbered.join(F.broadcast(starts), "report_type") \
@@ -113,6 +115,7 @@ def write_combined_csv(lines: DataFrame, path: str, lines_per_part: int = 5_000_
     header_rows.unionByName(body.drop("header")).repartition("report_type", "part") \
         .sortWithinPartitions("report_type", "part", "_order") \
         .select("report_type", "part", "line").write.mode("errorifexists").partitionBy("report_type", "part").text(path)
+    return numbered
 
 
 def tolerant_load(lines: DataFrame, report_type: str = rp.DEVICE_OS, max_bad: int = 100):
@@ -122,8 +125,8 @@ def tolerant_load(lines: DataFrame, report_type: str = rp.DEVICE_OS, max_bad: in
     its field count differs from the header or a measure does not parse.
     A file with at most ``max_bad`` bad lines loads its good lines; above the
     budget it loads nothing. Returns ``(audit, good, rejected)``: per-file
-    counts, typed rows of accepted files, and every bad line with its file
-    and line number.
+    counts (stored, so that the rows do not count them again), typed rows of
+    accepted files, and every bad line with its file and line number.
     """
     parsed = rp.parse_lines(lines, [report_type]).where(~F.col("is_header"))
     is_bad = ~(F.col("count_ok") & F.col("measures_ok"))
@@ -132,11 +135,11 @@ def tolerant_load(lines: DataFrame, report_type: str = rp.DEVICE_OS, max_bad: in
                                              F.count_if(is_bad).alias("bad_rows"))
     files = rp.with_report_type(lines).where(F.col("report_type") == report_type) \
         .select("file_name").distinct()
-    audit = files.join(counts, "file_name", "left").select(
+    audit = checkpointed(files.join(counts, "file_name", "left").select(
         "file_name",
         (F.coalesce("bad_rows", F.lit(0)) <= max_bad).alias("loaded"),
         F.coalesce("good_rows", F.lit(0)).alias("good_rows"),
-        F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"))
+        F.coalesce("bad_rows", F.lit(0)).alias("bad_rows")))
     ok_files = audit.where("loaded").select("file_name")
     good = parsed.where(~is_bad).join(ok_files, "file_name", "left_semi")
     good = rp.typed_rows(good, rp.columns_of(report_type), ["file_name", "line_no"])
@@ -150,7 +153,8 @@ def strict_load(lines: DataFrame, report_type: str = rp.DEVICE_OS):
 
     A line is bad when its field count differs from the schema or a value
     does not parse as its declared type; a repeated header line is bad too.
-    Returns ``(audit, rows)`` with ``status`` ``loaded`` / ``failed``.
+    Returns ``(audit, rows)`` with ``status`` ``loaded`` / ``failed``; the
+    audit is stored, so that loading the rows does not check them again.
     """
     columns = rp.columns_of(report_type)
     typed = rp.with_report_type(lines).where(F.col("report_type") == report_type)
@@ -174,9 +178,9 @@ def strict_load(lines: DataFrame, report_type: str = rp.DEVICE_OS):
                                              F.count(F.lit(1)).alias("_rows"))
     files = typed.select("file_name").distinct().join(per_file, "file_name", "left")
     failed = F.coalesce(F.col("_bad"), F.lit(0)) > 0
-    audit = files.select("file_name", F.when(failed, "failed").otherwise("loaded").alias("status"),
-                         F.when(failed, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("long")
-                         .alias("rows_loaded"))
+    audit = checkpointed(files.select(
+        "file_name", F.when(failed, "failed").otherwise("loaded").alias("status"),
+        F.when(failed, F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("long").alias("rows_loaded")))
 
     def cast(i: int, name: str):
         v = F.trim(F.get("fields", i))

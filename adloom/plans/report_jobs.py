@@ -88,8 +88,7 @@ FROM hc LEFT JOIN firsts USING (file_name)
 def report_combine_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Combine each report type's files into one CSV and summarise them."""
     lines = _lines(spark, root)
-    rf.write_combined_csv(lines, scratch_path(spark, "combined_reports"))
-    return rf.combine_summary(lines)
+    return rf.combine_summary(lines, rf.write_combined_csv(lines, scratch_path(spark, "combined_reports")))
 
 
 _TYPED_LINES_SQL = """

@@ -8,7 +8,7 @@ from adloom.operators import pages as pg
 from adloom.operators import report_files as rf
 from adloom.operators import videos as vd
 from adloom.plans.report_jobs import good_rows_sql
-from adloom.session import scratch_path
+from adloom.session import checkpointed, scratch_path
 from adloom.sources import payloads as pl
 from adloom.sources import reports as rp
 from adloom.sources.files import write_list_csv
@@ -107,7 +107,7 @@ def channel_video_digest(spark: SparkSession, root: str) -> DataFrame:
     The CSV writes the list columns as JSON arrays and quotes multi-line text.
     """
     p = _payloads(spark, root)
-    digest = vd.channel_video_digest(pl.flatten_video_payloads(p), p)
+    digest = checkpointed(vd.channel_video_digest(pl.flatten_video_payloads(p), p))
     write_list_csv(digest, scratch_path(spark, "channel_video_digest"))
     return digest
 
