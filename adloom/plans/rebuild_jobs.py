@@ -11,7 +11,7 @@ from adloom.plans.report_jobs import all_good_days_sql, newest_delivery_sql
 from adloom.plans.report_rebuild import ALL_TYPES, current_report_rows, day_deliveries, rebuild_report_tables
 from adloom.plans.report_ingest import typed_report_rows
 from adloom.plans.video_jobs import HASHTAGS_SQL, LISTED_REPORTS_CTE, VIDEOS_CTE, seconds_sql
-from adloom.session import scratch_path
+from adloom.session import checkpointed, scratch_path
 from adloom.sources import payloads as pl
 from adloom.sources import reports as rp
 from adloom.sources.tables import table_scan
@@ -76,9 +76,10 @@ FROM t JOIN perf USING (video_id) WHERE hashtag <> '' GROUP BY 1
 def keyword_video_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Which keywords the channels' videos cover, and what is spent on those without a video."""
     videos, performance = _performance(spark, root)
+    # Stored, since words are counted before they are matched: payloads and reports are then parsed once.
+    watched = checkpointed(videos.select("video_id", "title", "description").join(performance.select("video_id", "views"), "video_id"))
     return video_coverage.keyword_video_coverage(
-        table_scan(spark, root, "keyword_stats", ["KeywordText", "Currency", "Clicks", "Conversion", "Cost"]),
-        videos.join(performance.select("video_id", "views"), "video_id"))
+        table_scan(spark, root, "keyword_stats", ["KeywordText", "Currency", "Clicks", "Conversion", "Cost"]), watched)
 
 
 def _words_sql(text: str) -> str:
