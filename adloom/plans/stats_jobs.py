@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators import campaigns, cost_forecast, current_stats
 from adloom.session import scratch_path
-from adloom.sources.tables import table_scan
+from adloom.sources.tables import table_scan, tasks_for
+
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    stats = table_scan(spark, root, "ad_stats")
+    return current_stats.current_ad_stats(stats, tasks_for(stats))
 
 
 def ad_stats_current(spark: SparkSession, root: str) -> DataFrame:
     """Write the ad stats without repeats and outdated versions, and return the written table."""
     target = scratch_path(spark, "ad_stats_current")
-    current_stats.current_ad_stats(table_scan(spark, root, "ad_stats")).write.parquet(target)
+    _current(spark, root).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -41,13 +46,13 @@ FROM g
 
 def campaign_cost_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Cost of every campaign in the next seven days, forecast from its past weeks."""
-    return cost_forecast.campaign_cost_forecast(current_stats.current_ad_stats(table_scan(spark, root, "ad_stats")))
+    return cost_forecast.campaign_cost_forecast(_current(spark, root))
 
 
 def campaign_month_mart(spark: SparkSession, root: str) -> DataFrame:
     """Write one monthly table per campaign that joins all five ad reports, and return it."""
     reports = {name: table_scan(spark, root, name) for name in campaigns.MONTHLY_SUMS}
-    reports["ad_stats"] = current_stats.current_ad_stats(reports["ad_stats"])
+    reports["ad_stats"] = _current(spark, root)
     target = scratch_path(spark, "campaign_months")
     campaigns.campaign_months(reports, table_scan(spark, root, "campaigns")).write.parquet(target)
     return spark.read.parquet(target)

@@ -9,7 +9,7 @@ import pytest
 
 from adloom.operators.campaigns import MONTHLY_SUMS, campaign_months
 from adloom.operators.current_stats import arrival_lag, current_ad_stats
-from adloom.sources.tables import table_scan
+from adloom.sources.tables import table_scan, tasks_for
 from adloom.streaming.budget_alerts import overspent_days, raised_alerts, start_budget_alerts
 
 SCHEMA = ("customer_id long, campaign_id long, campaign_budget_id long, ad_group_id long, ad_group_ad_ad_id long, "
@@ -40,6 +40,19 @@ def test_current_stats_of_their_own_output_are_the_same(spark, root):
     assert current.count() == again.count() == current.unionByName(again).distinct().count()
 
 
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_stats_are_dealt_to_as_many_tasks_as_they_need(spark, root):
+    stats = table_scan(spark, root, "ad_stats")
+    tasks = tasks_for(stats)
+    assert tasks >= 16 * stats.rdd.getNumPartitions()
+    dealt = shuffles(current_ad_stats(stats, tasks))
+    assert len(dealt) == 1 and f", {tasks})" in dealt[0]
+
+
 def test_shares_that_had_arrived_end_at_one(spark, root):
     rows = arrival_lag(table_scan(spark, root, "ad_stats")).orderBy("lag_days").collect()
     shares = [r.row_share for r in rows]
