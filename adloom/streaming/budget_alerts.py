@@ -1,7 +1,7 @@
 """One alert per daily budget and day that its campaigns together exceed.
 
 Ad stats arrive in any order, repeated and corrected, so an alert can change
-with every row. The stream keeps all different rows of the daily budgets; each
+with every row. The stream keeps all rows of the daily budgets; each
 micro-batch adds its own and judges the activity days it touched anew. A later
 judgement of a day replaces the earlier one. Both tables are partitioned by
 batch, so a batch that is repeated after a stop replaces itself.
@@ -16,23 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adloom.operators.budgets import BUDGET_KEYS
-from adloom.operators.current_stats import VERSION_KEYS
+from adloom.operators.current_stats import VERSION_KEYS, spread_by_campaign_day
+from adloom.sources.tables import tasks_for
 from adloom.streaming.report_stream import overwrite_partitions
 
 DAY = [*BUDGET_KEYS, "segments_date"]
 
 
-def overspent_days(stats: DataFrame, budgets: DataFrame) -> DataFrame:
+def overspent_days(stats: DataFrame, budgets: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every budget day of ``stats`` with its amount, final spend and first moment above the amount (or NULL).
 
     The spend at a moment counts the latest versions that had arrived by
     then. Each arrival of a newer version changes it by the difference to the
     one before; these changes are summed by moment before they are run up, so
-    the running total of a day sees one row per moment.
+    the running total of a day sees one row per moment. The stats are shuffled
+    once, by ``tasks`` tasks; later shuffles carry these sums only.
     """
     watched = budgets.where((F.col("campaign_budget_period") == "DAILY") & (F.col("campaign_budget_amount_micros") > 0)) \
         .select(*BUDGET_KEYS, F.col("campaign_budget_amount_micros").alias("_amount"))
-    versions = stats.distinct().groupBy(*VERSION_KEYS, "ingest_ts").agg(F.sum("metrics_cost_micros").alias("_cost"))
+    versions = spread_by_campaign_day(stats, tasks).distinct().groupBy(*VERSION_KEYS, "ingest_ts").agg(F.sum("metrics_cost_micros").alias("_cost"))
     before = F.lag("_cost", 1, 0).over(Window.partitionBy(*VERSION_KEYS).orderBy("ingest_ts"))
     changes = versions.withColumn("_change", F.col("_cost") - before).groupBy(*DAY, "ingest_ts") \
         .agg(F.sum("_change").alias("_change")).join(watched, BUDGET_KEYS)
@@ -47,14 +49,15 @@ def alert_batch(budgets: DataFrame, state: str, alerts: str) -> Callable[[DataFr
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         daily = budgets.where("campaign_budget_period = 'DAILY'").select(*BUDGET_KEYS)
-        rows = batch.join(daily, BUDGET_KEYS, "left_semi").select(*batch.columns).distinct() \
+        rows = batch.join(daily, BUDGET_KEYS, "left_semi").select(*batch.columns) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(rows.sortWithinPartitions("segments_date"), state, ["batch_id"])
         kept = spark.read.schema(rows.schema).parquet(state)
         # As many as the calendar has: the filter skips the row groups of all other days.
         days = [r[0] for r in kept.where(F.col("batch_id") == batch_id).select("segments_date").distinct().collect()]
         touched = kept.where(F.col("segments_date").isin(days)).drop("batch_id")
-        overwrite_partitions(overspent_days(touched, budgets).withColumn("batch_id", F.lit(batch_id).cast("long")), alerts, ["batch_id"])
+        judged = overspent_days(touched, budgets, tasks_for(touched)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(judged, alerts, ["batch_id"])
     return run
 
 

@@ -53,6 +53,12 @@ def test_stats_are_dealt_to_as_many_tasks_as_they_need(spark, root):
     assert len(dealt) == 1 and f", {tasks})" in dealt[0]
 
 
+def test_whole_stats_are_shuffled_once_for_budgets(spark, root):
+    """Later shuffles carry sums by budget, day and moment."""
+    found = overspent_days(table_scan(spark, root, "ad_stats"), table_scan(spark, root, "budgets"))
+    assert sum("segments_slot" in line for line in shuffles(found)) == 1
+
+
 def test_shares_that_had_arrived_end_at_one(spark, root):
     rows = arrival_lag(table_scan(spark, root, "ad_stats")).orderBy("lag_days").collect()
     shares = [r.row_share for r in rows]
