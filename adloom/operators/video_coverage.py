@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.numeric import nan_to_null
 from adloom.operators.keywords import keyword_words
+from adloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 #: Match marks of keywords and the sign of hashtags.
 MARKS = '[]"+#'
+#: Keywords and videos that are compared in one group, about.
+KEYWORDS_PER_GROUP, VIDEOS_PER_GROUP = 20_000, 10_000
 
 
 def keyword_totals(kw: DataFrame) -> DataFrame:
@@ -25,30 +34,55 @@ def keyword_totals(kw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"))
 
 
+def _covered(keywords: pd.DataFrame, videos: pd.DataFrame) -> pd.DataFrame:
+    """Number of videos that hold all words of each keyword, and the first of them by views."""
+    videos = videos.sort_values(["views", "video_id"], ascending=[False, True], ignore_index=True)
+    places = defaultdict(list)
+    for place, words in enumerate(videos["words"]):
+        for word in words:
+            places[word].append(place)
+    bits, found = {}, []
+    for keyword in keywords["keyword"]:
+        words = keyword.split(" ")
+        if not all(word in places for word in words):
+            continue
+        for word in words:
+            if word not in bits:
+                holds = np.zeros(len(videos), dtype=bool)
+                holds[places[word]] = True
+                bits[word] = np.packbits(holds)
+        all_held = np.bitwise_and.reduce([bits[word] for word in words])
+        if count := int(np.bitwise_count(all_held).sum()):
+            found.append((keyword, count, int(np.unpackbits(all_held).argmax())))
+    out = pd.DataFrame(found, columns=["keyword", "videos", "first"])
+    best = videos.iloc[out.pop("first").astype(int)]
+    return out.assign(video_id=best["video_id"].to_numpy(), views=best["views"].to_numpy())
+
+
 def covering_videos(keywords: DataFrame, videos: DataFrame) -> DataFrame:
     """Number of videos whose title and description hold all words of a ``keyword``, and the most viewed of them.
 
-    A keyword looks only at the videos that hold its rarest word, so words
-    that nearly every video has cost nothing unless they stand alone. Of a
-    video's text only words that occur in keywords are kept. ``videos`` has
-    ``video_id``, ``title``, ``description`` and ``views``; keywords that no
-    video covers are left out.
+    Keywords and videos are dealt into groups, and every group of keywords
+    meets every group of videos. There each word has one bit for each video,
+    so a keyword costs a few operations on bits, however many videos cover it.
+    Of a video's text only words that occur in keywords are kept. ``videos``
+    has ``video_id``, ``title``, ``description`` and ``views``; keywords that
+    no video covers are left out.
     """
-    words = keywords.select("keyword").distinct().withColumn("_words", F.split("keyword", " "))
-    each = words.select("keyword", F.explode("_words").alias("_word"))
+    names = keywords.select("keyword").distinct()
+    known = names.select(F.explode(F.split("keyword", " ")).alias("_word")).distinct()
     text = F.concat_ws(" ", "title", "description")
-    uses = videos.select("video_id", "views", F.explode(keyword_words(text, MARKS)).alias("_word")) \
-        .join(each.select("_word").distinct(), "_word")
-    spread = uses.groupBy("_word").agg(F.count(F.lit(1)).alias("_uses"))
-    # A word that no video has rules its keyword out: it is the rarest, and meets nothing.
-    rarest = each.join(spread, "_word", "left").groupBy("keyword") \
-        .agg(F.min(F.struct(F.coalesce("_uses", F.lit(0)).alias("_uses"), "_word")).alias("_rarest")) \
-        .where("_rarest._uses > 0").select("keyword", "_rarest._word", F.split("keyword", " ").alias("_words"))
-    held = uses.groupBy("video_id", "views").agg(F.collect_list("_word").alias("_held"))
-    met = held.withColumn("_word", F.explode("_held")).join(rarest, "_word") \
-        .where(F.size(F.array_except("_words", "_held")) == 0)
+    held = videos.select("video_id", "views", F.explode(keyword_words(text, MARKS)).alias("_word")).join(known, "_word") \
+        .groupBy("video_id", "views").agg(F.collect_set("_word").alias("words"))
+    rows, columns = names.count() // KEYWORDS_PER_GROUP + 1, videos.count() // VIDEOS_PER_GROUP + 1
+    left = names.select("keyword", F.pmod(F.xxhash64("keyword"), F.lit(rows)).alias("row"),
+                        F.explode(F.sequence(F.lit(0), F.lit(columns - 1)).cast("array<long>")).alias("column"))
+    right = held.select("*", F.pmod(F.xxhash64("video_id"), F.lit(columns)).alias("column"),
+                        F.explode(F.sequence(F.lit(0), F.lit(rows - 1)).cast("array<long>")).alias("row"))
+    met = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")) \
+        .applyInPandas(_covered, "keyword string, videos long, video_id string, views long")
     return met.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("videos"), F.min(F.struct((-F.col("views")).alias("_less"), "video_id")).alias("_best")) \
+        F.sum("videos").alias("videos"), F.min(F.struct((-F.col("views")).alias("_less"), "video_id")).alias("_best")) \
         .select("keyword", "videos", F.col("_best.video_id").alias("best_video_id"), (-F.col("_best._less")).alias("best_video_views"))
 
 

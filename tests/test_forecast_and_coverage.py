@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from adloom.operators import video_coverage
 from adloom.operators.cost_forecast import campaign_cost_forecast
 from adloom.operators.current_stats import current_ad_stats
 from adloom.operators.video_coverage import keyword_video_coverage
@@ -60,3 +62,21 @@ def test_keywords_meet_videos_that_hold_all_their_words(spark):
         ("red shoes", "EUR"): (3, 1, 2.0, 2, "a", 5), ("red shoes", "USD"): (4, 0, 1.0, 2, "a", 5),
         ("red", "EUR"): (8, 0, 1.0, 3, "c", 7), ("shoe", "EUR"): (1, 0, 1.0, 0, None, None),
         ("red unheard", "EUR"): (1, 0, 1.0, 0, None, None)}
+
+
+def test_coverage_is_the_same_in_many_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(video_coverage, "KEYWORDS_PER_GROUP", 7)
+    monkeypatch.setattr(video_coverage, "VIDEOS_PER_GROUP", 9)
+    rng = random.Random(5)
+    texts = [" ".join(rng.sample("abcdefgh", rng.randint(1, 4))) for _ in range(40)]
+    videos = [(f"v{i}", " ".join(rng.sample("abcdefg", rng.randint(0, 5))), rng.choice([None, "a b"]), i % 4) for i in range(50)]
+    found = {r.keyword: (r.videos, r.best_video_id, r.best_video_views) for r in video_coverage.covering_videos(
+        spark.createDataFrame([(" ".join(sorted(text.split())),) for text in texts], "keyword string"),
+        spark.createDataFrame(videos, VIDEOS)).collect()}
+    wanted = {}
+    for keyword in {" ".join(sorted(text.split())) for text in texts}:
+        covering = [(-views, name) for name, title, more, views in videos
+                    if set(keyword.split()) <= set(f"{title} {more or ''}".split())]
+        if covering:
+            wanted[keyword] = (len(covering), min(covering)[1], -min(covering)[0])
+    assert found == wanted
