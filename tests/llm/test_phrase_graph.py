@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from adloom.llm import phrase_graph
 from tests.llm.conftest import odd_texts, table
 
@@ -81,3 +84,18 @@ def test_odd_texts_and_empty_tables(spark):
     got = rows_of(phrase_graph.collocations(table(spark, texts), min_count=2))
     assert got == brute_force([("en", t) for t in texts], 2)
     assert phrase_graph.collocations(table(spark, texts).limit(0)).count() == 0
+
+
+def test_grams_are_summed_in_the_memory_they_take():
+    rng = np.random.default_rng(3)
+    columns = rng.integers(-3, 3, (4, 200_000))
+    wanted = Counter(zip(*columns.tolist()))
+    tracemalloc.start()
+    found = Counter()
+    for batch in phrase_graph.gram_sums(columns):
+        *grams, n = (column.to_pylist() for column in batch.columns)
+        found.update(dict(zip(zip(*grams), n)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == wanted
+    assert peak < 1.5 * columns.nbytes
