@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from adloom.llm import packing, token_files
-from adloom.llm.tokens import tokenizer
+from adloom.llm.tokens import CachedTokenizer, tokenizer
 from tests.llm.conftest import odd_texts, table, words
 
 
@@ -28,6 +28,15 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer_path, plain):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_marks_follow(tokenizer_path, plain, monkeypatch):
+    text = "zorvel zorvel. zorvel,## straße|> l'été été... don't ÷÷ it's 4x4! <|endoftext|> a.b c' æøå~"
+    encoder, given = CachedTokenizer(tokenizer_path), []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: given.extend(words) or encode_words(words))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert given.count("zorvel") == 1 and "zorvel." not in given
+
+
 def test_token_files_round_trip(spark, tokenizer_path, plain):
     texts = odd_texts()
     parts = token_files.write_token_files(table(spark, texts, range(len(texts), 0, -1)), tokenizer_path)
