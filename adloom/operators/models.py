@@ -273,7 +273,8 @@ def fit_mlp_models(df: DataFrame, masks: dict[str, Column], features: Sequence[s
                     z = (rows[trains[:, i]] - mean[i]) / std[i]
                     if len(z):
                         totals[i] = totals.get(i, 0) + step_sums(w, z[:, :len(features)], z[:, len(features):], shapes)
-            yield pd.DataFrame({"model": list(totals), "sums": [t.tolist() for t in totals.values()]})
+            if totals:  # a partition may lie wholly within the fold that the last unfinished model leaves out
+                yield pd.DataFrame({"model": list(totals), "sums": [t.tolist() for t in totals.values()]})
 
         added = data.mapInPandas(sums_of_batches, "model int, sums array<double>") \
             .select("model", F.posexplode("sums")).groupBy("model", "pos").agg(F.sum("col").alias("total")).toPandas()

@@ -190,6 +190,15 @@ def test_training_is_the_same_however_rows_are_spread(spark, root):
     assert np.allclose(found[0], found[1], atol=0.01)
 
 
+def test_training_passes_over_partitions_without_training_rows(spark):
+    rows = spark.range(0, 400, 1, 4).select("id", *[F.rand(i).alias(c) for i, c in enumerate(
+        (*models.FEATURES, *models.TARGETS))])
+    fitted = models.fit_mlp_models(rows, {"later": F.col("id") >= 150, "none": F.lit(False)},
+                                   config=models.MlpConfig(max_iterations=3))
+    assert fitted["later"].iterations == 3 and fitted["later"].loss < 2
+    assert np.isnan(fitted["none"].loss)
+
+
 def test_reconcile_keeps_equal_counts_and_replaces_changed(spark):
     base = tempfile.mkdtemp(prefix="adloom-days-")
     stored = os.path.join(base, "days")
