@@ -49,3 +49,19 @@ def test_short_passages_and_empty_tables(spark):
     left = repeated_passages.without_repeated_passages(table(spark, [texts[0], texts[0], None, "x"]), 50)
     assert [r.text for r in left.orderBy("doc_id").collect()] == ["", "", None, "x"]
     assert repeated_passages.removal_digests(table(spark, ["x"]).where("false")).count() == 0
+
+
+def test_no_task_hands_text_from_one_python_step_to_the_next(spark):
+    docs = table(spark, [words(1, 90), words(1, 90), words(2, 90)])
+    most = 0
+
+    def steps(node) -> int:
+        nonlocal most
+        children = node.children()
+        count = max((steps(children.apply(i)) for i in range(children.size())), default=0)
+        count = 0 if node.nodeName() == "Join" else count + (node.nodeName() == "MapInArrow")
+        most = max(most, count)
+        return count
+
+    steps(repeated_passages.removal_digests(docs)._jdf.queryExecution().optimizedPlan())
+    assert most == 1
